@@ -252,3 +252,8 @@ csv_load_categories = _csv_load("erp_px_cat_g1v2")
 def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: source, header check and line counts."""
     return landing.manifest(landing_lines(spark, folder))
+
+
+def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected delivered line with its field count and reason."""
+    return landing.bad_lines(landing_lines(spark, folder))

@@ -6,7 +6,7 @@ are cleaned copies stamped with ``dwh_load_date``; gold holds the star schema.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 #: Bronze layouts, in the column order of the delivered files.
 BRONZE = {
@@ -78,10 +78,30 @@ LANDING_LINES = "file_name string, line_no bigint, line string"
 MAX_TEXT_LENGTH = 50
 
 
-def struct(ddl: str) -> StructType:
-    """Parse a DDL column list into a ``StructType``."""
-    return StructType.fromDDL(ddl)
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+    "double": T.DoubleType(),
+}
+
+
+def fields(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a flat ``name type, ...`` column list."""
+    pairs = []
+    for item in ddl.split(","):
+        name, kind = item.split()
+        pairs.append((name, kind))
+    return pairs
+
+
+def struct(ddl: str) -> T.StructType:
+    """The ``StructType`` of a flat column list."""
+    return T.StructType([T.StructField(n, _TYPES[k], True) for n, k in fields(ddl)])
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in struct(ddl).fields]
+    return [n for n, _ in fields(ddl)]

@@ -20,14 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_ORDER, column_names, struct
+from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_ORDER, column_names, fields
 
 #: Reasons a line is rejected, in the order they are tested.
 FIELD_COUNT, BAD_INTEGER, BAD_DATE, TOO_LONG = "field_count", "bad_integer", "bad_date", "too_long"
 
 _DIGITS = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_STAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Source:
 
     @property
     def fields(self) -> list[tuple[str, str]]:
-        return [(f.name, f.dataType.simpleString()) for f in struct(BRONZE[self.table]).fields]
+        return fields(BRONZE[self.table])
 
 
 #: The six delivered files of a batch, in load order (CRM first).
@@ -63,6 +63,9 @@ SOURCES = {
 assert tuple(SOURCES) == SOURCE_ORDER
 
 
+_PARTS, _COUNT = "__fields", "__field_count"
+
+
 def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
@@ -71,60 +74,89 @@ def _field(parts: Column, i: int) -> Column:
     return F.nullif(F.try_element_at(parts, F.lit(i + 1)), F.lit(""))
 
 
-def _stamp_part(v: Column, group: int) -> Column:
-    return F.regexp_extract(v, _STAMP, group)
-
+_STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-def _timestamp(v: Column) -> Column:
-    """A ``yyyy-MM-dd[ HH:mm:ss]`` text as timestamp_ntz, NULL when it is no real time."""
-    has_time = _stamp_part(v, 4) != ""
 
-    def part(group: int) -> Column:
-        return F.when(has_time, _stamp_part(v, group)).otherwise(F.lit("0"))
-
-    # A seconds field of 60 would roll over into the next minute; it is no real time.
-    return F.when(
-        v.rlike(_STAMP) & (part(7).try_cast("int") < 60),
-        F.try_make_timestamp_ntz(
-            _stamp_part(v, 1).try_cast("int"),
-            _stamp_part(v, 2).try_cast("int"),
-            _stamp_part(v, 3).try_cast("int"),
-            part(5).try_cast("int"),
-            part(6).try_cast("int"),
-            part(7).try_cast("int"),
-        ),
-    )
+def _full_stamp(v: Column) -> Column:
+    """A date alone means midnight."""
+    return F.concat(v, F.when(F.length(v) == 10, F.lit(" 00:00:00")).otherwise(F.lit("")))
 
 
-def _typed(v: Column, kind: str) -> tuple[Column, Column, str]:
-    """(value, is valid, reason when not) of one non-empty field text ``v``."""
+def _value(v: Column, kind: str) -> Column:
+    """The typed value of a field text that passed its checks."""
     if kind in ("bigint", "int"):
-        value = v.try_cast(kind)
-        return value, v.rlike(_DIGITS) & value.isNotNull(), BAD_INTEGER
+        return v.try_cast(kind)
     if kind == "date":
-        value = F.when(v.rlike(_DATE), F.try_to_date(v, "yyyy-MM-dd"))
-        return value, value.isNotNull(), BAD_DATE
+        return F.try_to_date(v, "yyyy-MM-dd")
     if kind == "timestamp_ntz":
-        value = _timestamp(v)
-        return value, value.isNotNull(), BAD_DATE
-    return v, F.length(v) <= MAX_TEXT_LENGTH, TOO_LONG
+        return F.when(_reason(v, F.lit(kind)).isNull(), F.to_timestamp_ntz(_full_stamp(v), F.lit(_STAMP_FORMAT)))
+    return v
+
+
+def _reason(v: Column, kind: Column) -> Column:
+    """Why a field text fails its kind, or NULL when it passes.
+
+    An empty field (NULL) always passes. Integers are an optional ``-`` and digits
+    within the type's range, dates real days written ``yyyy-MM-dd``, timestamps the
+    same optionally followed by a real ``HH:mm:ss`` (the strict parse rejects hours
+    over 23 and minutes or seconds over 59), and text at most 50 characters. With a
+    literal ``kind`` the optimizer keeps only that kind's test.
+    """
+    in_range = F.when(kind == "bigint", v.try_cast("bigint").isNotNull()).otherwise(
+        v.try_cast("int").isNotNull()
+    )
+    integer_ok = v.rlike(_DIGITS) & in_range
+    date_ok = v.rlike(_DATE) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+    stamp_ok = v.rlike(_STAMP) & F.try_to_timestamp(_full_stamp(v), F.lit(_STAMP_FORMAT)).isNotNull()
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(kind.isin("bigint", "int"), F.when(~integer_ok, F.lit(BAD_INTEGER)))
+        .when(kind == "date", F.when(~date_ok, F.lit(BAD_DATE)))
+        .when(kind == "timestamp_ntz", F.when(~stamp_ok, F.lit(BAD_DATE)))
+        .otherwise(F.when(F.length(v) > MAX_TEXT_LENGTH, F.lit(TOO_LONG)))
+    )
 
 
-def parse_columns(source: Source, line: Column) -> tuple[list[Column], Column]:
-    """Typed field values of a line and the reason it is bad (NULL when good)."""
-    parts = _fields(line)
+def _split(lines: DataFrame) -> DataFrame:
+    """Add the line's fields and their number, computed once per line."""
+    return lines.withColumn(_PARTS, _fields(F.col("line"))).withColumn(_COUNT, F.size(_PARTS))
+
+
+def parse_columns(source: Source) -> tuple[list[Column], Column]:
+    """Typed field values of a split line and the reason it is bad (NULL when good).
+
+    The expressions read the columns added by ``_split``; the leftmost failing
+    field gives the reason.
+    """
+    parts = F.col(_PARTS)
     values, failures = [], []
     for i, (name, kind) in enumerate(source.fields):
         raw = _field(parts, i)
-        value, ok, reason = _typed(raw, kind)
-        values.append(value.alias(name))
-        failures.append(F.when(raw.isNotNull() & ~ok, F.lit(reason)))
-    reason = F.when(F.size(parts) != len(source.fields), F.lit(FIELD_COUNT)).otherwise(
+        values.append(_value(raw, kind).alias(name))
+        failures.append(_reason(raw, F.lit(kind)))
+    reason = F.when(F.col(_COUNT) != len(source.fields), F.lit(FIELD_COUNT)).otherwise(
         F.coalesce(*failures)
     )
     return values, reason
 
 
+def _any_source_reason(table: Column) -> Column:
+    """The rejection reason of a split line of whichever source ``table`` names.
+
+    The field kinds of each source are an array literal and every field is tested
+    with the same rule, so one small expression covers all six layouts.
+    """
+    kinds = None
+    for s in SOURCES.values():
+        arr = F.array(*[F.lit(k) for _, k in s.fields])
+        kinds = F.when(table == s.table, arr) if kinds is None else kinds.when(table == s.table, arr)
+    per_field = F.transform(
+        F.col(_PARTS), lambda x, i: _reason(F.nullif(x, F.lit("")), F.try_element_at(kinds, i + 1))
+    )
+    first_failure = F.try_element_at(F.filter(per_field, lambda r: r.isNotNull()), F.lit(1))
+    return F.when(F.col(_COUNT) != F.size(kinds), F.lit(FIELD_COUNT)).otherwise(first_failure)
+
+
 def is_data_line() -> Column:
     """Lines that carry data: not the header and not empty."""
     return (F.col("line_no") != 1) & (F.col("line") != "")
@@ -137,12 +169,12 @@ def source_lines(lines: DataFrame, source: Source) -> DataFrame:
 
 def parse(lines: DataFrame, source: Source) -> DataFrame:
     """Data lines of ``source`` with ``field_count``, ``reason`` and the typed fields."""
-    values, reason = parse_columns(source, F.col("line"))
-    return source_lines(lines, source).select(
+    values, reason = parse_columns(source)
+    return _split(source_lines(lines, source)).select(
         "file_name",
         "line_no",
         "line",
-        F.size(_fields(F.col("line"))).alias("field_count"),
+        F.col(_COUNT).alias("field_count"),
         reason.alias("reason"),
         *values,
     )
@@ -175,14 +207,11 @@ def classify(lines: DataFrame) -> DataFrame:
     """Every delivered line with its source table, ``status`` and rejection ``reason``.
 
     ``status`` is ``header`` (line 1), ``empty``, ``good`` or ``bad``; files of no
-    known source get NULL. One scan covers all sources.
+    known source get NULL. One scan covers all sources: each line is split once and
+    only its own source's rules decide.
     """
     table = source_of(F.col("file_name"))
-    reason = None
-    for s in SOURCES.values():
-        _, r = parse_columns(s, F.col("line"))
-        cond = F.col("source_table") == s.table
-        reason = F.when(cond, r) if reason is None else reason.when(cond, r)
+    reason = F.when(F.col("source_table").isNotNull(), _any_source_reason(F.col("source_table")))
     status = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("line") == "", F.lit("empty"))
@@ -191,10 +220,11 @@ def classify(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("bad"))
     )
     return (
-        lines.withColumn("source_table", table)
-        .withColumn("field_count", F.size(_fields(F.col("line"))))
+        _split(lines.withColumn("source_table", table))
+        .withColumn("field_count", F.col(_COUNT))
         .withColumn("reason", F.when(is_data_line(), reason))
         .withColumn("status", status)
+        .drop(_PARTS, _COUNT)
     )
 
 
