@@ -8,13 +8,20 @@ standard run unless given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import checks, reports
+from strata.plans import checks, loads, reports
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
+from strata.session import work_dir
 from strata.sources import landing
 from strata.sources.bronze import read_table
+from strata.sources.store import TableStore
+
+STANDARD_BATCH = "batch_0001"
 
 
 def warehouse(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF) -> Warehouse:
@@ -25,6 +32,17 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
 
 
+def new_store(spark: SparkSession, root: str | None = None) -> TableStore:
+    """A table store at ``root``, or in a new folder under the shared working folder."""
+    return TableStore(spark, root or f"{work_dir(spark)}/warehouse-{uuid.uuid4().hex[:12]}")
+
+
+def _store_over(spark: SparkSession, folder: str, root: str | None) -> TableStore:
+    store = new_store(spark, root)
+    loads.attach_bronze(store, folder)
+    return store
+
+
 # -- silver ------------------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF) -> DataFrame:
@@ -234,10 +252,13 @@ def check_source_precedence(spark: SparkSession, folder: str, key_value: int | N
 def _csv_load(table: str):
     source = landing.SOURCES[table]
 
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return landing.good_rows(landing_lines(spark, folder), source)
+    def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+        return loads.load_delivery(new_store(spark, root), landing_lines(spark, folder), source)
 
-    run.__doc__ = f"Good lines of every delivered {source.file} as typed {table} rows."
+    run.__doc__ = (
+        f"Good lines of every delivered {source.file} as typed {table} rows; "
+        "its bad lines are written to the quarantine table."
+    )
     return run
 
 
@@ -254,6 +275,61 @@ def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return landing.manifest(landing_lines(spark, folder))
 
 
-def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected delivered line with its field count and reason."""
-    return landing.bad_lines(landing_lines(spark, folder))
+
+def quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write every rejected delivered line, with its reason, to the quarantine table."""
+    return loads.quarantine_all(new_store(spark, root), landing_lines(spark, folder))
+
+
+# -- loads ---------------------------------------------------------------------------
+
+def load_bronze(spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None) -> DataFrame:
+    """Refresh the bronze tables from one delivered batch."""
+    return loads.load_bronze(new_store(spark, root), landing_lines(spark, folder), batch)
+
+
+def load_silver(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None) -> DataFrame:
+    """Refresh the six silver tables from the bronze tables in ``folder``."""
+    return loads.load_silver(_store_over(spark, folder, root), as_of)
+
+
+def publish_gold(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None) -> DataFrame:
+    """Load silver from the bronze tables in ``folder`` and publish the star schema."""
+    store = _store_over(spark, folder, root)
+    loads.load_silver(store, as_of)
+    return loads.publish_gold(store)
+
+
+def warehouse_full_refresh(
+    spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, as_of: str = STANDARD_AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Run one delivered batch through bronze, silver and gold."""
+    return loads.full_refresh(new_store(spark, root), landing_lines(spark, folder), batch, as_of)
+
+
+def load_restart_after_failure(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """A silver load, a failing strict reload and a plain rerun, table by table."""
+    return loads.restart_after_failure(_store_over(spark, folder, root))
+
+
+def append_sales_delivery(spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None) -> DataFrame:
+    """Append one batch's good sales lines to the bronze sales table."""
+    return loads.append_delivery(_store_over(spark, folder, root), landing_lines(spark, folder), batch)
+
+
+def load_audit(spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None) -> DataFrame:
+    """The run log of a full refresh: every bronze, silver and gold table load."""
+    store = new_store(spark, root)
+    loads.full_refresh(store, landing_lines(spark, folder), batch)
+    return store.table("audit", "load_log")
+
+
+def quality_report(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None) -> DataFrame:
+    """Violations of every data-quality check, also appended to ``audit.quality_report``."""
+    report = checks.quality_report(warehouse(spark, folder, as_of))
+    rows = [tuple(r) for r in report.collect()]
+    result = spark.createDataFrame(rows, "check_name string, violations bigint")
+    stamped = result.withColumn("as_of", F.to_timestamp_ntz(F.lit(str(as_of))))
+    new_store(spark, root).append("audit", "quality_report", stamped)
+    return result

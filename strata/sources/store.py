@@ -31,6 +31,16 @@ class _Table:
     version: str | None = None
 
 
+@dataclass
+class Staged:
+    """A written but unpublished table version."""
+
+    layer: str
+    table: str
+    entry: _Table
+    rows: int
+
+
 def new_version() -> str:
     """A folder name that sorts after every earlier one."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -106,16 +116,18 @@ class TableStore:
         if not self.exists(layer, table):
             self._publish(layer, table, _Table(schema, [], None))
 
-    def publish_many(self, writes: dict[tuple[str, str], DataFrame]) -> dict[tuple[str, str], int]:
-        """Write several tables, then repoint them all; none changes if any write fails."""
-        staged, rows = {}, {}
-        for (layer, table), df in writes.items():
-            version, path, n = self._write(layer, table, df)
-            staged[(layer, table)] = _Table(df.schema, [path], version)
-            rows[(layer, table)] = n
-        for (layer, table), entry in staged.items():
-            self._publish(layer, table, entry)
-        return rows
+    def stage(self, layer: str, table: str, df: DataFrame) -> "Staged":
+        """Write a table's next version without publishing it yet."""
+        version, path, rows = self._write(layer, table, df)
+        return Staged(layer, table, _Table(df.schema, [path], version), rows)
+
+    def read_staged(self, staged: "Staged") -> DataFrame:
+        return self.spark.read.schema(staged.entry.schema).parquet(*staged.entry.paths)
+
+    def commit(self, *staged: "Staged") -> None:
+        """Publish staged versions together, after all of them were written."""
+        for s in staged:
+            self._publish(s.layer, s.table, s.entry)
 
     def _publish(self, layer: str, table: str, entry: _Table) -> None:
         self._tables[(layer, table)] = entry
