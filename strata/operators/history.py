@@ -39,19 +39,32 @@ def latest_per_key(
     combines rows map-side before the shuffle, so a key held by a large share of the
     rows is reduced in every task instead of being sorted in one.
     """
+    source = df.where(F.col(key).isNotNull()) if drop_null_keys else df
+    best = source.groupBy(key).agg(F.min(newest_first(df, key, newest_by, ties)).alias(_WINNER))
+    return unpack_winner(best, df.columns, key)
+
+
+def newest_first(df: DataFrame, key: str, newest_by: str, ties: Sequence[str] = ()) -> Column:
+    """A struct of the row whose ascending order puts the newest row first.
+
+    The smallest such struct per key is the row ``latest_per_key`` keeps; any
+    grouped ``min`` over it (batch or streaming) picks the same winner.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     rest = [c for c in df.columns if c not in (key, newest_by, *ties)]
-    order_key = F.struct(
+    return F.struct(
         F.col(newest_by).isNull().alias("__undated"),
         _descending_rank(F.col(newest_by), types[newest_by]).alias("__rank"),
         *[F.col(c) for c in ties],
         *[F.col(c) for c in rest],
         F.col(newest_by),
     )
-    source = df.where(F.col(key).isNotNull()) if drop_null_keys else df
-    best = source.groupBy(key).agg(F.min(order_key).alias(_WINNER))
+
+
+def unpack_winner(best: DataFrame, columns: Sequence[str], key: str, winner: str = _WINNER) -> DataFrame:
+    """The row columns of a ``newest_first`` struct column, in ``columns`` order."""
     return best.select(*[
-        F.col(key) if c == key else F.col(f"{_WINNER}.{c}").alias(c) for c in df.columns
+        F.col(key) if c == key else F.col(f"{winner}.{c}").alias(c) for c in columns
     ])
 
 

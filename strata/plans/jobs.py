@@ -20,6 +20,7 @@ from strata.session import work_dir
 from strata.sources import landing
 from strata.sources.bronze import read_table
 from strata.sources.store import TableStore
+from strata.streaming import landing_sales, latest_customers
 
 STANDARD_BATCH = "batch_0001"
 
@@ -333,3 +334,21 @@ def quality_report(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF
     stamped = result.withColumn("as_of", F.to_timestamp_ntz(F.lit(str(as_of))))
     new_store(spark, root).append("audit", "quality_report", stamped)
     return result
+
+
+# -- streams -------------------------------------------------------------------------
+
+def stream_landing_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the delivered sales lines into cleaned silver sales rows until caught up."""
+    root = root or new_store(spark).root
+    query = landing_sales.start(spark, folder, root, file_pattern="landing_lines.parquet")
+    query.awaitTermination()
+    return landing_sales.result(spark, root)
+
+
+def stream_latest_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream the raw customer rows into the latest-row-per-customer table until caught up."""
+    root = root or new_store(spark).root
+    query = latest_customers.start(spark, folder, root, file_pattern="crm_cust_info.parquet")
+    query.awaitTermination()
+    return latest_customers.result(spark, root)

@@ -112,15 +112,20 @@ def silver_products(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF) -
 
 
 def silver_sales(
-    bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF, strict: bool = False
+    bronze: DataFrame,
+    as_of: str | datetime = STANDARD_AS_OF,
+    strict: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order lines: integer dates read as dates, sales and price repaired.
 
     Both repairs read the raw row. With ``strict`` an eight-digit date that names no
-    calendar day fails the query instead of becoming NULL.
+    calendar day fails the query instead of becoming NULL. Columns named in ``keep``
+    (such as a line's file and number) are carried in front.
     """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     cleaned = bronze.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
