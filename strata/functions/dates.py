@@ -17,7 +17,13 @@ def int_to_date(c: ColumnOrName, strict: bool = False) -> Column:
     """
     c = _col(c)
     eight_digits = c.between(10_000_000, 99_999_999)
-    parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
+    # Split the digits arithmetically; the try_ constructor gives NULL for a day
+    # the calendar lacks, which is cheaper than printing and parsing text.
+    year = (c / 10_000).cast("int")
+    month = (c / 100).cast("int") % 100
+    day = c % 100
+    zero = F.lit(0)
+    parsed = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
     if strict:
         parsed = F.when(
             parsed.isNull(),

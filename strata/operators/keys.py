@@ -30,6 +30,7 @@ def with_surrogate_key(
     order: Sequence[Column],
     first_column: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    stats: dict | None = None,
 ) -> DataFrame:
     """Number the rows 1..N in ``order`` and put the number in ``name`` (bigint).
 
@@ -41,11 +42,14 @@ def with_surrogate_key(
     no task sees more than one range, so no partition has to hold all the rows.
 
     Split points, counts and offsets become literals of the returned plan, so build
-    every frame that must share these keys from the same returned DataFrame.
+    every frame that must share these keys from the same returned DataFrame. The
+    row count is stored in ``stats["rows"]`` when a dict is given.
     """
     if not isinstance(df.schema[first_column].dataType, T.NumericType):
         raise TypeError(f"surrogate key ranges need a numeric first column, not {first_column}")
     total = df.count()
+    if stats is not None:
+        stats["rows"] = total
     if total == 0:
         return df.withColumn(name, F.lit(None).cast("bigint"))
     buckets = min(MAX_BUCKETS, max(1, math.ceil(total / rows_per_bucket)))

@@ -43,7 +43,9 @@ def merged_gender() -> "F.Column":
     return prefer("cst_gndr", "erp_gen")
 
 
-def dim_customers(ci: DataFrame, ca: DataFrame, cl: DataFrame, **join_options) -> DataFrame:
+def dim_customers(
+    ci: DataFrame, ca: DataFrame, cl: DataFrame, stats: dict | None = None, **join_options
+) -> DataFrame:
     """Customer dimension: enriched customers numbered by id, country, birth date, gender."""
     rows = enriched_customers(ci, ca, cl, **join_options).select(
         F.col("cst_id").alias("customer_id"),
@@ -57,11 +59,11 @@ def dim_customers(ci: DataFrame, ca: DataFrame, cl: DataFrame, **join_options) -
         F.col("cst_create_date").alias("create_date"),
     )
     order = _ordered(rows.columns, ["customer_id", "country", "birth_date", "gender"])
-    keyed = with_surrogate_key(rows, "customer_key", order, "customer_id")
+    keyed = with_surrogate_key(rows, "customer_key", order, "customer_id", stats=stats)
     return keyed.select(*column_names(GOLD["dim_customers"]))
 
 
-def dim_products(pi: DataFrame, pc: DataFrame, **join_options) -> DataFrame:
+def dim_products(pi: DataFrame, pc: DataFrame, stats: dict | None = None, **join_options) -> DataFrame:
     """Product dimension: current versions with their category, numbered by id,
     start date and product number. Categories without products do not appear."""
     cats = pc.select(
@@ -84,24 +86,34 @@ def dim_products(pi: DataFrame, pc: DataFrame, **join_options) -> DataFrame:
         F.col("prd_start_dt").alias("start_date"),
     )
     order = _ordered(rows.columns, ["product_id", "start_date", "product_number"])
-    keyed = with_surrogate_key(rows, "product_key", order, "product_id")
+    keyed = with_surrogate_key(rows, "product_key", order, "product_id", stats=stats)
     return keyed.select(*column_names(GOLD["dim_products"]))
 
 
-def fact_sales(sd: DataFrame, dc: DataFrame, dp: DataFrame, **join_options) -> DataFrame:
+def fact_sales(
+    sd: DataFrame,
+    dc: DataFrame,
+    dp: DataFrame,
+    customer_rows: int | None = None,
+    product_rows: int | None = None,
+    **join_options,
+) -> DataFrame:
     """Sales fact: silver order lines with the dimensions' surrogate keys.
 
     Customers match on id, products on product number ignoring case and trailing
     spaces; a sale links to the current product version whatever its order date. A
-    miss gives a NULL key and several matches give several rows.
+    miss gives a NULL key and several matches give several rows. Known dimension
+    row counts spare the lookups from counting them again.
     """
     customers = dc.select(F.col("customer_id").alias("dim_customer_id"), "customer_key")
     products = dp.select(F.col("product_number").alias("dim_product_number"), "product_key")
     with_customer = lookup_join(
-        sd, customers, F.col("sls_cust_id"), F.col("dim_customer_id"), "left", **join_options
+        sd, customers, F.col("sls_cust_id"), F.col("dim_customer_id"), "left",
+        right_rows=customer_rows, **join_options,
     )
     with_both = lookup_join(
-        with_customer, products, norm("sls_prd_key"), norm("dim_product_number"), "left", **join_options
+        with_customer, products, norm("sls_prd_key"), norm("dim_product_number"), "left",
+        right_rows=product_rows, **join_options,
     )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -123,7 +135,15 @@ STAR_COLUMNS = [
 ]
 
 
-def sales_star(fact: DataFrame, dc: DataFrame, dp: DataFrame, keep_keys: bool = False, **join_options) -> DataFrame:
+def sales_star(
+    fact: DataFrame,
+    dc: DataFrame,
+    dp: DataFrame,
+    keep_keys: bool = False,
+    customer_rows: int | None = None,
+    product_rows: int | None = None,
+    **join_options,
+) -> DataFrame:
     """Every fact row with its customer and product attributes (NULL when a key is)."""
     customers = dc.select(
         F.col("customer_key").alias("dim_customer_key"),
@@ -133,7 +153,13 @@ def sales_star(fact: DataFrame, dc: DataFrame, dp: DataFrame, keep_keys: bool =
         F.col("product_key").alias("dim_product_key"),
         "product_number", "product_name", "category", "subcategory", "line",
     )
-    star = lookup_join(fact, customers, F.col("customer_key"), F.col("dim_customer_key"), "left", **join_options)
-    star = lookup_join(star, products, F.col("product_key"), F.col("dim_product_key"), "left", **join_options)
+    star = lookup_join(
+        fact, customers, F.col("customer_key"), F.col("dim_customer_key"), "left",
+        right_rows=customer_rows, **join_options,
+    )
+    star = lookup_join(
+        star, products, F.col("product_key"), F.col("dim_product_key"), "left",
+        right_rows=product_rows, **join_options,
+    )
     cols = STAR_COLUMNS + (["customer_key", "product_key", "shipping_date", "due_date"] if keep_keys else [])
     return star.select(*cols)

@@ -102,14 +102,27 @@ def attach_bronze(store: TableStore, folder: str) -> None:
 
 def quarantine(store: TableStore, bad: DataFrame, files: list[str]) -> int:
     """Replace the quarantined lines of ``files`` with ``bad``; returns its row count."""
+    return quarantine_many(store, [(bad, files)])[0]
+
+
+def quarantine_many(store: TableStore, batches: list[tuple[DataFrame, list[str]]]) -> list[int]:
+    """Replace the quarantined lines of each batch's files in one write.
+
+    Returns the number of bad lines of each batch, counted while writing.
+    """
     store.create_empty("audit", "quarantine", struct(QUARANTINE_SCHEMA))
-    kept = store.table("audit", "quarantine").where(~F.col("file_name").isin(files))
-    seen = Observation(f"quarantined_{uuid.uuid4().hex[:8]}")
-    new = bad.select(*[c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")]).observe(
-        seen, F.count(F.lit(1)).alias("rows")
-    )
-    store.replace("audit", "quarantine", kept.unionByName(new))
-    return int(seen.get["rows"])
+    if not batches:
+        return []
+    files = [f for _, fs in batches for f in fs]
+    merged = store.table("audit", "quarantine").where(~F.col("file_name").isin(files))
+    columns = [c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")]
+    seen = []
+    for bad, _ in batches:
+        obs = Observation(f"quarantined_{uuid.uuid4().hex[:12]}")
+        seen.append(obs)
+        merged = merged.unionByName(bad.select(*columns).observe(obs, F.count(F.lit(1)).alias("rows")))
+    store.replace("audit", "quarantine", merged)
+    return [int(obs.get["rows"]) for obs in seen]
 
 
 def quarantine_all(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -144,28 +157,38 @@ def load_bronze(store: TableStore, lines: DataFrame, batch: str) -> DataFrame:
     warehouse_setup(store)
     log = RunLog(store, "bronze")
     present = batch_files(lines, batch)
-    summary = []
+    loaded, rejects = [], []
+    failure = None
     for table in SOURCE_ORDER:
         source = landing.SOURCES[table]
         file_name = f"{batch.rstrip('/')}{source.suffix}"
         started = time.time()
         if file_name not in present:
             log.record(table, "missing", started)
-            summary.append((table, None, "missing", None, None))
             continue
+        parsed = landing.parse(lines.where(F.col("file_name") == file_name), source)
         try:
-            parsed = landing.parse(lines.where(F.col("file_name") == file_name), source)
             good = parsed.where(F.col("reason").isNull()).select(*[n for n, _ in source.fields])
-            bad = parsed.where(F.col("reason").isNotNull())
             rows = store.replace("bronze", table, good)
-            rejected = quarantine(store, bad, [file_name])
         except Exception as exc:
             log.record(table, "failed", started, file_name=file_name, error=str(exc)[:4000])
-            log.flush()
-            raise LoadError(f"bronze load of {table} failed: {exc}", log.records) from exc
-        log.record(table, "loaded", started, rows, rejected, file_name)
-        summary.append((table, file_name, "loaded", rows, rejected))
+            failure = LoadError(f"bronze load of {table} failed: {exc}", log.records)
+            failure.__cause__ = exc
+            break
+        loaded.append((table, file_name, rows, started))
+        rejects.append((parsed.where(F.col("reason").isNotNull()), [file_name]))
+    # Bad lines of every loaded file are quarantined in one write.
+    rejected = quarantine_many(store, rejects)
+    for (table, file_name, rows, started), n_bad in zip(loaded, rejected):
+        log.record(table, "loaded", started, rows, n_bad, file_name)
     log.flush()
+    if failure is not None:
+        raise failure
+    outcome = {r["table_name"]: r for r in log.records}
+    summary = [
+        (t, outcome[t]["file_name"], outcome[t]["status"], outcome[t]["rows_written"], outcome[t]["rows_rejected"])
+        for t in SOURCE_ORDER
+    ]
     return _summary(
         store.spark, summary,
         "table_name string, file_name string, status string, rows_loaded bigint, rows_rejected bigint",
@@ -246,7 +269,7 @@ def publish_gold(store: TableStore, **join_options) -> DataFrame:
         dp = store.stage("gold", "dim_products", w.dim_products)
         fact = gold.fact_sales(
             snapshot["crm_sales_details"], store.read_staged(dc), store.read_staged(dp),
-            **join_options,
+            customer_rows=dc.rows, product_rows=dp.rows, **join_options,
         )
         fs = store.stage("gold", "fact_sales", fact)
         store.commit(dc, dp, fs)

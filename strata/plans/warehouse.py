@@ -42,6 +42,8 @@ class Warehouse:
         self.as_of = as_of
         self.join_options = join_options or {}
         self._silver: dict[str, DataFrame] = {}
+        #: Row counts of the dimensions, learned while numbering them.
+        self.stats: dict[str, dict] = {"dim_customers": {}, "dim_products": {}}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of=silver.STANDARD_AS_OF, **kw) -> "Warehouse":
@@ -67,22 +69,40 @@ class Warehouse:
             self.silver("crm_cust_info"),
             self.silver("erp_cust_az12"),
             self.silver("erp_loc_a101"),
+            stats=self.stats["dim_customers"],
             **self.join_options,
         )
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2"), **self.join_options)
+        return gold.dim_products(
+            self.silver("crm_prd_info"),
+            self.silver("erp_px_cat_g1v2"),
+            stats=self.stats["dim_products"],
+            **self.join_options,
+        )
+
+    def _dimension_rows(self) -> dict:
+        # Numbering a dimension learns its row count; build both before reading them.
+        self.dim_customers, self.dim_products
+        return {
+            "customer_rows": self.stats["dim_customers"].get("rows"),
+            "product_rows": self.stats["dim_products"].get("rows"),
+        }
 
     @cached_property
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(
-            self.silver("crm_sales_details"), self.dim_customers, self.dim_products, **self.join_options
+            self.silver("crm_sales_details"), self.dim_customers, self.dim_products,
+            **self._dimension_rows(), **self.join_options,
         )
 
     @cached_property
     def sales_star(self) -> DataFrame:
-        return gold.sales_star(self.fact_sales, self.dim_customers, self.dim_products, **self.join_options)
+        return gold.sales_star(
+            self.fact_sales, self.dim_customers, self.dim_products,
+            **self._dimension_rows(), **self.join_options,
+        )
 
     @cached_property
     def enriched_customers(self) -> DataFrame:
