@@ -34,6 +34,30 @@ def duplicate_keys(df: DataFrame, key: str, *, include_null: bool = False) -> Da
     return counts.where(bad)
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Rows that occur more than once as exact copies, with ``row_count``.
+
+    Spark counts copies in every task before the shuffle, so even a row repeated a
+    huge number of times moves only one partial count per task.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+
+
+def conflicting_values(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
+    """Keys whose rows disagree on ``columns``: key_value (smallest spelling),
+    row_count and distinct_values (NULL counts as a value)."""
+    return (
+        df.groupBy(key.alias("__key"))
+        .agg(
+            F.min(df.columns[0]).alias("key_value"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct(F.struct(*[F.col(c) for c in columns])).alias("distinct_values"),
+        )
+        .where("distinct_values > 1")
+        .drop("__key")
+    )
+
+
 def value_counts(df: DataFrame, column: str, where: Column | None = None) -> DataFrame:
     """Distinct values of ``column`` (NULL included) with ``row_count``."""
     src = df if where is None else df.where(where)

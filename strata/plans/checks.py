@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from strata.functions import is_padded, norm, prefer, repair_price, repair_sales
 from strata.operators.joins import lookup_join, not_in
 from strata.operators.quality import (
+    conflicting_values,
     count_rows,
     duplicate_keys,
     key_range,
     labelled_value_counts,
     long_values,
     padded_values,
+    repeated_rows,
     union_all,
 )
 from strata.plans.silver import as_of_timestamp, product_versions
@@ -288,6 +290,29 @@ def check_field_lengths(w: Warehouse, max_length: int = MAX_TEXT_LENGTH) -> Data
     return union_all([f for f in frames if f is not None])
 
 
+def check_repeated_rows(w: Warehouse) -> DataFrame:
+    """Order lines delivered more than once as exact copies."""
+    return repeated_rows(w.bronze("crm_sales_details"))
+
+
+def check_conflicting_sources(w: Warehouse) -> DataFrame:
+    """ERP customer keys whose repeated rows disagree after cleaning.
+
+    Keys compare ignoring case and trailing spaces. Such keys give a customer
+    several dimension rows.
+    """
+    demo = w.silver("erp_cust_az12").select("cid", "bdate", "gen")
+    loc = w.silver("erp_loc_a101").select("cid", "cntry")
+    return union_all([
+        conflicting_values(demo, norm("cid"), ["bdate", "gen"]).select(
+            F.lit("silver_demographics").alias("table_name"), "key_value", "row_count", "distinct_values"
+        ),
+        conflicting_values(loc, norm("cid"), ["cntry"]).select(
+            F.lit("silver_locations").alias("table_name"), "key_value", "row_count", "distinct_values"
+        ),
+    ])
+
+
 #: Checks counted by ``quality_report``, in report order.
 REPORTED_CHECKS = {
     "check_duplicate_key": check_duplicate_key,

@@ -236,6 +236,8 @@ check_surrogate_keys = _check("check_surrogate_keys")
 check_current_version = _check("check_current_version")
 check_field_lengths = _check("check_field_lengths")
 reconcile_layer_counts = _check("reconcile_layer_counts")
+check_repeated_rows = _check("check_repeated_rows")
+check_conflicting_sources = _check("check_conflicting_sources")
 
 
 def inspect_key(spark: SparkSession, folder: str, key_value: int = 11000) -> DataFrame:

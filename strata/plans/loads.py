@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
@@ -100,12 +100,15 @@ def attach_bronze(store: TableStore, folder: str) -> None:
 
 # -- quarantine ----------------------------------------------------------------------
 
-def quarantine(store: TableStore, bad: DataFrame, files: list[str]) -> int:
-    """Replace the quarantined lines of ``files`` with ``bad``; returns its row count."""
+def quarantine(store: TableStore, bad: DataFrame, files: Column) -> int:
+    """Replace the quarantined lines of the files ``files`` selects with ``bad``.
+
+    ``files`` is a condition on ``file_name``. Returns the number of bad lines.
+    """
     return quarantine_many(store, [(bad, files)])[0]
 
 
-def quarantine_many(store: TableStore, batches: list[tuple[DataFrame, list[str]]]) -> list[int]:
+def quarantine_many(store: TableStore, batches: list[tuple[DataFrame, Column]]) -> list[int]:
     """Replace the quarantined lines of each batch's files in one write.
 
     Returns the number of bad lines of each batch, counted while writing.
@@ -113,8 +116,10 @@ def quarantine_many(store: TableStore, batches: list[tuple[DataFrame, list[str]]
     store.create_empty("audit", "quarantine", struct(QUARANTINE_SCHEMA))
     if not batches:
         return []
-    files = [f for _, fs in batches for f in fs]
-    merged = store.table("audit", "quarantine").where(~F.col("file_name").isin(files))
+    replaced = F.lit(False)
+    for _, files in batches:
+        replaced = replaced | files
+    merged = store.table("audit", "quarantine").where(~F.coalesce(replaced, F.lit(False)))
     columns = [c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")]
     seen = []
     for bad, _ in batches:
@@ -127,15 +132,13 @@ def quarantine_many(store: TableStore, batches: list[tuple[DataFrame, list[str]]
 
 def quarantine_all(store: TableStore, lines: DataFrame) -> DataFrame:
     """Quarantine every bad line of every delivered file; returns the quarantine table."""
-    files = [r[0] for r in lines.select("file_name").distinct().collect()]
-    quarantine(store, landing.bad_lines(lines), files)
+    quarantine(store, landing.bad_lines(lines), F.lit(True))
     return store.table("audit", "quarantine")
 
 
 def load_delivery(store: TableStore, lines: DataFrame, source: landing.Source) -> DataFrame:
     """Good rows of every delivered file of one source; its bad lines are quarantined."""
-    files = [r[0] for r in lines.where(F.col("file_name").endswith(source.suffix)).select("file_name").distinct().collect()]
-    quarantine(store, landing.bad_lines(lines.where(F.col("file_name").isin(files)), source), files)
+    quarantine(store, landing.bad_lines(lines, source), F.col("file_name").endswith(source.suffix))
     return landing.good_rows(lines, source)
 
 
@@ -176,7 +179,7 @@ def load_bronze(store: TableStore, lines: DataFrame, batch: str) -> DataFrame:
             failure.__cause__ = exc
             break
         loaded.append((table, file_name, rows, started))
-        rejects.append((parsed.where(F.col("reason").isNotNull()), [file_name]))
+        rejects.append((parsed.where(F.col("reason").isNotNull()), F.col("file_name") == file_name))
     # Bad lines of every loaded file are quarantined in one write.
     rejected = quarantine_many(store, rejects)
     for (table, file_name, rows, started), n_bad in zip(loaded, rejected):
@@ -204,7 +207,7 @@ def append_delivery(store: TableStore, lines: DataFrame, batch: str, table: str
     parsed = landing.parse(lines.where(F.col("file_name") == file_name), source)
     good = parsed.where(F.col("reason").isNull()).select(*[n for n, _ in source.fields])
     rows = store.append("bronze", table, good)
-    rejected = quarantine(store, parsed.where(F.col("reason").isNotNull()), [file_name])
+    rejected = quarantine(store, parsed.where(F.col("reason").isNotNull()), F.col("file_name") == file_name)
     log.record(table, "appended", started, rows, rejected, file_name)
     log.flush()
     return store.table("bronze", table)

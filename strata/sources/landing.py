@@ -122,21 +122,26 @@ def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn(_PARTS, _fields(F.col("line"))).withColumn(_COUNT, F.size(_PARTS))
 
 
-def parse_columns(source: Source) -> tuple[list[Column], Column]:
-    """Typed field values of a split line and the reason it is bad (NULL when good).
+def typed_fields(texts: list[Column], source: Source) -> tuple[list[Column], Column]:
+    """Typed values of a line's field texts (NULL for empty) and the reason they fail.
 
-    The expressions read the columns added by ``_split``; the leftmost failing
-    field gives the reason.
+    The leftmost failing field gives the reason; NULL means every field passes.
     """
-    parts = F.col(_PARTS)
     values, failures = [], []
-    for i, (name, kind) in enumerate(source.fields):
-        raw = _field(parts, i)
+    for raw, (name, kind) in zip(texts, source.fields):
         values.append(_value(raw, kind).alias(name))
         failures.append(_reason(raw, F.lit(kind)))
-    reason = F.when(F.col(_COUNT) != len(source.fields), F.lit(FIELD_COUNT)).otherwise(
-        F.coalesce(*failures)
-    )
+    return values, F.coalesce(*failures)
+
+
+def parse_columns(source: Source) -> tuple[list[Column], Column]:
+    """Typed field values of a split line and the reason it is bad (NULL when good).
+
+    The expressions read the columns added by ``_split``.
+    """
+    parts = F.col(_PARTS)
+    values, field_reason = typed_fields([_field(parts, i) for i in range(len(source.fields))], source)
+    reason = F.when(F.col(_COUNT) != len(source.fields), F.lit(FIELD_COUNT)).otherwise(field_reason)
     return values, reason
 
 

@@ -34,13 +34,17 @@ def body(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def uses(name: str) -> list[str]:
-    for line in body(name).splitlines():
+def _uses_of(text: str) -> list[str]:
+    for line in text.splitlines():
         if line.startswith("-- uses:"):
             return [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
     return []
 
 
+def uses(name: str) -> list[str]:
+    return _uses_of(body(name))
+
+
 def _dependencies(name: str, seen: list[str]) -> list[str]:
     for dep in uses(name):
         if dep not in seen:
@@ -58,8 +62,18 @@ def _bind(sql: str, params: dict) -> str:
 
 def statement(name: str, **params) -> str:
     """A complete DuckDB query for ``name``."""
+    return compose(body(name), **params)
+
+
+def compose(text: str, **params) -> str:
+    """A complete DuckDB query from a SELECT whose ``-- uses:`` line names relations here."""
     values = {**DEFAULTS, **params}
-    ctes = [f"{dep} AS (\n{body(dep).strip()}\n)" for dep in _dependencies(name, [])]
-    main = f"SELECT * FROM (\n{body(name).strip()}\n) AS result"
+    seen: list[str] = []
+    for dep in _uses_of(text):
+        if dep not in seen:
+            _dependencies(dep, seen)
+            seen.append(dep)
+    ctes = [f"{dep} AS (\n{body(dep).strip()}\n)" for dep in seen]
+    main = f"SELECT * FROM (\n{text.strip()}\n) AS result"
     sql = ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
     return _bind(sql, values)
