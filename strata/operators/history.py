@@ -68,21 +68,100 @@ def unpack_winner(best: DataFrame, columns: Sequence[str], key: str, winner: str
     ])
 
 
+#: A version group with at least this many rows is cut into ranges of its start time.
+DEFAULT_HOT_GROUP_ROWS = 1_000_000
+#: At most this many hot groups are cut; at most this many ranges per hot group.
+MAX_HOT_GROUPS = 1_000
+RANGES_PER_HOT_GROUP = 64
+
+_GROUP, _RANGE, _NEXT = "__version_group", "__version_range", "__next_range_start"
+
+
 def with_validity_end(
     df: DataFrame,
     group: Column,
     start: str,
-    order: Sequence[Column],
+    order: Sequence[str],
     end_name: str,
+    hot_rows: int = DEFAULT_HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``end_name``: the day before the next version's start within ``group``.
 
-    Versions are ordered by ``order``; the last version of a group gets NULL, meaning
-    it is current. Any end date the source supplies is ignored.
+    Versions are ordered by the columns ``order`` (ascending, NULL first; it must
+    begin with ``start``); the last version of a group gets NULL, meaning it is
+    current. Any end date the source supplies is ignored.
+
+    Groups are counted first. A group with ``hot_rows`` or more versions is cut
+    into ranges of its start time at approximate quantiles, each range is ordered
+    in its own task, and the last version of a range takes the first start of the
+    next range. Without hot groups this is one window partitioned by group.
     """
-    w = Window.partitionBy(group).orderBy(*order)
-    next_start = F.lead(F.col(start)).over(w)
-    return df.withColumn(end_name, F.date_sub(next_start.cast("date"), 1))
+    keyed = df.withColumn(_GROUP, group)
+    hot = (
+        keyed.groupBy(_GROUP)
+        .count()
+        .where(F.col("count") >= hot_rows)
+        .orderBy(F.col("count").desc(), F.col(_GROUP).asc_nulls_first())
+        .limit(MAX_HOT_GROUPS)
+        .collect()
+    )
+    if not hot:
+        sort = [F.col(c).asc_nulls_first() for c in order]
+        next_start = F.lead(F.col(start)).over(Window.partitionBy(_GROUP).orderBy(*sort))
+        return keyed.withColumn(end_name, F.date_sub(next_start.cast("date"), 1)).drop(_GROUP)
+    return _validity_end_in_ranges(keyed, hot, start, order, end_name).drop(_GROUP)
+
+
+def _position(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    return c.cast("double")
+
+
+def _validity_end_in_ranges(keyed: DataFrame, hot: list, start: str, order: Sequence[str], end_name: str) -> DataFrame:
+    spark = keyed.sparkSession
+    group_type = keyed.schema[_GROUP].dataType
+    position = _position(F.col(start), keyed.schema[start].dataType)
+    hot_keys = spark.createDataFrame([(r[0],) for r in hot], T.StructType([T.StructField("__hot", group_type)]))
+    probes = [i / RANGES_PER_HOT_GROUP for i in range(1, RANGES_PER_HOT_GROUP)]
+    # One row per hot group (a bounded number) with its sorted, distinct split points.
+    splits = (
+        keyed.join(F.broadcast(hot_keys), F.col(_GROUP).eqNullSafe(F.col("__hot")), "left_semi")
+        .groupBy(F.col(_GROUP).alias("__split_group"))
+        .agg(F.array_sort(F.array_distinct(F.percentile_approx(position, probes, 10_000))).alias("__splits"))
+    )
+    ranged = keyed.join(F.broadcast(splits), F.col(_GROUP).eqNullSafe(F.col("__split_group")), "left")
+    below = F.filter(F.col("__splits"), lambda p: p < position)
+    ranged = ranged.withColumn(
+        _RANGE, F.when(F.col("__splits").isNull(), F.lit(0)).otherwise(F.size(below))
+    ).drop("__splits", "__split_group")
+
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    in_range = F.lead(F.struct(F.col(start).alias("s"))).over(Window.partitionBy(_GROUP, _RANGE).orderBy(*sort))
+    # The first start of every range of a hot group, then the first start of the range after it.
+    first_rows = (
+        ranged.join(F.broadcast(hot_keys), F.col(_GROUP).eqNullSafe(F.col("__hot")), "left_semi")
+        .groupBy(F.col(_GROUP).alias("__first_group"), F.col(_RANGE).alias("__first_range"))
+        .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(start).alias("__s"))).alias("__first"))
+    )
+    next_first = first_rows.select(
+        "__first_group",
+        "__first_range",
+        F.lead(F.struct(F.col("__first.__s").alias("s"))).over(
+            Window.partitionBy("__first_group").orderBy("__first_range")
+        ).alias(_NEXT),
+    )
+    joined = ranged.withColumn("__in_range", in_range).join(
+        F.broadcast(next_first),
+        F.col(_GROUP).eqNullSafe(F.col("__first_group")) & (F.col(_RANGE) == F.col("__first_range")),
+        "left",
+    )
+    following = F.coalesce(F.col("__in_range"), F.col(_NEXT))["s"]
+    return joined.withColumn(end_name, F.date_sub(following.cast("date"), 1)).drop(
+        "__in_range", _NEXT, _RANGE, "__first_group", "__first_range"
+    )
 
 
 def current_rows(df: DataFrame, end: str) -> DataFrame:

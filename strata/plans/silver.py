@@ -26,7 +26,7 @@ from strata.functions import (
     trim_spaces,
 )
 from strata.functions.dates import not_after
-from strata.operators.history import latest_per_key, with_validity_end
+from strata.operators.history import DEFAULT_HOT_GROUP_ROWS, latest_per_key, with_validity_end
 
 #: Run date of reproducible loads; production runs pass their own ``as_of``.
 STANDARD_AS_OF = "2026-01-01 00:00:00"
@@ -74,7 +74,7 @@ def silver_customers(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF)
     return _stamp(cleaned, as_of)
 
 
-def product_versions(bronze: DataFrame) -> DataFrame:
+def product_versions(bronze: DataFrame, hot_rows: int = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
     """Bronze product rows with ``prd_end_dt`` derived from the next version's start.
 
     Versions of one raw key (compared ignoring case and trailing spaces) are ordered
@@ -88,8 +88,9 @@ def product_versions(bronze: DataFrame) -> DataFrame:
         source,
         group=norm("prd_key"),
         start="prd_start_dt",
-        order=[F.col(c).asc_nulls_first() for c in tie_order],
+        order=tie_order,
         end_name="prd_end_dt",
+        hot_rows=hot_rows,
     )
     return versions.drop("source_end_dt")
 

@@ -78,3 +78,23 @@ def test_bucketed_keys_equal_a_global_numbering(spark):
     keys = [r.k for r in bucketed.select("k").collect()]
     assert sorted(keys) == list(range(1, 5002))
     assert "rangepartitioning" in plan_text(bucketed).lower()
+
+
+def test_hot_version_groups_are_cut_into_ranges_with_the_same_result(spark):
+    ts = F.timestamp_seconds
+    # Made-up product versions: one key holds most of them, with repeated start days.
+    df = spark.range(0, 4000).select(
+        F.col("id").alias("prd_id"),
+        F.when(F.col("id") % 10 < 8, F.lit("HOT-K-1")).otherwise(F.concat(F.lit("K-"), (F.col("id") % 37).cast("string")))
+        .alias("prd_key"),
+        F.lit("n").alias("prd_nm"),
+        F.lit(1).alias("prd_cost"),
+        F.lit("M").alias("prd_line"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(ts((F.col("id") % 700) * 86400)).cast("timestamp_ntz")
+        .alias("prd_start_dt"),
+        F.lit(None).cast("timestamp_ntz").alias("prd_end_dt"),
+    )
+    plain = silver.product_versions(df)
+    ranged = silver.product_versions(df, hot_rows=500)
+    assert Counter(map(tuple, ranged.collect())) == Counter(map(tuple, plain.collect()))
+    assert "percentile_approx" in plan_text(ranged)
