@@ -33,6 +33,7 @@ def lookup_join(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     right_rows: int | None = None,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_key = right_key``.
 
@@ -47,6 +48,11 @@ def lookup_join(
     a hash of the whole row and their right rows copied once per piece. Left rows
     with a NULL key are spread the same way. The hash is deterministic, so a task
     that is re-run after an executor loss sends every row to the same place again.
+
+    Hot keys are counted on ``hot_source`` when given: a cheaper frame holding the
+    same ``left_key`` (such as the table ``left`` was derived from), so an expensive
+    left side is not computed twice. Which keys count as hot only affects balance,
+    never the result.
     """
     lk = left.withColumn(_LK, left_key)
     rk = right.withColumn(_RK, right_key)
@@ -55,8 +61,9 @@ def lookup_join(
         joined = lk.join(F.broadcast(rk), lk[_LK] == rk[_RK], how)
         return joined.drop(_LK, _RK)
 
+    counted = lk if hot_source is None else hot_source.withColumn(_LK, left_key)
     hot = (
-        lk.where(F.col(_LK).isNotNull())
+        counted.where(F.col(_LK).isNotNull())
         .groupBy(_LK)
         .count()
         .where(F.col("count") >= hot_rows)

@@ -237,7 +237,7 @@ def check_source_precedence(w: Warehouse, key_value: int | None = None) -> DataF
 
 def check_star_integrity(w: Warehouse) -> DataFrame:
     """Fact rows whose customer or product key is NULL or names no dimension row."""
-    fact = w.fact_sales
+    fact = w.shared_fact
     customers = w.dim_customers.select(F.col("customer_key").alias("__ck"), F.lit(True).alias("__c_ok"))
     products = w.dim_products.select(F.col("product_key").alias("__pk"), F.lit(True).alias("__p_ok"))
     j = lookup_join(fact, customers, F.col("customer_key"), F.col("__ck"), "left")

@@ -113,7 +113,7 @@ def fact_sales(
     )
     with_both = lookup_join(
         with_customer, products, norm("sls_prd_key"), norm("dim_product_number"), "left",
-        right_rows=product_rows, **join_options,
+        right_rows=product_rows, hot_source=sd, **join_options,
     )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -13,7 +13,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.joins import DEFAULT_BROADCAST_ROWS
 from strata.plans import gold, silver
+from strata.session import work_dir
 from strata.sources.bronze import BronzeFolder
 
 TableReader = Callable[[str], DataFrame]
@@ -97,10 +99,25 @@ class Warehouse:
             **self._dimension_rows(), **self.join_options,
         )
 
+    @cached_property
+    def shared_fact(self) -> DataFrame:
+        """The fact for readers that join it again (the star, integrity checks).
+
+        When the dimensions are too large to broadcast, the fact was built with
+        shuffles and each further lookup would count its hot keys by recomputing
+        it, so it is written once to the shared checkpoint folder instead.
+        """
+        rows = self._dimension_rows()
+        limit = self.join_options.get("broadcast_rows", DEFAULT_BROADCAST_ROWS)
+        if max(rows["customer_rows"] or 0, rows["product_rows"] or 0) <= limit:
+            return self.fact_sales
+        work_dir(self.fact_sales.sparkSession)
+        return self.fact_sales.checkpoint(eager=True)
+
     @cached_property
     def sales_star(self) -> DataFrame:
         return gold.sales_star(
-            self.fact_sales, self.dim_customers, self.dim_products,
+            self.shared_fact, self.dim_customers, self.dim_products,
             **self._dimension_rows(), **self.join_options,
         )
 

@@ -41,3 +41,20 @@ def test_preview_rows_come_from_the_fact(spark, duck, folder):
     rows = oracle.rows_of_spark(jobs.preview_rows(spark, folder, 5))
     fact = set(oracle.rows_of_duck(duck, sql.statement("fact_sales")))
     assert len(rows) == 5 and all(r in fact for r in rows)
+
+
+def test_shuffled_lookups_give_the_same_gold_tables(spark, folder, duck):
+    from strata.plans import reports
+    from strata.plans.warehouse import Warehouse
+
+    # Lookups forced off broadcast, with a low bar for hot keys, as on a large cluster.
+    w = Warehouse.from_folder(spark, folder, join_options={"broadcast_rows": 0, "hot_rows": 50})
+    frames = {
+        "dim_customers": w.dim_customers,
+        "dim_products": w.dim_products,
+        "fact_sales": w.fact_sales,
+        "sales_star": w.sales_star,
+        "revenue_by_category_country": reports.revenue_by_category_country(w.sales_star),
+    }
+    for name, df in frames.items():
+        oracle.assert_same(df, duck, sql.statement(name))
