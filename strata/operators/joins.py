@@ -55,7 +55,9 @@ def lookup_join(
     never the result.
     """
     lk = left.withColumn(_LK, left_key)
-    rk = right.withColumn(_RK, right_key)
+    # A NULL key matches nothing, so such lookup rows are dropped before any shuffle
+    # instead of all landing in one task.
+    rk = right.withColumn(_RK, right_key).where(F.col(_RK).isNotNull())
     n_right = right_rows if right_rows is not None else rk.count()
     if n_right <= broadcast_rows:
         joined = lk.join(F.broadcast(rk), lk[_LK] == rk[_RK], how)

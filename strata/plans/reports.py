@@ -22,46 +22,39 @@ def _month(c: str) -> "F.Column":
     return F.trunc(F.col(c), "month").alias("order_month")
 
 
+def sales_summary(df: DataFrame, by: list, distinct: dict[str, str] | None = None) -> DataFrame:
+    """Revenue, quantity and order lines of sales rows grouped ``by`` any columns.
+
+    ``distinct`` maps output names to columns whose distinct non-NULL values are
+    counted per group (such as buyers or orders).
+    """
+    extra = [distinct_count(c, name) for name, c in (distinct or {}).items()]
+    return df.groupBy(*by).agg(sum_or_null("sales"), sum_or_null("quantity"), line_count(), *extra)
+
+
 def revenue_by_category_country(star: DataFrame) -> DataFrame:
     """Revenue, quantity and order lines per product category and customer country."""
-    return star.groupBy("category", "country").agg(
-        sum_or_null("sales"), sum_or_null("quantity"), line_count()
-    )
+    return sales_summary(star, ["category", "country"])
 
 
 def revenue_by_month(fact: DataFrame) -> DataFrame:
     """Revenue, quantity, lines, orders and buying customers per order month."""
-    return fact.groupBy(_month("order_date")).agg(
-        sum_or_null("sales"),
-        sum_or_null("quantity"),
-        line_count(),
-        distinct_count("order_number", "orders"),
-        distinct_count("customer_key", "customers"),
-    )
+    return sales_summary(fact, [_month("order_date")], {"orders": "order_number", "customers": "customer_key"})
 
 
 def revenue_by_year_category(star: DataFrame) -> DataFrame:
     """Revenue and quantity per order year, category and subcategory."""
-    return star.groupBy(F.year("order_date").alias("order_year"), "category", "subcategory").agg(
-        sum_or_null("sales"), sum_or_null("quantity"), line_count()
-    )
+    return sales_summary(star, [F.year("order_date").alias("order_year"), "category", "subcategory"])
 
 
 def revenue_by_product_line(star: DataFrame) -> DataFrame:
     """Revenue, quantity, lines and distinct products sold per product line."""
-    return star.groupBy("line").agg(
-        sum_or_null("sales"), sum_or_null("quantity"), line_count(), distinct_count("product_number", "products")
-    )
+    return sales_summary(star, ["line"], {"products": "product_number"})
 
 
 def revenue_by_country_gender(star: DataFrame) -> DataFrame:
     """Revenue per customer segment (country, gender, marital status) with buyer counts."""
-    return star.groupBy("country", "gender", "marital_status").agg(
-        sum_or_null("sales"),
-        sum_or_null("quantity"),
-        line_count(),
-        distinct_count("customer_number", "customers"),
-    )
+    return sales_summary(star, ["country", "gender", "marital_status"], {"customers": "customer_number"})
 
 
 def subcategory_revenue_share(star: DataFrame) -> DataFrame:

@@ -20,6 +20,16 @@ from strata.sources.bronze import BronzeFolder
 
 TableReader = Callable[[str], DataFrame]
 
+#: View name of each silver table.
+SILVER_VIEW_NAMES = {
+    "crm_cust_info": "customers",
+    "crm_prd_info": "products",
+    "crm_sales_details": "sales",
+    "erp_cust_az12": "demographics",
+    "erp_loc_a101": "locations",
+    "erp_px_cat_g1v2": "categories",
+}
+
 
 class Warehouse:
     """Silver and gold frames derived from six bronze (or silver) tables.
@@ -121,6 +131,25 @@ class Warehouse:
             **self._dimension_rows(), **self.join_options,
         )
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name every silver and gold frame as a temporary view for SQL.
+
+        Views are ``silver_customers``, ``silver_products``, ``silver_sales``,
+        ``silver_demographics``, ``silver_locations``, ``silver_categories``,
+        ``dim_customers``, ``dim_products``, ``fact_sales`` and ``sales_star``,
+        each with ``prefix`` in front. Returns the names.
+        """
+        frames = {f"silver_{short}": self.silver(table) for table, short in SILVER_VIEW_NAMES.items()}
+        frames.update({
+            "dim_customers": self.dim_customers,
+            "dim_products": self.dim_products,
+            "fact_sales": self.fact_sales,
+            "sales_star": self.sales_star,
+        })
+        for name, df in frames.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in frames]
+
     @cached_property
     def enriched_customers(self) -> DataFrame:
         return gold.enriched_customers(

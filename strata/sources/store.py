@@ -62,6 +62,17 @@ class TableStore:
             for layer in layers:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
+    def reset_layers(self, layers=LAYERS) -> None:
+        """Forget the tables of ``layers`` and drop their catalog namespaces.
+
+        Only the catalog entries go; the version folders stay on storage.
+        """
+        for layer in layers:
+            for key in [k for k in self._tables if k[0] == layer]:
+                del self._tables[key]
+            if self.register_views:
+                self.spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
+
     # -- reading ------------------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
         return (layer, table) in self._tables
