@@ -21,7 +21,7 @@ from strata.plans import gold, silver
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
 from strata.schemas import BRONZE, GOLD, SOURCE_ORDER, struct
-from strata.sources import landing
+from strata.sources import csv_files, landing
 from strata.sources.store import TableStore
 
 LOG_SCHEMA = (
@@ -150,40 +150,84 @@ def batch_files(lines: DataFrame, batch: str) -> set[str]:
     return {r[0] for r in lines.where(F.col("file_name").startswith(prefix)).select("file_name").distinct().collect()}
 
 
-def load_bronze(store: TableStore, lines: DataFrame, batch: str) -> DataFrame:
+def load_bronze(
+    store: TableStore, lines: DataFrame, batch: str, max_rejected: int | None = None
+) -> DataFrame:
     """Replace each bronze table with the good rows of the batch's file for it.
 
     Sources are loaded CRM first. A source without a file in the batch keeps its
-    table. Bad lines go to quarantine. Returns one row per source: table_name,
-    file_name, status (``loaded`` or ``missing``), rows_loaded and rows_rejected.
+    table. Bad lines go to quarantine; with ``max_rejected`` a file with more bad
+    lines than that fails the load after its bad lines are quarantined. Returns one
+    row per source: table_name, file_name, status (``loaded`` or ``missing``),
+    rows_loaded and rows_rejected.
     """
+    present = batch_files(lines, batch)
+    parsed = {}
+    for table in SOURCE_ORDER:
+        source = landing.SOURCES[table]
+        file_name = f"{batch.rstrip('/')}{source.suffix}"
+        if file_name in present:
+            rows = landing.parse(lines.where(F.col("file_name") == file_name), source)
+            parsed[table] = (file_name, rows, F.col("file_name") == file_name)
+    return _load_parsed(store, parsed, max_rejected)
+
+
+def load_bronze_files(
+    store: TableStore, root: str, batch: str, max_rejected: int | None = None
+) -> DataFrame:
+    """``load_bronze`` for a delivery stored as CSV files under ``root/<batch>/``.
+
+    Quarantined lines keep their file path; their line numbers are unknown (NULL).
+    """
+    spark = store.spark
+    parsed = {}
+    for table in SOURCE_ORDER:
+        source = landing.SOURCES[table]
+        pattern = csv_files.source_pattern(root, source, batch)
+        if not _exists(spark, pattern):
+            continue
+        rows = csv_files.read_files(spark, pattern, source).select(
+            F.col("file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "*"
+        ).drop("file_path")
+        parsed[table] = (pattern, rows, F.col("file_name").contains(f"/{batch.rstrip('/')}{source.suffix}"))
+    return _load_parsed(store, parsed, max_rejected)
+
+
+def _exists(spark: SparkSession, pattern: str) -> bool:
+    try:
+        spark.read.text(pattern).schema
+    except Exception:
+        return False
+    return True
+
+
+def _load_parsed(store: TableStore, parsed: dict, max_rejected: int | None) -> DataFrame:
     warehouse_setup(store)
     log = RunLog(store, "bronze")
-    present = batch_files(lines, batch)
     loaded, rejects = [], []
     failure = None
     for table in SOURCE_ORDER:
-        source = landing.SOURCES[table]
-        file_name = f"{batch.rstrip('/')}{source.suffix}"
         started = time.time()
-        if file_name not in present:
+        if table not in parsed:
             log.record(table, "missing", started)
             continue
-        parsed = landing.parse(lines.where(F.col("file_name") == file_name), source)
+        file_name, rows, same_file = parsed[table]
+        names = [n for n, _ in landing.SOURCES[table].fields]
         try:
-            good = parsed.where(F.col("reason").isNull()).select(*[n for n, _ in source.fields])
-            rows = store.replace("bronze", table, good)
+            written = store.replace("bronze", table, rows.where(F.col("reason").isNull()).select(*names))
         except Exception as exc:
             log.record(table, "failed", started, file_name=file_name, error=str(exc)[:4000])
             failure = LoadError(f"bronze load of {table} failed: {exc}", log.records)
             failure.__cause__ = exc
             break
-        loaded.append((table, file_name, rows, started))
-        rejects.append((parsed.where(F.col("reason").isNotNull()), F.col("file_name") == file_name))
+        loaded.append((table, file_name, written, started))
+        rejects.append((rows.where(F.col("reason").isNotNull()), same_file))
     # Bad lines of every loaded file are quarantined in one write.
-    rejected = quarantine_many(store, rejects)
-    for (table, file_name, rows, started), n_bad in zip(loaded, rejected):
-        log.record(table, "loaded", started, rows, n_bad, file_name)
+    rejected = quarantine_many(store, rejects) if rejects else []
+    for (table, file_name, written, started), n_bad in zip(loaded, rejected):
+        log.record(table, "loaded", started, written, n_bad, file_name)
+        if failure is None and max_rejected is not None and n_bad > max_rejected:
+            failure = LoadError(f"{file_name} has {n_bad} bad lines, more than {max_rejected}", log.records)
     log.flush()
     if failure is not None:
         raise failure

@@ -90,3 +90,45 @@ def test_missing_source_keeps_its_table(spark, scratch):
     assert log["erp_loc_a101"].status == "loaded" and log["erp_loc_a101"].rows_loaded == 1
     assert log["crm_cust_info"].status == "missing" and log["crm_cust_info"].file_name is None
     assert store.table("bronze", "crm_cust_info").count() == 0
+
+
+def test_files_and_lines_load_the_same_rows(spark, scratch):
+    import os
+
+    # A made-up delivery: one customer file with a header, good lines, bad lines and an empty last line.
+    lines = [
+        "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
+        "11000,AW00011000, Ann ,Lee,S,F,2024-01-02",
+        "11001,AW00011001,Bo,\"Q\",M,,2024-02-30",
+        "x11002,AW00011002,Cy,Ng,M,M,2024-03-01",
+        "11003,AW00011003,Di,Ox,M,M",
+        "11004,,,,,,",
+        "",
+    ]
+    path = os.path.join(scratch, "delivery", "b7", "source_crm")
+    os.makedirs(path)
+    with open(os.path.join(path, "cust_info.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    as_lines = spark.createDataFrame(
+        [("b7/source_crm/cust_info.csv", i + 1, line) for i, line in enumerate(lines)],
+        "file_name string, line_no bigint, line string",
+    )
+    by_lines = TableStore(spark, os.path.join(scratch, "a"))
+    by_files = TableStore(spark, os.path.join(scratch, "b"))
+    log_lines = {r.table_name: r for r in loads.load_bronze(by_lines, as_lines, "b7").collect()}
+    log_files = {r.table_name: r for r in loads.load_bronze_files(by_files, os.path.join(scratch, "delivery"), "b7").collect()}
+    assert (log_lines["crm_cust_info"].rows_loaded, log_lines["crm_cust_info"].rows_rejected) == (2, 3)
+    assert (log_files["crm_cust_info"].rows_loaded, log_files["crm_cust_info"].rows_rejected) == (2, 3)
+    assert log_files["crm_prd_info"].status == "missing"
+    assert _bronze_customers(by_lines) == _bronze_customers(by_files)
+    assert _reasons(by_lines) == _reasons(by_files) == ["bad_date", "bad_integer", "field_count"]
+    with pytest.raises(loads.LoadError):
+        loads.load_bronze(TableStore(spark, os.path.join(scratch, "c")), as_lines, "b7", max_rejected=2)
+
+
+def _bronze_customers(store):
+    return sorted(map(tuple, store.table("bronze", "crm_cust_info").collect()), key=repr)
+
+
+def _reasons(store):
+    return sorted(r.reason for r in store.table("audit", "quarantine").collect())
