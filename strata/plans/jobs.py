@@ -330,8 +330,9 @@ def load_audit(spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, ro
 
 def quality_report(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None) -> DataFrame:
     """Violations of every data-quality check, also appended to ``audit.quality_report``."""
-    report = checks.quality_report(warehouse(spark, folder, as_of))
-    rows = [tuple(r) for r in report.collect()]
+    w = warehouse(spark, folder, as_of)
+    w.materialize_dimensions()
+    rows = [tuple(r) for r in checks.quality_report(w).collect()]
     result = spark.createDataFrame(rows, "check_name string, violations bigint")
     stamped = result.withColumn("as_of", F.to_timestamp_ntz(F.lit(str(as_of))))
     new_store(spark, root).append("audit", "quality_report", stamped)

@@ -131,6 +131,18 @@ class Warehouse:
             **self._dimension_rows(), **self.join_options,
         )
 
+    def materialize_dimensions(self) -> None:
+        """Write both dimensions once to the shared checkpoint folder.
+
+        Worth it when many queries of one run read the dimensions (the quality
+        report reads them in several checks): they are computed once instead of
+        per reader, and their keys cannot differ between readers.
+        """
+        for name in ("dim_customers", "dim_products"):
+            frame = getattr(self, name)
+            work_dir(frame.sparkSession)
+            self.__dict__[name] = frame.checkpoint(eager=True)
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Name every silver and gold frame as a temporary view for SQL.
 
