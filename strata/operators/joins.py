@@ -34,9 +34,15 @@ def lookup_join(
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     right_rows: int | None = None,
     hot_source: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``left_key = right_key``.
 
+    ``condition`` adds a further test on the joined columns (such as a date
+    falling inside a validity period); a left row meeting no right row under both
+    keeps NULL right columns, so the key equality still drives the plan and no
+    pair of rows is formed without it.
+
     ``how`` is any of Spark's ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     Every match is kept, so a repeated right key repeats left rows. The two sides
     must not share column names.
@@ -60,7 +66,8 @@ def lookup_join(
     rk = right.withColumn(_RK, right_key).where(F.col(_RK).isNotNull())
     n_right = right_rows if right_rows is not None else rk.count()
     if n_right <= broadcast_rows:
-        joined = lk.join(F.broadcast(rk), lk[_LK] == rk[_RK], how)
+        on = lk[_LK] == rk[_RK]
+        joined = lk.join(F.broadcast(rk), on if condition is None else on & condition, how)
         return joined.drop(_LK, _RK)
 
     counted = lk if hot_source is None else hot_source.withColumn(_LK, left_key)
@@ -90,7 +97,8 @@ def lookup_join(
         .withColumn(_RS, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_RN), F.lit(1)) - 1)))
         .drop(_RH, _RN)
     )
-    joined = lk.join(rk, (lk[_LK] == rk[_RK]) & (lk[_LS] == rk[_RS]), how)
+    on = (lk[_LK] == rk[_RK]) & (lk[_LS] == rk[_RS])
+    joined = lk.join(rk, on if condition is None else on & condition, how)
     return joined.drop(_LK, _RK, _LS, _RS)
 
 

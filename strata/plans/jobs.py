@@ -148,6 +148,12 @@ def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> Da
     return reports.top_products_by_revenue(w.fact_sales, w.dim_products, k)
 
 
+def sales_by_product_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product version valid on each sale's order date."""
+    w = warehouse(spark, folder)
+    return reports.sales_by_product_version(w.silver("crm_sales_details"), w.silver("crm_prd_info"))
+
+
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines, revenue and first and last order per customer."""
     return reports.customer_order_summary(warehouse(spark, folder).fact_sales)

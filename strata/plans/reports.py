@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions import norm
 from strata.operators.aggregate import distinct_count, line_count, sum_or_null, sum_or_zero, top_k
 from strata.operators.joins import lookup_join
 
@@ -231,3 +232,40 @@ def approx_key_cardinality(tables: dict[str, tuple[DataFrame, list[str]]], rsd:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def sales_by_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per product version, attributing each sale to the version valid on its
+    order date.
+
+    The gold fact links every sale to the current version; this report instead
+    looks up, for each silver order line, the silver product version whose number
+    matches (ignoring case and trailing spaces) and whose validity period (start
+    date to end date, an open end meaning current) contains the order date. Lines
+    without an order date or without a covering version form the group whose
+    version columns are NULL. A number held by several products counts a line once
+    for each.
+    """
+    versions = products.select(
+        "prd_id", F.col("prd_key").alias("product_number"), "cat_id", "prd_start_dt", "prd_end_dt",
+    )
+    covers = (F.col("prd_start_dt") <= F.col("sls_order_dt")) & (
+        F.col("prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("prd_end_dt"))
+    )
+    matched = lookup_join(
+        sales.where(F.col("sls_order_dt").isNotNull()).select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"),
+        versions, norm("sls_prd_key"), norm("product_number"), "left", condition=covers,
+    )
+    undated = sales.where(F.col("sls_order_dt").isNull()).select(
+        "sls_sales", "sls_quantity",
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("prd_id", "bigint"), ("product_number", "string"), ("cat_id", "string"),
+            ("prd_start_dt", "date"), ("prd_end_dt", "date"),
+        )],
+    )
+    lines = matched.select(
+        "prd_id", "product_number", "cat_id", "prd_start_dt", "prd_end_dt", "sls_sales", "sls_quantity"
+    ).unionByName(undated)
+    return lines.groupBy("prd_id", "product_number", "cat_id", "prd_start_dt", "prd_end_dt").agg(
+        line_count(), sum_or_null("sls_sales", "total_sales"), sum_or_null("sls_quantity", "total_quantity")
+    )

@@ -62,3 +62,14 @@ def test_not_in_keeps_sql_null_rules(spark):
     assert not_in(child, F.col("c"), with_null, F.col("p")).count() == 0
     assert [r.c for r in not_in(child, F.col("c"), without_null, F.col("p")).collect()] == [2]
     assert _keys(not_in(child, F.col("c"), empty, F.col("p"))) == _keys(child)
+
+
+def test_extra_condition_is_applied_inside_the_join(spark):
+    left, right = _frames(spark)
+    cond = F.col("v") % 3 == F.length("name") % 3
+    fast = lookup_join(left, right, F.col("k"), F.col("rk"), "left", condition=cond)
+    salted = lookup_join(left, right, F.col("k"), F.col("rk"), "left", condition=cond, broadcast_rows=0, hot_rows=100)
+    assert _rows(fast) == _rows(salted)
+    assert fast.count() >= left.count()
+    unmatched = fast.where("name IS NULL").count()
+    assert unmatched > 0
