@@ -90,6 +90,37 @@ def dim_products(pi: DataFrame, pc: DataFrame, stats: dict | None = None, **join
     return keyed.select(*column_names(GOLD["dim_products"]))
 
 
+CUSTOMER_ATTRIBUTES = ["customer_number", "country", "gender", "marital_status"]
+PRODUCT_ATTRIBUTES = ["product_number", "product_name", "category", "subcategory", "line"]
+
+
+def _keyed_lines(
+    sd: DataFrame,
+    dc: DataFrame,
+    dp: DataFrame,
+    customer_columns: list[str],
+    product_columns: list[str],
+    customer_rows: int | None,
+    product_rows: int | None,
+    **join_options,
+) -> DataFrame:
+    """Silver order lines with the named columns of their customer and product rows."""
+    customers = dc.select(F.col("customer_id").alias("dim_customer_id"), *customer_columns)
+    products = dp.select(
+        F.col("product_number").alias("dim_product_number"),
+        *[c for c in product_columns if c != "product_number"],
+        *(["product_number"] if "product_number" in product_columns else []),
+    )
+    with_customer = lookup_join(
+        sd, customers, F.col("sls_cust_id"), F.col("dim_customer_id"), "left",
+        right_rows=customer_rows, **join_options,
+    )
+    return lookup_join(
+        with_customer, products, norm("sls_prd_key"), norm("dim_product_number"), "left",
+        right_rows=product_rows, hot_source=sd, **join_options,
+    )
+
+
 def fact_sales(
     sd: DataFrame,
     dc: DataFrame,
@@ -105,15 +136,8 @@ def fact_sales(
     miss gives a NULL key and several matches give several rows. Known dimension
     row counts spare the lookups from counting them again.
     """
-    customers = dc.select(F.col("customer_id").alias("dim_customer_id"), "customer_key")
-    products = dp.select(F.col("product_number").alias("dim_product_number"), "product_key")
-    with_customer = lookup_join(
-        sd, customers, F.col("sls_cust_id"), F.col("dim_customer_id"), "left",
-        right_rows=customer_rows, **join_options,
-    )
-    with_both = lookup_join(
-        with_customer, products, norm("sls_prd_key"), norm("dim_product_number"), "left",
-        right_rows=product_rows, hot_source=sd, **join_options,
+    with_both = _keyed_lines(
+        sd, dc, dp, ["customer_key"], ["product_key"], customer_rows, product_rows, **join_options
     )
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -135,6 +159,43 @@ STAR_COLUMNS = [
 ]
 
 
+def sales_star_from_lines(
+    sd: DataFrame,
+    dc: DataFrame,
+    dp: DataFrame,
+    keep_keys: bool = False,
+    customer_rows: int | None = None,
+    product_rows: int | None = None,
+    **join_options,
+) -> DataFrame:
+    """The star built in the same two lookups as the fact.
+
+    Surrogate keys are unique, so joining the fact back to the dimensions on them
+    gives each fact row its own dimension row's attributes; carrying the attributes
+    through the fact's lookups gives the same rows while computing and joining each
+    dimension once.
+    """
+    keys = ["customer_key"] if keep_keys else []
+    pkeys = ["product_key"] if keep_keys else []
+    lines = _keyed_lines(
+        sd, dc, dp, CUSTOMER_ATTRIBUTES + keys, PRODUCT_ATTRIBUTES + pkeys,
+        customer_rows, product_rows, **join_options,
+    ).select(
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"),
+        *CUSTOMER_ATTRIBUTES,
+        *PRODUCT_ATTRIBUTES,
+        *([
+            "customer_key", "product_key",
+            F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"),
+        ] if keep_keys else []),
+    )
+    return lines
+
+
 def sales_star(
     fact: DataFrame,
     dc: DataFrame,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold, silver
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
-from strata.schemas import BRONZE, GOLD, SOURCE_ORDER, struct
+from strata.schemas import BRONZE, SOURCE_ORDER, struct
 from strata.sources import csv_files, landing
 from strata.sources.store import TableStore
 
@@ -337,6 +337,7 @@ def gold_warehouse(store: TableStore) -> Warehouse:
     w = Warehouse(silver_tables=lambda t: store.table("silver", t))
     for name in GOLD_TABLES:
         w.__dict__[name] = store.table("gold", name)
+    w.fact_published = True
     return w
 
 

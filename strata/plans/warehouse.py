@@ -54,6 +54,8 @@ class Warehouse:
         self.as_of = as_of
         self.join_options = join_options or {}
         self._silver: dict[str, DataFrame] = {}
+        #: True when the fact is a stored table, so the star joins it back to the dimensions.
+        self.fact_published = False
         #: Row counts of the dimensions, learned while numbering them.
         self.stats: dict[str, dict] = {"dim_customers": {}, "dim_products": {}}
 
@@ -126,8 +128,13 @@ class Warehouse:
 
     @cached_property
     def sales_star(self) -> DataFrame:
-        return gold.sales_star(
-            self.shared_fact, self.dim_customers, self.dim_products,
+        if self.fact_published:
+            return gold.sales_star(
+                self.shared_fact, self.dim_customers, self.dim_products,
+                **self._dimension_rows(), **self.join_options,
+            )
+        return gold.sales_star_from_lines(
+            self.silver("crm_sales_details"), self.dim_customers, self.dim_products,
             **self._dimension_rows(), **self.join_options,
         )
 

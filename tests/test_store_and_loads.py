@@ -132,3 +132,18 @@ def _bronze_customers(store):
 
 def _reasons(store):
     return sorted(r.reason for r in store.table("audit", "quarantine").collect())
+
+
+def test_star_over_published_tables_equals_the_lazy_star(spark, scratch):
+    from collections import Counter
+
+    from strata.plans.warehouse import Warehouse
+
+    folder = data_folder("sf0.001")
+    store = TableStore(spark, scratch)
+    loads.attach_bronze(store, folder)
+    loads.load_silver(store)
+    loads.publish_gold(store)
+    published = loads.gold_warehouse(store).sales_star
+    lazy = Warehouse.from_folder(spark, folder).sales_star
+    assert Counter(map(tuple, published.collect())) == Counter(map(tuple, lazy.collect()))
