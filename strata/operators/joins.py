@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A lookup side with at most this many rows is broadcast to every task.
+#: A lookup side with at most this many rows is broadcast to every task...
 DEFAULT_BROADCAST_ROWS = 2_000_000
+#: ...if its estimated size is also at most this many bytes.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+#: Bytes assumed per value when estimating a broadcast side (strings by average length).
+_WIDTH = {"string": 32, "bigint": 8, "int": 4, "date": 4, "timestamp_ntz": 8, "timestamp": 8, "double": 8, "boolean": 1}
 #: A key with at least this many rows on the probe side is split across tasks.
 DEFAULT_HOT_ROWS = 1_000_000
 #: At most this many hot keys are split; any others go through the plain shuffle.
@@ -22,6 +26,12 @@ _LN, _RN = "__lookup_lpieces", "__lookup_rpieces"
 _LS, _RS = "__lookup_lsalt", "__lookup_rsalt"
 
 
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rough in-memory size of ``rows`` rows of ``df``'s columns."""
+    width = sum(_WIDTH.get(f.dataType.simpleString(), 16) + 8 for f in df.schema.fields)
+    return rows * width
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -30,6 +40,7 @@ def lookup_join(
     how: str = "left",
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     right_rows: int | None = None,
@@ -48,8 +59,8 @@ def lookup_join(
     must not share column names.
 
     The right side's row count is checked first (pass ``right_rows`` when known).
-    Up to ``broadcast_rows`` rows it is broadcast and the left side is never
-    shuffled. Beyond that both sides are shuffled, with the left side's hot keys
+    Up to ``broadcast_rows`` rows, and an estimated ``broadcast_bytes``, it is
+    broadcast and the left side is never shuffled. Beyond that both sides are shuffled, with the left side's hot keys
     (``hot_rows`` or more rows, at most ``max_hot_keys`` of them) cut into pieces by
     a hash of the whole row and their right rows copied once per piece. Left rows
     with a NULL key are spread the same way. The hash is deterministic, so a task
@@ -65,7 +76,7 @@ def lookup_join(
     # instead of all landing in one task.
     rk = right.withColumn(_RK, right_key).where(F.col(_RK).isNotNull())
     n_right = right_rows if right_rows is not None else rk.count()
-    if n_right <= broadcast_rows:
+    if n_right <= broadcast_rows and estimated_bytes(rk, n_right) <= broadcast_bytes:
         on = lk[_LK] == rk[_RK]
         joined = lk.join(F.broadcast(rk), on if condition is None else on & condition, how)
         return joined.drop(_LK, _RK)

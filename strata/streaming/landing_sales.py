@@ -9,6 +9,7 @@ number, so the result does not depend on how the files were grouped into batches
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +57,14 @@ def start(
     lines = reader.parquet(source).where(F.col("file_name").endswith(SALES.suffix))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned, bad = clean_sales_lines(batch)
-        write_batch(cleaned, f"{root}/silver_sales", batch_id)
-        write_batch(bad, f"{root}/quarantine", batch_id)
+        # The batch feeds two writes; keep it for the second instead of reading it again.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cleaned, bad = clean_sales_lines(batch)
+            write_batch(cleaned, f"{root}/silver_sales", batch_id)
+            write_batch(bad, f"{root}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
