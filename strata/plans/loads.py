@@ -332,9 +332,13 @@ def publish_gold(store: TableStore, **join_options) -> DataFrame:
     )
 
 
-def gold_warehouse(store: TableStore) -> Warehouse:
-    """A warehouse whose gold frames are the published gold tables."""
-    w = Warehouse(silver_tables=lambda t: store.table("silver", t))
+def gold_warehouse(store: TableStore, as_of: str | datetime = STANDARD_AS_OF) -> Warehouse:
+    """A warehouse over the store's tables: bronze and silver as stored, gold as published."""
+    w = Warehouse(
+        bronze=lambda t: store.table("bronze", t),
+        as_of=as_of,
+        silver_tables=lambda t: store.table("silver", t),
+    )
     for name in GOLD_TABLES:
         w.__dict__[name] = store.table("gold", name)
     w.fact_published = True
@@ -343,13 +347,24 @@ def gold_warehouse(store: TableStore) -> Warehouse:
 
 # -- whole runs ----------------------------------------------------------------------
 
-def full_refresh(store: TableStore, lines: DataFrame, batch: str, as_of: str | datetime = STANDARD_AS_OF) -> DataFrame:
+def full_refresh(
+    store: TableStore,
+    lines: DataFrame | None,
+    batch: str,
+    as_of: str | datetime = STANDARD_AS_OF,
+    delivery_root: str | None = None,
+) -> DataFrame:
     """Delivered batch to gold: bronze, then silver, then gold; a failure stops the run.
 
-    Returns the row count of each of the fifteen tables written or kept.
+    The batch comes from delivered ``lines``, or from CSV files under
+    ``delivery_root`` when that is given. Returns the row count of each of the
+    fifteen tables written or kept.
     """
     warehouse_setup(store)
-    load_bronze(store, lines, batch)
+    if delivery_root is not None:
+        load_bronze_files(store, delivery_root, batch)
+    else:
+        load_bronze(store, lines, batch)
     load_silver(store, as_of)
     publish_gold(store)
     counts = []

@@ -7,12 +7,16 @@ folders: a full refresh replaces the list with one new folder, an append adds on
 Existing Parquet data can be attached as a table without copying it.
 
 Tables are also published in the session catalog as views named ``<layer>.<table>``
-so they can be queried with SQL. The store never deletes anything: old versions stay
-until an operator removes them.
+so they can be queried with SQL. A durable store also appends a commit record under
+``<root>/_commits`` each time tables are repointed, after their data is written, so
+``TableStore.open`` can rebuild the current tables in a later session; versions that
+were written but never committed are ignored. The store never deletes anything: old
+versions stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -23,6 +27,19 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 
+_COMMIT_SCHEMA = StructType.fromJson({
+    "type": "struct",
+    "fields": [
+        {"name": "layer", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "table", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "version", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "paths", "type": {"type": "array", "elementType": "string", "containsNull": True},
+         "nullable": True, "metadata": {}},
+        {"name": "schema", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "committed", "type": "long", "nullable": True, "metadata": {}},
+    ],
+})
+
 
 @dataclass
 class _Table:
@@ -49,12 +66,29 @@ def new_version() -> str:
 class TableStore:
     """Tables of a warehouse under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, register_views: bool = True):
+    def __init__(self, spark: SparkSession, root: str, register_views: bool = True, durable: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register_views = register_views
+        self.durable = durable
         self._tables: dict[tuple[str, str], _Table] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, register_views: bool = True) -> "TableStore":
+        """A durable store over ``root`` with the tables its commit records name."""
+        store = cls(spark, root, register_views, durable=True)
+        try:
+            records = spark.read.schema(_COMMIT_SCHEMA).json(f"{store.root}/_commits/*").collect()
+        except Exception:
+            records = []
+        latest: dict[tuple[str, str], object] = {}
+        for r in sorted(records, key=lambda r: (r.committed, r.version)):
+            latest[(r.layer, r.table)] = r
+        for (layer, table), r in latest.items():
+            schema = StructType.fromJson(json.loads(r.schema))
+            store._publish(layer, table, _Table(schema, list(r.paths), r.version), record=False)
+        return store
+
     # -- layers -------------------------------------------------------------------
     def ensure_layers(self, layers=LAYERS) -> None:
         """Create the layer namespaces in the catalog if they are missing."""
@@ -137,10 +171,21 @@ class TableStore:
 
     def commit(self, *staged: "Staged") -> None:
         """Publish staged versions together, after all of them were written."""
+        self._record([(s.layer, s.table, s.entry) for s in staged])
         for s in staged:
-            self._publish(s.layer, s.table, s.entry)
+            self._publish(s.layer, s.table, s.entry, record=False)
 
-    def _publish(self, layer: str, table: str, entry: _Table) -> None:
+    def _record(self, entries: list[tuple[str, str, _Table]]) -> None:
+        if not self.durable or not entries:
+            return
+        now = time.time_ns()
+        rows = [(layer, table, e.version, e.paths, e.schema.json(), now) for layer, table, e in entries]
+        df = self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{new_version()}")
+
+    def _publish(self, layer: str, table: str, entry: _Table, record: bool = True) -> None:
+        if record:
+            self._record([(layer, table, entry)])
         self._tables[(layer, table)] = entry
         if not self.register_views:
             return

@@ -147,3 +147,41 @@ def test_star_over_published_tables_equals_the_lazy_star(spark, scratch):
     published = loads.gold_warehouse(store).sales_star
     lazy = Warehouse.from_folder(spark, folder).sales_star
     assert Counter(map(tuple, published.collect())) == Counter(map(tuple, lazy.collect()))
+
+
+def test_durable_store_reopens_in_a_later_run(spark, scratch):
+    store = TableStore(spark, scratch, durable=True)
+    store.replace("silver", "t", spark.createDataFrame([(1,)], "a int"))
+    store.append("silver", "t", spark.createDataFrame([(2,)], "a int"))
+    staged = store.stage("gold", "g", spark.createDataFrame([(9,)], "b int"))
+    never = store.stage("gold", "h", spark.createDataFrame([(7,)], "b int"))
+    store.commit(staged)
+    assert never.rows == 1
+    reopened = TableStore.open(spark, scratch)
+    assert sorted(r.a for r in reopened.table("silver", "t").collect()) == [1, 2]
+    assert [r.b for r in reopened.table("gold", "g").collect()] == [9]
+    assert not reopened.exists("gold", "h")
+
+
+def test_command_line_refresh_then_quality(spark, scratch, capsys):
+    import os
+
+    from strata.__main__ import main
+
+    folder = data_folder("sf0.001")
+    lines = landing_lines(spark, folder).where("file_name LIKE 'batch_0001/%'")
+    delivery = os.path.join(scratch, "delivery")
+    for (name,) in lines.select("file_name").distinct().collect():
+        rows = [r.line for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        os.makedirs(os.path.dirname(os.path.join(delivery, name)), exist_ok=True)
+        with open(os.path.join(delivery, name), "w") as f:
+            f.write("\n".join(rows) + "\n")
+    root = os.path.join(scratch, "store")
+    main(["refresh", "--delivery", delivery, "--batch", "batch_0001", "--root", root])
+    by_files = {(r.layer, r.table_name): r.row_count for r in loads.full_refresh(
+        TableStore(spark, os.path.join(scratch, "lines")), landing_lines(spark, folder), "batch_0001").collect()}
+    reopened = TableStore.open(spark, root)
+    assert reopened.table("gold", "fact_sales").count() == by_files[("gold", "fact_sales")]
+    assert reopened.table("bronze", "crm_cust_info").count() == by_files[("bronze", "crm_cust_info")]
+    main(["quality", "--root", root])
+    assert "check_surrogate_keys" in capsys.readouterr().out
