@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import work_dir
+
 #: Rows numbered together in one task. Buckets are cut on the first sort column.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 #: Upper bound on buckets, which bounds what the driver sees.
 MAX_BUCKETS = 10_000
+#: A bucket this many times larger than wanted means one first-column value is hot.
+OVERSIZED = 4
 
 _BUCKET = "__key_bucket"
 
@@ -24,6 +28,29 @@ def _bucket_of(c: Column, splits: Sequence[float]) -> Column:
     return sum((F.when(c > F.lit(s), 1).otherwise(0) for s in splits), F.lit(0))
 
 
+def _number_by_global_sort(df: DataFrame, name: str, order: Sequence[Column], parts: int) -> DataFrame:
+    """Number rows 1..N by a range-partitioned sort on the whole ``order``.
+
+    The range partitioner splits even a hot first value by the later columns. The
+    sorted rows are checkpointed to the shared folder, which fixes each partition's
+    rows and their order, so a row's position in its partition plus the sizes of
+    the partitions before it is its number, with one count per partition on the
+    driver.
+    """
+    work_dir(df.sparkSession)
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    with_id = ordered.withColumn("__row_id", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("__row_id"), 33)
+    position = F.col("__row_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = dict((r[0], r[1]) for r in with_id.groupBy(part.alias("p")).count().collect())
+    offsets, running = [], 0
+    for p in range(max(sizes) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), part.cast("int") + 1)
+    return with_id.withColumn(name, offset + position + 1).drop("__row_id")
+
+
 def with_surrogate_key(
     df: DataFrame,
     name: str,
@@ -44,6 +71,10 @@ def with_surrogate_key(
     Split points, counts and offsets become literals of the returned plan, so build
     every frame that must share these keys from the same returned DataFrame. The
     row count is stored in ``stats["rows"]`` when a dict is given.
+
+    When one value of ``first_column`` makes a range several times larger than
+    ``rows_per_bucket``, the rows are numbered by a global sort instead (see
+    ``_number_by_global_sort``), which needs ``spark.checkpoint.dir``.
     """
     if not isinstance(df.schema[first_column].dataType, T.NumericType):
         raise TypeError(f"surrogate key ranges need a numeric first column, not {first_column}")
@@ -64,6 +95,9 @@ def with_surrogate_key(
         counts = dict(
             (r[0], r[1]) for r in bucketed.groupBy(_BUCKET).count().collect()
         )
+        if max(counts.values()) > OVERSIZED * rows_per_bucket:
+            # One value of the first column holds too many rows for one task.
+            return _number_by_global_sort(df, name, order, len(splits) + 1)
         offsets, running = [], 0
         for b in range(len(splits) + 1):
             offsets.append(running)

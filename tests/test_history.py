@@ -98,3 +98,16 @@ def test_hot_version_groups_are_cut_into_ranges_with_the_same_result(spark):
     ranged = silver.product_versions(df, hot_rows=500)
     assert Counter(map(tuple, ranged.collect())) == Counter(map(tuple, plain.collect()))
     assert "percentile_approx" in plan_text(ranged)
+
+
+def test_keys_of_a_hot_first_value_are_numbered_by_a_global_sort(spark):
+    # Made-up rows: one id holds most of them.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(5)).otherwise(F.col("id")).alias("a"),
+        (F.col("id") * 7919 % 6007).alias("b"),
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("a", "b")]
+    keyed = with_surrogate_key(df, "k", order, "a", rows_per_bucket=500)
+    plain = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    assert Counter(map(tuple, keyed.collect())) == Counter(map(tuple, plain.collect()))
+    assert "monotonically_increasing_id" in plan_text(keyed)
