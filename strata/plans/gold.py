@@ -106,11 +106,7 @@ def _keyed_lines(
 ) -> DataFrame:
     """Silver order lines with the named columns of their customer and product rows."""
     customers = dc.select(F.col("customer_id").alias("dim_customer_id"), *customer_columns)
-    products = dp.select(
-        F.col("product_number").alias("dim_product_number"),
-        *[c for c in product_columns if c != "product_number"],
-        *(["product_number"] if "product_number" in product_columns else []),
-    )
+    products = dp.select(F.col("product_number").alias("dim_product_number"), *product_columns)
     with_customer = lookup_join(
         sd, customers, F.col("sls_cust_id"), F.col("dim_customer_id"), "left",
         right_rows=customer_rows, **join_options,
