@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strata.plans import gold, silver
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
-from strata.schemas import BRONZE, SOURCE_ORDER, struct
+from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_ORDER, struct
 from strata.sources import csv_files, landing
 from strata.sources.store import TableStore
 
@@ -84,7 +84,7 @@ def warehouse_setup(store: TableStore) -> None:
     """Create the layers and empty typed bronze, log and quarantine tables if missing."""
     store.ensure_layers()
     for table in SOURCE_ORDER:
-        store.create_empty("bronze", table, struct(BRONZE[table]))
+        store.create_empty("bronze", table, struct(BRONZE[table]), max_text_length=MAX_TEXT_LENGTH)
     store.create_empty("audit", "load_log", struct(LOG_SCHEMA))
     store.create_empty("audit", "quarantine", struct(QUARANTINE_SCHEMA))
 

@@ -37,6 +37,7 @@ _COMMIT_SCHEMA = StructType.fromJson({
          "nullable": True, "metadata": {}},
         {"name": "schema", "type": "string", "nullable": True, "metadata": {}},
         {"name": "committed", "type": "long", "nullable": True, "metadata": {}},
+        {"name": "max_text_length", "type": "integer", "nullable": True, "metadata": {}},
     ],
 })
 
@@ -46,6 +47,7 @@ class _Table:
     schema: StructType
     paths: list[str] = field(default_factory=list)
     version: str | None = None
+    max_text_length: int | None = None
 
 
 @dataclass
@@ -86,7 +88,8 @@ class TableStore:
             latest[(r.layer, r.table)] = r
         for (layer, table), r in latest.items():
             schema = StructType.fromJson(json.loads(r.schema))
-            store._publish(layer, table, _Table(schema, list(r.paths), r.version), record=False)
+            entry = _Table(schema, list(r.paths), r.version, r.max_text_length)
+            store._publish(layer, table, entry, record=False)
         return store
 
     # -- layers -------------------------------------------------------------------
@@ -126,7 +129,23 @@ class TableStore:
         return list(self._tables[(layer, table)].paths)
 
     # -- writing ------------------------------------------------------------------
+    def _enforce(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Fail the write on text longer than the table allows (checked while writing)."""
+        current = self._tables.get((layer, table))
+        limit = current.max_text_length if current else None
+        if limit is None:
+            return df
+        cols = []
+        for f in df.schema.fields:
+            c = F.col(f.name)
+            if f.dataType.simpleString() == "string":
+                message = F.concat(F.lit(f"{layer}.{table}.{f.name} longer than {limit}: "), c)
+                c = F.when(F.length(c) > limit, F.raise_error(message).cast("string")).otherwise(c)
+            cols.append(c.alias(f.name))
+        return df.select(*cols)
+
     def _write(self, layer: str, table: str, df: DataFrame) -> tuple[str, str, int]:
+        df = self._enforce(layer, table, df)
         version = new_version()
         path = f"{self.root}/{layer}/{table}/{version}"
         observed = Observation(f"rows_{layer}_{table}_{version[-8:]}")
@@ -136,9 +155,13 @@ class TableStore:
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
         """Replace all rows of a table with ``df``; returns the rows written."""
         version, path, rows = self._write(layer, table, df)
-        self._publish(layer, table, _Table(df.schema, [path], version))
+        self._publish(layer, table, _Table(df.schema, [path], version, self._limit(layer, table)))
         return rows
 
+    def _limit(self, layer: str, table: str) -> int | None:
+        current = self._tables.get((layer, table))
+        return current.max_text_length if current else None
+
     def append(self, layer: str, table: str, df: DataFrame) -> int:
         """Add ``df``'s rows to a table, matching columns by name."""
         current = self._tables.get((layer, table))
@@ -147,7 +170,7 @@ class TableStore:
         version, path, rows = self._write(layer, table, df)
         paths = (current.paths if current else []) + [path]
         schema = current.schema if current else df.schema
-        self._publish(layer, table, _Table(schema, paths, version))
+        self._publish(layer, table, _Table(schema, paths, version, self._limit(layer, table)))
         return rows
 
     def attach(self, layer: str, table: str, path: str, schema: StructType | None = None) -> None:
@@ -156,15 +179,21 @@ class TableStore:
             schema = self.spark.read.parquet(path).schema
         self._publish(layer, table, _Table(schema, [path], f"attached:{path}"))
 
-    def create_empty(self, layer: str, table: str, schema: StructType) -> None:
-        """Create an empty typed table, unless it already exists."""
+    def create_empty(
+        self, layer: str, table: str, schema: StructType, max_text_length: int | None = None
+    ) -> None:
+        """Create an empty typed table, unless it already exists.
+
+        With ``max_text_length`` every later write fails, leaving the table as it
+        was, if a text value is longer than that many characters.
+        """
         if not self.exists(layer, table):
-            self._publish(layer, table, _Table(schema, [], None))
+            self._publish(layer, table, _Table(schema, [], None, max_text_length))
 
     def stage(self, layer: str, table: str, df: DataFrame) -> "Staged":
         """Write a table's next version without publishing it yet."""
         version, path, rows = self._write(layer, table, df)
-        return Staged(layer, table, _Table(df.schema, [path], version), rows)
+        return Staged(layer, table, _Table(df.schema, [path], version, self._limit(layer, table)), rows)
 
     def read_staged(self, staged: "Staged") -> DataFrame:
         return self.spark.read.schema(staged.entry.schema).parquet(*staged.entry.paths)
@@ -179,7 +208,10 @@ class TableStore:
         if not self.durable or not entries:
             return
         now = time.time_ns()
-        rows = [(layer, table, e.version, e.paths, e.schema.json(), now) for layer, table, e in entries]
+        rows = [
+            (layer, table, e.version, e.paths, e.schema.json(), now, e.max_text_length)
+            for layer, table, e in entries
+        ]
         df = self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
         df.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{new_version()}")
 

@@ -185,3 +185,21 @@ def test_command_line_refresh_then_quality(spark, scratch, capsys):
     assert reopened.table("bronze", "crm_cust_info").count() == by_files[("bronze", "crm_cust_info")]
     main(["quality", "--root", root])
     assert "check_surrogate_keys" in capsys.readouterr().out
+
+
+def test_text_limit_is_enforced_on_write(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.create_empty("bronze", "t", spark.createDataFrame([], "a string").schema, max_text_length=50)
+    store.replace("bronze", "t", spark.createDataFrame([("x" * 50,)], "a string"))
+    with pytest.raises(Exception, match="longer than 50"):
+        store.replace("bronze", "t", spark.createDataFrame([("y" * 51,)], "a string"))
+    assert [r.a for r in store.table("bronze", "t").collect()] == ["x" * 50]
+
+
+def test_reopened_store_keeps_the_text_limit(spark, scratch):
+    store = TableStore(spark, scratch, durable=True)
+    store.create_empty("bronze", "t", spark.createDataFrame([], "a string").schema, max_text_length=5)
+    store.replace("bronze", "t", spark.createDataFrame([("abc",)], "a string"))
+    reopened = TableStore.open(spark, scratch)
+    with pytest.raises(Exception, match="longer than 5"):
+        reopened.replace("bronze", "t", spark.createDataFrame([("abcdef",)], "a string"))
