@@ -120,7 +120,9 @@ def _position(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def _validity_end_in_ranges(keyed: DataFrame, hot: list, start: str, order: Sequence[str], end_name: str) -> DataFrame:
+def _validity_end_in_ranges(
+    keyed: DataFrame, hot: list, start: str, order: Sequence[str], end_name: str
+) -> DataFrame:
     spark = keyed.sparkSession
     group_type = keyed.schema[_GROUP].dataType
     position = _position(F.col(start), keyed.schema[start].dataType)

@@ -10,7 +10,16 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 #: ...if its estimated size is also at most this many bytes.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 #: Bytes assumed per value when estimating a broadcast side (strings by average length).
-_WIDTH = {"string": 32, "bigint": 8, "int": 4, "date": 4, "timestamp_ntz": 8, "timestamp": 8, "double": 8, "boolean": 1}
+_WIDTH = {
+    "string": 32,
+    "bigint": 8,
+    "int": 4,
+    "date": 4,
+    "timestamp_ntz": 8,
+    "timestamp": 8,
+    "double": 8,
+    "boolean": 1,
+}
 #: A key with at least this many rows on the probe side is split across tasks.
 DEFAULT_HOT_ROWS = 1_000_000
 #: At most this many hot keys are split; any others go through the plain shuffle.
@@ -60,11 +69,12 @@ def lookup_join(
 
     The right side's row count is checked first (pass ``right_rows`` when known).
     Up to ``broadcast_rows`` rows, and an estimated ``broadcast_bytes``, it is
-    broadcast and the left side is never shuffled. Beyond that both sides are shuffled, with the left side's hot keys
-    (``hot_rows`` or more rows, at most ``max_hot_keys`` of them) cut into pieces by
-    a hash of the whole row and their right rows copied once per piece. Left rows
-    with a NULL key are spread the same way. The hash is deterministic, so a task
-    that is re-run after an executor loss sends every row to the same place again.
+    broadcast and the left side is never shuffled. Beyond that both sides are
+    shuffled, with the left side's hot keys (``hot_rows`` or more rows, at most
+    ``max_hot_keys`` of them) cut into pieces by a hash of the whole row and their
+    right rows copied once per piece. Left rows with a NULL key are spread the same
+    way. The hash is deterministic, so a task that is re-run after an executor loss
+    sends every row to the same place again.
 
     Hot keys are counted on ``hot_source`` when given: a cheaper frame holding the
     same ``left_key`` (such as the table ``left`` was derived from), so an expensive

@@ -252,7 +252,11 @@ def check_join_fanout(w: Warehouse) -> DataFrame:
         w.dim_customers.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where("row_count > 1")
-        .select(F.lit("dim_customers").alias("dimension"), F.col("customer_id").cast("string").alias("natural_key"), "row_count")
+        .select(
+            F.lit("dim_customers").alias("dimension"),
+            F.col("customer_id").cast("string").alias("natural_key"),
+            "row_count",
+        )
     )
     products = (
         w.dim_products.groupBy(norm("product_number").alias("__key"))

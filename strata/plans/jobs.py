@@ -292,17 +292,23 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = No
 
 # -- loads ---------------------------------------------------------------------------
 
-def load_bronze(spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None) -> DataFrame:
+def load_bronze(
+    spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None
+) -> DataFrame:
     """Refresh the bronze tables from one delivered batch."""
     return loads.load_bronze(new_store(spark, root), landing_lines(spark, folder), batch)
 
 
-def load_silver(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None) -> DataFrame:
+def load_silver(
+    spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None
+) -> DataFrame:
     """Refresh the six silver tables from the bronze tables in ``folder``."""
     return loads.load_silver(_store_over(spark, folder, root), as_of)
 
 
-def publish_gold(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None) -> DataFrame:
+def publish_gold(
+    spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None
+) -> DataFrame:
     """Load silver from the bronze tables in ``folder`` and publish the star schema."""
     store = _store_over(spark, folder, root)
     loads.load_silver(store, as_of)
@@ -322,19 +328,25 @@ def load_restart_after_failure(spark: SparkSession, folder: str, root: str | Non
     return loads.restart_after_failure(_store_over(spark, folder, root))
 
 
-def append_sales_delivery(spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None) -> DataFrame:
+def append_sales_delivery(
+    spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None
+) -> DataFrame:
     """Append one batch's good sales lines to the bronze sales table."""
     return loads.append_delivery(_store_over(spark, folder, root), landing_lines(spark, folder), batch)
 
 
-def load_audit(spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None) -> DataFrame:
+def load_audit(
+    spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None
+) -> DataFrame:
     """The run log of a full refresh: every bronze, silver and gold table load."""
     store = new_store(spark, root)
     loads.full_refresh(store, landing_lines(spark, folder), batch)
     return store.table("audit", "load_log")
 
 
-def quality_report(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF, root: str | None = None
+) -> DataFrame:
     """Violations of every data-quality check, also appended to ``audit.quality_report``."""
     w = warehouse(spark, folder, as_of)
     w.materialize_dimensions()

@@ -147,7 +147,8 @@ def load_delivery(store: TableStore, lines: DataFrame, source: landing.Source) -
 def batch_files(lines: DataFrame, batch: str) -> set[str]:
     """Names of the delivered files of one batch (a handful per batch)."""
     prefix = batch.rstrip("/") + "/"
-    return {r[0] for r in lines.where(F.col("file_name").startswith(prefix)).select("file_name").distinct().collect()}
+    names = lines.where(F.col("file_name").startswith(prefix)).select("file_name").distinct()
+    return {r[0] for r in names.collect()}
 
 
 def load_bronze(
@@ -242,7 +243,9 @@ def _load_parsed(store: TableStore, parsed: dict, max_rejected: int | None) -> D
     )
 
 
-def append_delivery(store: TableStore, lines: DataFrame, batch: str, table: str = "crm_sales_details") -> DataFrame:
+def append_delivery(
+    store: TableStore, lines: DataFrame, batch: str, table: str = "crm_sales_details"
+) -> DataFrame:
     """Append the good rows of one batch file to a bronze table, matching columns by name."""
     source = landing.SOURCES[table]
     file_name = f"{batch.rstrip('/')}{source.suffix}"
@@ -268,7 +271,8 @@ def load_silver(store: TableStore, as_of: str | datetime = STANDARD_AS_OF, stric
     error is logged and ``LoadError`` is raised. Returns table_name, status and
     rows_written per table.
     """
-    summary = [(r["table_name"], r["status"], r["rows_written"]) for r in _load_silver(store, as_of, strict) if r["table_name"]]
+    records = _load_silver(store, as_of, strict)
+    summary = [(r["table_name"], r["status"], r["rows_written"]) for r in records if r["table_name"]]
     return _summary(store.spark, summary, "table_name string, status string, rows_written bigint")
 
 

@@ -252,9 +252,11 @@ def sales_by_product_version(sales: DataFrame, products: DataFrame) -> DataFrame
     covers = (F.col("prd_start_dt") <= F.col("sls_order_dt")) & (
         F.col("prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("prd_end_dt"))
     )
+    dated = sales.where(F.col("sls_order_dt").isNotNull()).select(
+        "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"
+    )
     matched = lookup_join(
-        sales.where(F.col("sls_order_dt").isNotNull()).select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"),
-        versions, norm("sls_prd_key"), norm("product_number"), "left", condition=covers,
+        dated, versions, norm("sls_prd_key"), norm("product_number"), "left", condition=covers,
     )
     undated = sales.where(F.col("sls_order_dt").isNull()).select(
         "sls_sales", "sls_quantity",
