@@ -33,6 +33,9 @@ _LK, _RK = "__lookup_lkey", "__lookup_rkey"
 _LH, _RH = "__lookup_lhot", "__lookup_rhot"
 _LN, _RN = "__lookup_lpieces", "__lookup_rpieces"
 _LS, _RS = "__lookup_lsalt", "__lookup_rsalt"
+_WL, _WR = "__lookup_wide_l", "__lookup_wide_r"
+_WLN, _WRN = "__lookup_wide_lpieces", "__lookup_wide_rpieces"
+_LC, _RC, _LW = "__lookup_lcopy", "__lookup_rcopy", "__lookup_lwide"
 
 
 def estimated_bytes(df: DataFrame, rows: int) -> int:
@@ -73,8 +76,12 @@ def lookup_join(
     shuffled, with the left side's hot keys (``hot_rows`` or more rows, at most
     ``max_hot_keys`` of them) cut into pieces by a hash of the whole row and their
     right rows copied once per piece. Left rows with a NULL key are spread the same
-    way. The hash is deterministic, so a task that is re-run after an executor loss
-    sends every row to the same place again.
+    way. For ``left`` and ``inner`` joins without a ``condition``, keys with
+    ``hot_rows`` or more right rows are cut the other way: their right rows are
+    spread by a row hash and their left rows copied once per piece. For semi and
+    anti joins the right keys are made distinct first. The hashes are
+    deterministic, so a task that is re-run after an executor loss sends every row
+    to the same place again.
 
     Hot keys are counted on ``hot_source`` when given: a cheaper frame holding the
     same ``left_key`` (such as the table ``left`` was derived from), so an expensive
@@ -91,20 +98,18 @@ def lookup_join(
         joined = lk.join(F.broadcast(rk), on if condition is None else on & condition, how)
         return joined.drop(_LK, _RK)
 
+    if condition is None and how in ("left_semi", "left_anti"):
+        # Only whether a key exists matters, so repeated right keys are folded first.
+        rk = rk.select(_RK).distinct()
+
     counted = lk if hot_source is None else hot_source.withColumn(_LK, left_key)
-    hot = (
-        counted.where(F.col(_LK).isNotNull())
-        .groupBy(_LK)
-        .count()
-        .where(F.col("count") >= hot_rows)
-        .orderBy(F.col("count").desc(), F.col(_LK).asc())
-        .limit(max_hot_keys)
-        .select(
-            F.col(_LK).alias(_LH),
-            F.least(F.ceil(F.col("count") / hot_rows), F.lit(MAX_SALT)).cast("int").alias(_LN),
-        )
+    hot = _hot_keys(counted, _LK, hot_rows, max_hot_keys).select(
+        F.col(_LK).alias(_LH), F.col("pieces").alias(_LN)
     )
     hot_right = hot.select(F.col(_LH).alias(_RH), F.col(_LN).alias(_RN))
+    # Keys holding many right rows (a wide fan-out) are split on the right side and
+    # their left rows copied once per piece; only for joins that keep matches alone.
+    split_right = condition is None and how in ("left", "inner")
     pieces = F.coalesce(
         F.col(_LN), F.when(F.col(_LK).isNull(), F.lit(NULL_KEY_SALT)).otherwise(F.lit(1))
     )
@@ -119,8 +124,47 @@ def lookup_join(
         .drop(_RH, _RN)
     )
     on = (lk[_LK] == rk[_RK]) & (lk[_LS] == rk[_RS])
+    if split_right:
+        wide = _hot_keys(rk.where(F.col(_RS) == 0), _RK, hot_rows, max_hot_keys)
+        wide_left = wide.select(F.col(_RK).alias(_WL), F.col("pieces").alias(_WLN))
+        wide_right = wide.select(F.col(_RK).alias(_WR), F.col("pieces").alias(_WRN))
+        lk = (
+            lk.join(F.broadcast(wide_left), lk[_LK] == wide_left[_WL], "left")
+            .withColumn(_LC, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_WLN), F.lit(1)) - 1)))
+            .withColumn(_LW, F.col(_WL).isNotNull())
+            .drop(_WL, _WLN)
+        )
+        right_columns = [c for c in right.columns]
+        rk = (
+            rk.join(F.broadcast(wide_right), rk[_RK] == wide_right[_WR], "left")
+            .withColumn(
+                _RC,
+                F.pmod(F.xxhash64(*[F.col(c) for c in right_columns]), F.coalesce(F.col(_WRN), F.lit(1))).cast("int"),
+            )
+            .drop(_WR, _WRN)
+        )
+        on = on & (lk[_LC] == rk[_RC])
     joined = lk.join(rk, on if condition is None else on & condition, how)
-    return joined.drop(_LK, _RK, _LS, _RS)
+    if split_right and how == "left":
+        # Every left row of a widely fanned-out key matches in some piece; the copies
+        # that met an empty piece are not real misses.
+        joined = joined.where(~(F.col(_LW) & F.col(_RK).isNull()))
+    extra = [_LC, _RC, _LW] if split_right else []
+    return joined.drop(_LK, _RK, _LS, _RS, *extra)
+
+
+def _hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
+    """The at most ``max_hot_keys`` keys of ``df`` with ``hot_rows`` or more rows,
+    with the number of pieces each is cut into; a bounded, broadcastable frame."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .where(F.col("count") >= hot_rows)
+        .orderBy(F.col("count").desc(), F.col(key).asc())
+        .limit(max_hot_keys)
+        .select(key, F.least(F.ceil(F.col("count") / hot_rows), F.lit(MAX_SALT)).cast("int").alias("pieces"))
+    )
 
 
 def not_in(

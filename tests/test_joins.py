@@ -73,3 +73,18 @@ def test_extra_condition_is_applied_inside_the_join(spark):
     assert fast.count() >= left.count()
     unmatched = fast.where("name IS NULL").count()
     assert unmatched > 0
+
+
+def test_a_key_with_many_right_rows_is_split_on_the_right(spark):
+    # Made-up lookup side: key 1 has most of the rows, so each left row of key 1 fans out widely.
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "k bigint, v string")
+    right = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 9, F.lit(1)).otherwise(F.col("id") % 7).cast("bigint").alias("rk"),
+        F.col("id").alias("w"),
+    )
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        fast = lookup_join(left, right, F.col("k"), F.col("rk"), how)
+        split = lookup_join(left, right, F.col("k"), F.col("rk"), how, broadcast_rows=0, hot_rows=200)
+        assert _rows(fast) == _rows(split), how
+    split = lookup_join(left, right, F.col("k"), F.col("rk"), "left", broadcast_rows=0, hot_rows=200)
+    assert "__lookup_rcopy" in plan_text(split)
