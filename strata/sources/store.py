@@ -97,7 +97,11 @@ class TableStore:
         """Create the layer namespaces in the catalog if they are missing."""
         if self.register_views:
             for layer in layers:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+                self._create_layer(layer)
+
+    def _create_layer(self, layer: str) -> None:
+        """The layer's catalog namespace, kept under the store root, not the working folder."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}.db'")
 
     def reset_layers(self, layers=LAYERS) -> None:
         """Forget the tables of ``layers`` and drop their catalog namespaces.
@@ -221,7 +225,7 @@ class TableStore:
         self._tables[(layer, table)] = entry
         if not self.register_views:
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        self._create_layer(layer)
         if entry.paths:
             body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in entry.paths)
         else:
