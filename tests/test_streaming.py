@@ -69,3 +69,26 @@ def test_latest_customers_stream_matches_silver(spark, scratch):
     got = latest_customers.result(spark, root)
     want = warehouse(spark, folder).silver("crm_cust_info").drop("dwh_load_date")
     assert _counter(got) == _counter(want)
+
+
+def test_latest_customers_stream_restarts_from_saved_state(spark, scratch):
+    import shutil
+
+    folder = data_folder("sf0.001")
+    raw = spark.read.parquet(f"{folder}/crm_cust_info.parquet")
+    staged = f"{scratch}/staged"
+    parts = _split_into_files(raw, staged, "cst_key", 6)
+    source = f"{scratch}/arriving"
+    os.makedirs(source)
+    root = f"{scratch}/latest"
+    for part in parts[:3]:
+        shutil.copytree(part, f"{source}/{os.path.basename(part)}")
+    latest_customers.start(spark, source + "/*", root, max_files_per_trigger=1).awaitTermination()
+    first = latest_customers.result(spark, root).count()
+    for part in parts[3:]:
+        shutil.copytree(part, f"{source}/{os.path.basename(part)}")
+    latest_customers.start(spark, source + "/*", root, max_files_per_trigger=1).awaitTermination()
+    got = latest_customers.result(spark, root)
+    want = warehouse(spark, folder).silver("crm_cust_info").drop("dwh_load_date")
+    assert first < got.count()
+    assert _counter(got) == _counter(want)
