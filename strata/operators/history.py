@@ -11,12 +11,19 @@ from pyspark.sql import types as T
 _WINNER = "__winner"
 
 
+def _micros_ntz(c: Column) -> Column:
+    """Microseconds from 1970-01-01 of a timestamp without time zone, zone-free."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
 def _descending_rank(c: Column, dtype: T.DataType) -> Column:
     """A value whose ascending order is the descending order of ``c``."""
     if isinstance(dtype, T.DateType):
         return -F.unix_date(c)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, T.TimestampNTZType):
+        return -_micros_ntz(c)
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(c)
     if isinstance(dtype, T.NumericType):
         return -c
     raise TypeError(f"cannot rank {dtype.simpleString()} values newest first")
@@ -115,8 +122,10 @@ def with_validity_end(
 def _position(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):
+        return _micros_ntz(c).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
     return c.cast("double")
 
 

@@ -111,3 +111,13 @@ def test_keys_of_a_hot_first_value_are_numbered_by_a_global_sort(spark):
     plain = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert Counter(map(tuple, keyed.collect())) == Counter(map(tuple, plain.collect()))
     assert "monotonically_increasing_id" in plan_text(keyed)
+
+
+def test_newest_row_by_timestamp_without_time_zone(spark):
+    ts = dt.datetime
+    df = spark.createDataFrame(
+        [(1, ts(2021, 3, 14, 2, 30), "a"), (1, ts(2021, 3, 14, 3, 10), "b"), (1, None, "c"), (2, None, "d")],
+        "k bigint, t timestamp_ntz, v string",
+    )
+    got = {r.k: r.v for r in latest_per_key(df, "k", "t").collect()}
+    assert got == {1: "b", 2: "d"}
