@@ -203,3 +203,33 @@ def test_reopened_store_keeps_the_text_limit(spark, scratch):
     reopened = TableStore.open(spark, scratch)
     with pytest.raises(Exception, match="longer than 5"):
         reopened.replace("bronze", "t", spark.createDataFrame([("abcdef",)], "a string"))
+
+
+def test_failed_bronze_write_stops_the_load_and_skips_the_rest(spark, scratch):
+    store = TableStore(spark, scratch)
+    loads.warehouse_setup(store)
+    made_up = spark.createDataFrame(
+        [
+            ("b8/source_crm/cust_info.csv", 1, "header"),
+            ("b8/source_crm/cust_info.csv", 2, "1,AW1,A,B,S,F,2024-01-01"),
+            ("b8/source_crm/prd_info.csv", 1, "header"),
+            ("b8/source_crm/prd_info.csv", 2, "1,AB-CD-X,n,5,M,2020-01-01,"),
+        ],
+        "file_name string, line_no bigint, line string",
+    )
+    before = store.version("bronze", "crm_prd_info")
+    original = store.replace
+
+    def failing(layer, table, df):
+        if table == "crm_prd_info":
+            raise RuntimeError("storage unavailable")
+        return original(layer, table, df)
+
+    store.replace = failing
+    with pytest.raises(loads.LoadError) as err:
+        loads.load_bronze(store, made_up, "b8")
+    statuses = {r["table_name"]: r["status"] for r in err.value.log}
+    assert statuses["crm_cust_info"] == "loaded" and statuses["crm_prd_info"] == "failed"
+    assert all(statuses[t] == "skipped" for t in ("crm_sales_details", "erp_cust_az12", "erp_loc_a101"))
+    assert store.version("bronze", "crm_prd_info") == before
+    assert store.table("bronze", "crm_cust_info").count() == 1
