@@ -76,10 +76,10 @@ def lookup_join(
     shuffled, with the left side's hot keys (``hot_rows`` or more rows, at most
     ``max_hot_keys`` of them) cut into pieces by a hash of the whole row and their
     right rows copied once per piece. Left rows with a NULL key are spread the same
-    way. For ``left`` and ``inner`` joins without a ``condition``, keys with
-    ``hot_rows`` or more right rows are cut the other way: their right rows are
-    spread by a row hash and their left rows copied once per piece. For semi and
-    anti joins the right keys are made distinct first. The hashes are
+    way. For ``left`` and ``inner`` joins, keys with ``hot_rows`` or more right rows
+    are cut the other way: their right rows are spread by a row hash and their left
+    rows copied once per piece. For semi and anti joins without a ``condition`` the
+    right keys are made distinct first. The hashes are
     deterministic, so a task that is re-run after an executor loss sends every row
     to the same place again.
 
@@ -103,38 +103,41 @@ def lookup_join(
         rk = rk.select(_RK).distinct()
 
     counted = lk if hot_source is None else hot_source.withColumn(_LK, left_key)
-    hot = _hot_keys(counted, _LK, hot_rows, max_hot_keys).select(
-        F.col(_LK).alias(_LH), F.col("pieces").alias(_LN)
-    )
-    hot_right = hot.select(F.col(_LH).alias(_RH), F.col(_LN).alias(_RN))
+    hot = _fixed(_hot_keys(counted, _LK, hot_rows, max_hot_keys), _LH, _LN)
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    null_pieces = F.when(F.col(_LK).isNull(), F.lit(NULL_KEY_SALT)).otherwise(F.lit(1))
+    if hot is None:
+        lk = lk.withColumn(_LS, F.pmod(row_hash, null_pieces).cast("int"))
+        rk = rk.withColumn(_RS, F.lit(0))
+    else:
+        hot_right = hot.select(F.col(_LH).alias(_RH), F.col(_LN).alias(_RN))
+        lk = (
+            lk.join(F.broadcast(hot), lk[_LK] == hot[_LH], "left")
+            .withColumn(_LS, F.pmod(row_hash, F.coalesce(F.col(_LN), null_pieces)).cast("int"))
+            .drop(_LH, _LN)
+        )
+        rk = (
+            rk.join(F.broadcast(hot_right), rk[_RK] == hot_right[_RH], "left")
+            .withColumn(_RS, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_RN), F.lit(1)) - 1)))
+            .drop(_RH, _RN)
+        )
     # Keys holding many right rows (a wide fan-out) are split on the right side and
-    # their left rows copied once per piece; only for joins that keep matches alone.
-    split_right = condition is None and how in ("left", "inner")
-    pieces = F.coalesce(
-        F.col(_LN), F.when(F.col(_LK).isNull(), F.lit(NULL_KEY_SALT)).otherwise(F.lit(1))
-    )
-    lk = (
-        lk.join(F.broadcast(hot), lk[_LK] == hot[_LH], "left")
-        .withColumn(_LS, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), pieces).cast("int"))
-        .drop(_LH, _LN)
-    )
-    rk = (
-        rk.join(F.broadcast(hot_right), rk[_RK] == hot_right[_RH], "left")
-        .withColumn(_RS, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_RN), F.lit(1)) - 1)))
-        .drop(_RH, _RN)
-    )
+    # their left rows copied once per piece, for the joins that return matches.
+    split_right = how in ("left", "inner")
     on = (lk[_LK] == rk[_RK]) & (lk[_LS] == rk[_RS])
     if split_right:
-        wide = _hot_keys(rk.where(F.col(_RS) == 0), _RK, hot_rows, max_hot_keys)
-        wide_left = wide.select(F.col(_RK).alias(_WL), F.col("pieces").alias(_WLN))
-        wide_right = wide.select(F.col(_RK).alias(_WR), F.col("pieces").alias(_WRN))
+        wide = _fixed(_hot_keys(rk.where(F.col(_RS) == 0), _RK, hot_rows, max_hot_keys), _WL, _WLN)
+        split_right = wide is not None
+    if split_right:
+        wide_left = wide
+        wide_right = wide.select(F.col(_WL).alias(_WR), F.col(_WLN).alias(_WRN))
         lk = (
             lk.join(F.broadcast(wide_left), lk[_LK] == wide_left[_WL], "left")
             .withColumn(_LC, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_WLN), F.lit(1)) - 1)))
             .withColumn(_LW, F.col(_WL).isNotNull())
             .drop(_WL, _WLN)
         )
-        right_columns = [c for c in right.columns]
+        right_columns = list(right.columns)
         rk = (
             rk.join(F.broadcast(wide_right), rk[_RK] == wide_right[_WR], "left")
             .withColumn(
@@ -146,13 +149,56 @@ def lookup_join(
         on = on & (lk[_LC] == rk[_RC])
     joined = lk.join(rk, on if condition is None else on & condition, how)
     if split_right and how == "left":
-        # Every left row of a widely fanned-out key matches in some piece; the copies
-        # that met an empty piece are not real misses.
-        joined = joined.where(~(F.col(_LW) & F.col(_RK).isNull()))
+        # Copies of a widely fanned-out key's left row that met no match in their
+        # piece are not real misses; they are dropped.
+        kept = joined.where(~(F.col(_LW) & F.col(_RK).isNull()))
+        if condition is not None:
+            # With a condition a left row may match in no piece at all: such rows
+            # come back once each, with NULL right columns.
+            kept = kept.unionByName(_unmatched_wide_rows(lk, joined, left.columns))
+        joined = kept
     extra = [_LC, _RC, _LW] if split_right else []
     return joined.drop(_LK, _RK, _LS, _RS, *extra)
 
 
+def _unmatched_wide_rows(lk: DataFrame, joined: DataFrame, left_columns: list[str]) -> DataFrame:
+    """Left rows of widely fanned-out keys without any match, shaped like ``joined``.
+
+    Rows are compared on all their columns; identical rows behave identically, so
+    the anti join keeps every copy of a row that matched nowhere.
+    """
+    alias = {c: f"__matched_{i}" for i, c in enumerate(left_columns)}
+    matched = (
+        joined.where(F.col(_LW) & F.col(_RK).isNotNull())
+        .select(*[F.col(c).alias(alias[c]) for c in left_columns])
+        .distinct()
+    )
+    wide_rows = lk.where(F.col(_LW) & (F.col(_LC) == 0))
+    same = None
+    for c in left_columns:
+        test = wide_rows[c].eqNullSafe(matched[alias[c]])
+        same = test if same is None else same & test
+    missing = wide_rows.join(matched, same, "left_anti")
+    types = {f.name: f.dataType for f in joined.schema.fields}
+    present = set(missing.columns)
+    return missing.select(*[
+        F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c) for c in joined.columns
+    ])
+
+
+def _fixed(hot: DataFrame, key_name: str, pieces_name: str) -> DataFrame | None:
+    """The hot keys as a literal table (at most ``max_hot_keys`` rows), or None.
+
+    Collecting the bounded list fixes it once, so both sides of the join see the
+    same keys and no plan is added when nothing is hot.
+    """
+    rows = hot.collect()
+    if not rows:
+        return None
+    schema = hot.select(F.col(hot.columns[0]).alias(key_name), F.col("pieces").alias(pieces_name)).schema
+    return hot.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
+
+
 def _hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
     """The at most ``max_hot_keys`` keys of ``df`` with ``hot_rows`` or more rows,
     with the number of pieces each is cut into; a bounded, broadcastable frame."""

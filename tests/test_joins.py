@@ -88,3 +88,21 @@ def test_a_key_with_many_right_rows_is_split_on_the_right(spark):
         assert _rows(fast) == _rows(split), how
     split = lookup_join(left, right, F.col("k"), F.col("rk"), "left", broadcast_rows=0, hot_rows=200)
     assert "__lookup_rcopy" in plan_text(split)
+
+
+def test_wide_keys_with_a_condition_keep_unmatched_rows_once(spark):
+    # Made-up rows: key 1 fans out widely; left row "z" of key 1 passes the condition with no right row.
+    left = spark.createDataFrame(
+        [(1, "a", 5), (1, "a", 5), (1, "z", -1), (2, "c", 1), (None, "e", 1)], "k bigint, v string, lim bigint"
+    )
+    right = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 9, F.lit(1)).otherwise(F.col("id") % 7).cast("bigint").alias("rk"),
+        (F.col("id") % 13).alias("w"),
+    )
+    cond = F.col("w") < F.col("lim")
+    for how in ("left", "inner"):
+        fast = lookup_join(left, right, F.col("k"), F.col("rk"), how, condition=cond)
+        split = lookup_join(left, right, F.col("k"), F.col("rk"), how, condition=cond, broadcast_rows=0, hot_rows=200)
+        assert _rows(fast) == _rows(split), how
+    split = lookup_join(left, right, F.col("k"), F.col("rk"), "left", condition=cond, broadcast_rows=0, hot_rows=200)
+    assert split.where("v = 'z'").count() == 1
