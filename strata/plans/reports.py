@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import norm
+from strata.functions import category_id, norm, product_number
 from strata.operators.aggregate import distinct_count, line_count, sum_or_null, sum_or_zero, top_k
 from strata.operators.joins import lookup_join
 
@@ -271,3 +271,25 @@ def sales_by_product_version(sales: DataFrame, products: DataFrame) -> DataFrame
     return lines.groupBy("prd_id", "product_number", "cat_id", "prd_start_dt", "prd_end_dt").agg(
         line_count(), sum_or_null("sls_sales", "total_sales"), sum_or_null("sls_quantity", "total_quantity")
     )
+
+
+def product_version_history(versions: DataFrame) -> DataFrame:
+    """Every product version with its validity period, for auditing the end dates.
+
+    ``versions`` are bronze product rows with derived end dates
+    (``silver.product_versions``). Columns: prd_id, the raw prd_key, product_number
+    and cat_id as silver splits it, start_date, end_date, is_current (no end date)
+    and valid_days, the days from start to end inclusive (NULL while current,
+    zero or less when a version ends before it starts).
+    """
+    start = F.col("prd_start_dt").cast("date")
+    return versions.select(
+        "prd_id",
+        "prd_key",
+        product_number("prd_key").alias("product_number"),
+        category_id("prd_key").alias("cat_id"),
+        start.alias("start_date"),
+        F.col("prd_end_dt").alias("end_date"),
+        F.col("prd_end_dt").isNull().alias("is_current"),
+        (F.datediff("prd_end_dt", start) + 1).alias("valid_days"),
+    )
