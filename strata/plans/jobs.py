@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import checks, loads, reports
-from strata.plans.silver import STANDARD_AS_OF, product_versions
+from strata.plans import checks, loads, reports, silver
+from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
 from strata.session import work_dir
 from strata.sources import landing
@@ -151,7 +151,7 @@ def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> Da
 def product_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every product version with its derived validity period."""
     bronze = warehouse(spark, folder).bronze("crm_prd_info")
-    return reports.product_version_history(product_versions(bronze))
+    return reports.product_version_history(silver.product_versions(bronze))
 
 
 def sales_by_product_version(spark: SparkSession, folder: str) -> DataFrame:
