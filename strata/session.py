@@ -41,12 +41,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether driver and tasks share one process, and so one disk."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
-    executor can reach. Only when the session has none (a laptop or a test) is a
-    private folder created and registered as the checkpoint folder.
+    executor can reach; without that setting the call raises, because files written to
+    a machine's own disk would be missing for the other executors. Only a session in
+    local mode gets a private folder when it names none.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +61,10 @@ def work_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not is_single_machine(sc.master):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: name a folder that the driver and every executor share"
+            )
         current = tempfile.mkdtemp(prefix="strata-work-")
         log.warning("spark.checkpoint.dir is not set; using the local folder %s", current)
         sc.setCheckpointDir(current)
