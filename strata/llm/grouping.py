@@ -2,8 +2,9 @@
 
 Similarity searches produce keys such that any two similar items share at least one.
 A key held by many near copies would give a quadratic number of pairs, so the search
-runs in two steps. First every item is compared only with the smallest item of each of
-its keys, which joins most copies at a linear cost. Then only keys whose items still
+runs in two steps. First every item is compared only with the central item of each of
+its keys: the one that shares keys with the most others, such as the original among its
+edited copies. This joins most copies at a linear cost. Then only keys whose items still
 lie in different components are looked at again, and there every pair across two
 components is compared. Together all pairs of a key are either compared or already
 known to be connected, so the components are those of the complete link graph.
@@ -27,17 +28,25 @@ def components_from_keys(
 ) -> DataFrame:
     """Rows (id, component) for every item linked with another one.
 
-    keys      rows (key, id) and any columns ``possible`` needs
+    keys      distinct rows (key, id) and any columns ``possible`` needs
     verify    keeps those rows of a pair table (a, b) that are real links
     possible  cheap necessary condition on two aliased rows of ``keys``
     """
-    ends = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    shared = settled(keys.join(ends.filter("pivot < last").select("key", "pivot"), "key"))
-    star = settled(shared.filter("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
+    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    shared = settled(keys.join(sizes, "key"))
+    weights = shared.groupBy("id").agg(F.sum("members").alias("weight"))
+    centre = F.max(F.struct("weight", (-F.col("id")).alias("order"))).alias("centre")
+    centres = shared.join(weights, "id").groupBy("key").agg(centre)
+    star = settled(
+        shared.join(centres.select("key", (-F.col("centre.order")).alias("pivot")), "key")
+        .filter("id <> pivot")
+        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        .distinct()
+    )
     links = settled(verify(star))
     known = connected_components(links)
 
-    placed = shared.drop("pivot").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = shared.drop("members").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = (
         placed.groupBy("key")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))

@@ -4,11 +4,27 @@ folder of Parquet tables and returns one operator's full result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.llm.language_id import identify_languages
 from strata.llm.minmax_dedup import near_duplicates
 from strata.llm.tables import read_table
+from strata.llm.vector_graph import near_duplicate_vectors
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    found = identify_languages(documents, documents.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that point in nearly the same direction within one label."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
