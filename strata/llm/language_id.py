@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.shingles import text_blocks
@@ -62,17 +62,21 @@ class LanguageModel:
         return _softmax(np.maximum(self.strongest(windows), 0) @ self.output + self.output_bias)
 
     def strongest(self, windows: np.ndarray) -> np.ndarray:
-        """As ``responses`` without places, with two bytes looked up at a time."""
-        pairs = windows[:, :-1].astype(np.int32) * 256 + windows[:, 1:]
+        """As ``responses`` without places, with two bytes looked up at a time.
+
+        Places run along the first axis, where numpy finds maxima fastest.
+        """
+        places = np.ascontiguousarray(windows.T).astype(np.intp)
+        pairs = places[:-1] * 256 + places[1:]
         best = []
         for table, double in zip(self.tables, self._doubles(), strict=True):
             width = len(table)
-            total = double[0][pairs[:, : WINDOW - width + 1]]
+            total = np.take(double[0], pairs[: WINDOW - width + 1], axis=0)
             if width == 3:
-                total += table[2][windows[:, 2:]]
+                total += np.take(table[2], places[2:], axis=0)
             elif width == 4:
-                total += double[1][pairs[:, 2:]]
-            best.append(total.max(axis=1))
+                total += np.take(double[1], pairs[2:], axis=0)
+            best.append(total.max(axis=0))
         return np.concatenate(best, axis=1) + self.bias
 
     def _doubles(self) -> list[list[np.ndarray]]:
@@ -147,7 +151,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
     Only windows of the sampled texts are collected. Returns None without labelled text.
     """
-    by_language = F.row_number().over(_window(lang, key)).alias("place")
+    by_language = F.row_number().over(Window.partitionBy(lang).orderBy(F.xxhash64(key), key)).alias("place")
     bytes_long = F.octet_length(text)
     starts = [(F.greatest(bytes_long - WINDOW, F.lit(0)) * k / max(1, WINDOWS_PER_TEXT - 1)).cast("int") for k in range(WINDOWS_PER_TEXT)]
     cuts = F.array_distinct(F.array(*[F.substring(F.encode(text, "UTF-8"), s + 1, F.lit(WINDOW)) for s in starts]))
@@ -168,18 +172,12 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     return train(windows, labels, languages)
 
 
-def _window(lang: str, key: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-
-
 def _predictor(model: LanguageModel | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def text_scores(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         counts = -(-np.diff(bounds) // WINDOW)
         windows = np.concatenate([_cut(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
         chances = np.concatenate(
-            [model.probabilities(windows[i : i + 128]) for i in range(0, len(windows), 128)]
+            [model.probabilities(windows[i : i + 32]) for i in range(0, len(windows), 32)]
             or [np.zeros((0, len(model.languages)))]
         )
         sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(chances, axis=0, dtype=np.float64)])

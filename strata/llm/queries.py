@@ -3,13 +3,24 @@ folder of Parquet tables and returns one operator's full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.byte_bpe import encode_documents
+from strata.llm.decontamination import leaked_items
 from strata.llm.language_id import identify_languages
 from strata.llm.minmax_dedup import near_duplicates
+from strata.llm.personal_data import KINDS, find_personal_data, span_count, span_text
 from strata.llm.tables import read_table
 from strata.llm.vector_graph import near_duplicate_vectors
+from strata.llm.wordpiece_counts import count_tokens
+
+
+def vocabulary_file() -> str:
+    """The byte-level vocabulary for many languages in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +39,39 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that point in nearly the same direction within one label."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return count_tokens(read_table(spark, folder, "documents"), vocabulary_file())
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the bytes they decode to."""
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary_file())
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers.
+
+    Counts and the digest are those of the pattern matches; spans lists the learnt ones too.
+    """
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    counts = [span_count(F.col("base"), kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(span_text(F.col("base")), 256).alias("base_sha256"),
+        span_text(F.array_sort(F.concat("base", "learnt"))).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, as they are or with other numbers and names."""
+    return leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
