@@ -206,20 +206,29 @@ def has_letter(text: str | Column) -> Column:
 
 
 def identify_languages(
-    documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    labelled: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    returned: list[str] | None = None,
 ) -> DataFrame:
-    """One row (id, lang_pred, score) per document, by a network trained on ``labelled``."""
+    """One row per document with lang_pred and score, by a network trained on ``labelled``.
+
+    ``returned`` names the columns of ``documents`` that come with them, the id by default.
+    """
     model = fit_language_model(labelled, text=text_column, key=id_column)
     texts = documents.select(
-        F.col(id_column).alias("id"), has_letter(text_column).alias("known"), F.col(text_column).alias("text")
+        F.struct(*(returned or [id_column])).alias("row"),
+        has_letter(text_column).alias("known"),
+        F.col(text_column).alias("text"),
     )
-    kind = dict(texts.dtypes)["id"]
     if model is None:
-        scored = texts.select("id", F.lit(False).alias("known"), F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
+        scored = texts.select("row", F.lit(False).alias("known"), F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     else:
-        scored = texts.mapInArrow(_predictor(model), f"id {kind}, known boolean, language string, score double")
+        kind = texts.schema["row"].dataType.simpleString()
+        scored = texts.mapInArrow(_predictor(model), f"row {kind}, known boolean, language string, score double")
     return scored.select(
-        F.col("id").alias(id_column),
+        "row.*",
         F.when(F.col("known"), F.col("language")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("known"), F.col("score")).otherwise(0.0).alias("score"),
     )

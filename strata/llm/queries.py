@@ -5,16 +5,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.backoff_scores import score_documents
 from strata.llm.byte_bpe import encode_documents
 from strata.llm.decontamination import leaked_items
 from strata.llm.language_id import identify_languages
+from strata.llm.line_dedup import remove_repeated_lines
 from strata.llm.minmax_dedup import near_duplicates
 from strata.llm.personal_data import KINDS, find_personal_data, span_count, span_text
-from strata.llm.tables import read_table
+from strata.llm.tables import new_folder, read_table
 from strata.llm.vector_graph import near_duplicate_vectors
+from strata.llm.web_archive import read_archives, write_archives
 from strata.llm.wordpiece_counts import count_tokens
 
 
@@ -28,12 +31,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training: a third of them, by a checksum of the id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def training_rows(documents: DataFrame) -> DataFrame:
+    """The documents that a language model may learn from."""
+    return documents.filter(~held_out())
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from two thirds of the labelled ones."""
     documents = read_table(spark, folder, "documents")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
-    found = identify_languages(documents, documents.filter(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = identify_languages(documents, training_rows(documents))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +87,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, as they are or with other numbers and names."""
     return leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back, without their payloads."""
+    path = new_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean log probability per word of every document under the corpus' own word pairs."""
+    return score_documents(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that an earlier place in the corpus has."""
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")

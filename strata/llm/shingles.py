@@ -7,7 +7,7 @@ of texts is hashed without a loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,20 +69,23 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     starts[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return span_hasher(_LETTER[data])(start, end), np.searchsorted(start, bounds)
+
+
+def span_hasher(symbols: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Hashes of any spans (start, end) of a sequence, each in constant time.
+
+    Equal spans have equal hashes wherever they lie and whatever surrounds them.
+    """
+    n = len(symbols)
     powers = np.full(n + 1, _BASE | np.uint64(1))
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTER[data] * powers[:n], out=total[1:])
+    np.cumsum(symbols * powers[:n], out=total[1:])
+    whole = np.uint64(pow(int(_BASE) | 1, -n, 1 << 64))
     # Scaling by the power of what follows makes the hash independent of the position.
-    words = (total[end] - total[start]) * powers[n - start]
-    words = mix(words * _inverse_power(n))
-    return words, np.searchsorted(start, bounds)
-
-
-def _inverse_power(n: int) -> np.uint64:
-    """The inverse of the base to the power n, modulo 2**64."""
-    return np.uint64(pow(int(_BASE) | 1, -n, 1 << 64))
+    return lambda start, end: mix((total[end] - total[start]) * powers[n - start] * whole)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
