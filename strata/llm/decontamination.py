@@ -38,29 +38,28 @@ UNITS = (
 #: Words are runs of letters, marks and digits; numbers may have inner points and commas.
 _WORD = r"[0-9]+(?:[.,:/][0-9]+)*|[\p{L}\p{M}0-9]+"
 #: A capital that starts no sentence begins a name; the mark is put before it.
-_NAME = r"(?<=[\p{L}\p{M}0-9,;:)] )(?=\p{Lu}[\p{Ll}\p{M}])"
-_MARK = "\u0002"
+_NAME, _NAME_MARK = r"(?<=[\p{L}\p{M}0-9,;:)] )(?=\p{Lu}[\p{Ll}\p{M}])", "\u0002"
+#: What follows a number may be a unit, which gets a mark as well.
+_UNIT, _UNIT_MARK = rf"(?<=[0-9] ?)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}0-9]))", "\u0003"
 
 
 def words(text: Column) -> Column:
-    """The words of a text as written; names carry a mark in front."""
-    marked = F.regexp_replace(F.translate(text, _MARK + "\n\r\t", "   "), _NAME, _MARK)
-    return F.regexp_extract_all(marked, F.lit(f"{_MARK}?(?:{_WORD})"), F.lit(0))
+    """The words of a text in lower case; names and units carry a mark in front."""
+    spaced = F.translate(text, f"{_NAME_MARK}{_UNIT_MARK}\n\r\t", "     ")
+    named = F.lower(F.regexp_replace(spaced, _NAME, _NAME_MARK))
+    marked = F.when(named.rlike("[0-9]"), F.regexp_replace(named, _UNIT, _UNIT_MARK)).otherwise(named)
+    return F.regexp_extract_all(marked, F.lit(f"[{_NAME_MARK}{_UNIT_MARK}]?(?:{_WORD})"), F.lit(0))
 
 
 def template(written: Column) -> Column:
-    """The template words of ``words``: typed placeholders, or the word in lower case."""
-    units = F.array(*[F.lit(unit) for unit in UNITS])
-
-    def canonical(word: Column, place: Column) -> Column:
-        after_number = F.coalesce(F.get(written, place - 1).rlike("^[0-9]"), F.lit(False))
-        return (
-            F.when(word < ":", F.when(word.startswith(_MARK), "<name>").otherwise("<number>"))
-            .when(after_number & F.array_contains(units, F.lower(word)), "<unit>")
-            .otherwise(F.lower(word))
-        )
-
-    return F.transform(written, canonical)
+    """The template words of ``words``: typed placeholders, or the word itself."""
+    return F.transform(
+        written,
+        lambda word: F.when(word > ":", word)
+        .when(word.startswith(_NAME_MARK), "<name>")
+        .when(word.startswith(_UNIT_MARK), "<unit>")
+        .otherwise("<number>"),
+    )
 
 
 def _windows(template_words: Column, length: int) -> Column:
@@ -138,7 +137,7 @@ def _consistent(matches: DataFrame, texts: DataFrame, items: DataFrame) -> DataF
     pairs = F.transform(
         slots,
         lambda p: F.struct(
-            F.lower(F.get("item_words", p)).alias("was"), F.lower(F.get("words", p + F.col("shift"))).alias("now")
+            F.get("item_words", p).alias("was"), F.get("words", p + F.col("shift")).alias("now")
         ),
     )
     compared = passages.join(written, "id").withColumn("pairs", F.array_distinct(pairs))
