@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.shingles import mix, text_blocks, word_hashes
+from strata.llm.tables import new_folder
 
 BACKOFF = 0.4
 
@@ -50,6 +51,10 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     kind = dict(texts.dtypes)["id"]
     pairs = texts.mapInArrow(_count_pairs, f"id {kind}, pair long, before long, word long, n long")
     counts = pairs.groupBy("pair", "before", "word").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("texts"))
+    # Four steps below use the table, so it is written once.
+    path = new_folder(documents.sparkSession, "word-pairs")
+    counts.write.parquet(path)
+    counts = documents.sparkSession.read.parquet(path)
     contexts = counts.groupBy("before").agg(F.sum("total").alias("follow"))
     words = counts.groupBy("word").agg(F.sum("total").alias("seen"))
     size = words.agg(F.sum("seen")).scalar()

@@ -24,13 +24,15 @@ from strata.llm.tables import settled
 def components_from_keys(
     keys: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    possible: Callable[[str, str], Column] | None = None,
+    details: DataFrame,
+    possible: Callable[[str, str], Column],
 ) -> DataFrame:
     """Rows (id, component) for every item linked with another one.
 
-    keys      distinct rows (key, id) and any columns ``possible`` needs
+    keys      distinct rows (key, id), and more columns if ``possible`` needs them
     verify    keeps those rows of a pair table (a, b) that are real links
-    possible  cheap necessary condition on two aliased rows of ``keys``
+    details   one row per id that tells enough of an item for ``possible``
+    possible  cheap necessary condition on two aliased rows of ``keys`` and ``details``
     """
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     shared = settled(keys.join(sizes, "key"))
@@ -53,13 +55,10 @@ def components_from_keys(
         .filter("low < high")
         .select("key")
     )
-    left = placed.join(open_keys, "key").alias("l")
-    right = placed.alias("r")
+    opened = settled(placed.join(open_keys, "key").join(details, "id"))
     apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
-    apart &= F.col("l.component") != F.col("r.component")
-    if possible is not None:
-        apart &= possible("l", "r")
-    rest = left.join(right, apart).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    apart &= (F.col("l.component") != F.col("r.component")) & possible("l", "r")
+    rest = opened.alias("l").join(opened.alias("r"), apart).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     more = settled(verify(rest.join(star, ["a", "b"], "left_anti")))
     if more.isEmpty():
         return known

@@ -13,7 +13,7 @@ document. Rows with the same id and text count as one document. NULL texts stay
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,10 @@ EDITS = 2
 LEAST_LENGTH = 20
 LEAST_EDITED = 40
 
-_LINES = pa.schema([
-    ("doc", pa.int64()),
-    ("id", pa.int64()),
-    ("place", pa.int32()),
-    ("line", pa.int64()),
-    ("length", pa.int32()),
-    ("keys", pa.list_(pa.int64())),
-])
+#: Characters handled at a time, so that their hashes stay in the cache.
+_BLOCK = 1 << 18
+
+_LINES = "doc long, id long, place int, line long, length int, letters long, keys array<long>"
 
 
 def probes() -> list[tuple[int, int, int]]:
@@ -56,9 +52,8 @@ def probes() -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda p: (p[0] != 0 or p[2] != 0, p))
 
 
-def line_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """One row of keys per line of a text given as code points."""
-    spans = span_hasher(mix(codes.astype(np.uint64) + np.uint64(1)))
+def line_keys(spans: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One row of keys per line, given a hasher of spans and the lines' bounds."""
     keys = []
     for shorter, segment, shift in probes():
         length = end - start - shorter
@@ -69,31 +64,55 @@ def line_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc, number, text in zip(*[batch.column(c) for c in ("doc", "id", "text")], strict=True):
-            codes = np.frombuffer((text.as_py() or "").encode("utf-32-le"), np.uint32)
-            breaks = np.flatnonzero(codes == 10)
-            start, end = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(codes)]])
-            place = np.flatnonzero(end - start >= LEAST_LENGTH)
-            if not len(place):
-                continue
-            start, end = start[place], end[place]
-            lines = span_hasher(mix(codes.astype(np.uint64) + np.uint64(1)))(start, end).view(np.int64)
-            edited = end - start >= LEAST_EDITED
-            keys = line_keys(codes, start[edited], end[edited])
-            offsets = np.concatenate([[0], np.cumsum(edited * len(probes()))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([doc.as_py()] * len(place), pa.int64()),
-                    pa.array([number.as_py()] * len(place), pa.int64()),
-                    pa.array(place, pa.int32()),
-                    pa.array(lines),
-                    pa.array(end - start, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
-                ],
-                schema=_LINES,
-            )
+def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts with about ``_BLOCK`` characters."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= _BLOCK or i == len(texts) - 1:
+            yield first, i + 1
+            first, size = i + 1, 0
+
+
+def _line_cutter(with_keys: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lines of at least ``LEAST_LENGTH`` characters with their hash, length and letters.
+
+    Bit k of ``letters`` tells whether characters of class k occur an odd number of times.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for first, last in _blocks(texts):
+                codes = np.frombuffer("\n".join(texts[first:last]).encode("utf-32-le"), np.uint32)
+                breaks = np.flatnonzero(codes == 10)
+                start, end = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(codes)]])
+                counts = np.array([text.count("\n") + 1 for text in texts[first:last]])
+                place = np.arange(len(start)) - np.repeat(np.cumsum(counts) - counts, counts)
+                row = np.repeat(np.arange(first, last), counts)
+                long = np.flatnonzero(end - start >= LEAST_LENGTH)
+                start, end, rows = start[long], end[long], pa.array(row[long])
+                symbols = mix(codes.astype(np.uint64) + np.uint64(1))
+                spans = span_hasher(symbols)
+                odd = np.zeros(len(codes) + 1, np.uint64)
+                np.bitwise_xor.accumulate(np.uint64(1) << (symbols & np.uint64(63)), out=odd[1:])
+                edited = (end - start >= LEAST_EDITED) & with_keys
+                keys = line_keys(spans, start[edited], end[edited])
+                offsets = np.concatenate([[0], np.cumsum(edited * len(probes()))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc").take(rows),
+                        batch.column("id").take(rows),
+                        pa.array(place[long], pa.int32()),
+                        pa.array(spans(start, end).view(np.int64)),
+                        pa.array(end - start, pa.int32()),
+                        pa.array((odd[end] ^ odd[start]).view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
+                    ],
+                    ["doc", "id", "place", "line", "length", "letters", "keys"],
+                )
+
+    return cut
 
 
 def _common_start(a: str, b: str) -> int:
@@ -144,9 +163,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_be_same(a: str, b: str) -> Column:
-    """One line's own segment met the other, and their lengths allow it."""
+    """One line's own segment met the other, and their lengths and letters allow it."""
     near = F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= EDITS
-    return near & (F.col(f"{a}.own") | F.col(f"{b}.own"))
+    # An edit changes how often two characters occur at most.
+    letters = F.bit_count(F.col(f"{a}.letters").bitwiseXOR(F.col(f"{b}.letters"))) <= 2 * EDITS
+    return near & letters & (F.col(f"{a}.own") | F.col(f"{b}.own"))
 
 
 def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -158,18 +179,22 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     texts = documents.select(
         doc.alias("doc"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
     )
-    places = texts.mapInArrow(_cut_lines, _LINES_DDL)
+    places = texts.mapInArrow(_line_cutter(with_keys=False), _LINES)
     distinct = settled(
         places.groupBy("line").agg(
             F.min(F.struct("id", "doc", "place")).alias("owner"),
             F.count(F.lit(1)).alias("copies"),
             F.first("length").alias("length"),
-            F.first("keys").alias("keys"),
+            F.first("letters").alias("letters"),
         )
     )
-    keys = distinct.select("line", "length", F.posexplode("keys").alias("n", "key")).groupBy(
-        "key", F.col("line").alias("id"), "length"
-    ).agg((F.min("n") <= EDITS).alias("own"))
+    keys = (
+        texts.mapInArrow(_line_cutter(with_keys=True), _LINES)
+        .select(F.col("line").alias("id"), F.posexplode("keys").alias("n", "key"))
+        .groupBy("key", "id")
+        .agg((F.min("n") <= EDITS).alias("own"))
+    )
+    details = distinct.select(F.col("line").alias("id"), "length", "letters")
 
     def verified(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
@@ -185,7 +210,7 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         b = found.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(a, "a").join(b, "b").mapInArrow(_verify, "a long, b long")
 
-    groups = components_from_keys(keys, verified, _may_be_same).withColumnRenamed("id", "line")
+    groups = components_from_keys(keys, verified, details, _may_be_same).withColumnRenamed("id", "line")
     grouped = distinct.select("line", "owner", "copies").join(groups, "line", "left")
     owners = grouped.filter("component IS NOT NULL").groupBy("component").agg(F.min("owner").alias("first"))
     repeated = (
@@ -212,6 +237,3 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.size("_removed").cast("long").alias("n_removed"),
     )
-
-
-_LINES_DDL = "doc long, id long, place int, line long, length int, keys array<long>"

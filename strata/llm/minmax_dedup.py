@@ -33,24 +33,23 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 PERMUTATIONS = 64
 BAND_VALUES = 4
-#: Values of a signature whose lowest bits may differ between linked documents: the
-#: expected 16 of 128 at a similarity of 0.75, and five standard deviations more.
-DIFFERING_BITS = 35
+#: Values of a signature whose lowest four bits may differ between linked documents: the
+#: expected 30 of 128 at a similarity of 0.75, and five standard deviations more.
+DIFFERING_VALUES = 54
 
 _TURN = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64)).astype(np.uint32)
 _FLIP, _FACTOR = _TURN[:PERMUTATIONS, None], _TURN[PERMUTATIONS:, None] | np.uint32(1)
 #: Shingles hashed at a time, so that all permutations of a block stay in the cache.
 _BLOCK = 1024
 
-_SIGNED = "id long, n_shingles long, set_low long, set_high long, bands array<long>, bits_low long, bits_high long"
+_SIGNED = "id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
 _SIGNED_ARROW = pa.schema([
     ("id", pa.int64()),
     ("n_shingles", pa.int64()),
     ("set_low", pa.int64()),
     ("set_high", pa.int64()),
     ("bands", pa.list_(pa.int64())),
-    ("bits_low", pa.int64()),
-    ("bits_high", pa.int64()),
+    ("sketch", pa.list_(pa.int64())),
 ])
 
 
@@ -93,7 +92,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), (rows, n_bands))
         for k in range(BAND_VALUES):
             bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + parts[:, k])
-        bits = np.packbits(signatures & np.uint32(1), axis=1).view(np.int64)
+        # The lowest four bits of all values, 16 values to a number.
+        nibbles = (signatures & np.uint32(15)).astype(np.uint64).reshape(rows, -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+        sketch = np.bitwise_or.reduce(nibbles, axis=2).view(np.int64)
         counts = np.where(sizes > 0, n_bands, 0)
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -103,8 +104,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(low),
                 pa.array(high),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[sizes > 0].view(np.int64).ravel())),
-                pa.array(bits[:, 0].copy()),
-                pa.array(bits[:, 1].copy()),
+                pa.ListArray.from_arrays(
+                    pa.array(np.arange(rows + 1, dtype=np.int32) * sketch.shape[1]), pa.array(sketch.ravel())
+                ),
             ],
             schema=_SIGNED_ARROW,
         )
@@ -134,7 +136,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     items = filled.groupBy(*same_set).agg(
         F.min("id").alias("item"),
         F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ("bands", "bits_low", "bits_high")],
+        *[F.first(c).alias(c) for c in ("bands", "sketch")],
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -144,10 +146,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         return pairs.join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long").distinct()
 
     repeated = not filled.groupBy("id").count().filter("count > 1").isEmpty()
-    keys = items.select(
-        F.explode("bands").alias("key"), F.col("item").alias("id"), "n_shingles", "bits_low", "bits_high"
-    )
-    found = components_from_keys(keys, confirmed, _may_be_linked)
+    keys = items.select(F.explode("bands").alias("key"), F.col("item").alias("id"))
+    details = items.select(F.col("item").alias("id"), "n_shingles", "sketch")
+    found = components_from_keys(keys, confirmed, details, _may_be_linked)
     placed = items.join(found.withColumnRenamed("id", "item"), "item", "left").select(
         *same_set, F.coalesce("component", "item").alias("component")
     )
@@ -166,11 +167,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def _may_be_linked(a: str, b: str) -> Column:
-    """What linked documents fulfil: similar set sizes and mostly equal signature bits."""
+    """What linked documents fulfil: similar set sizes and mostly equal signature values."""
     sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
-    differing = F.bit_count(F.col(f"{a}.bits_low").bitwiseXOR(F.col(f"{b}.bits_low"))) + F.bit_count(
-        F.col(f"{a}.bits_high").bitwiseXOR(F.col(f"{b}.bits_high"))
-    )
-    return (
-        (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= DIFFERING_BITS)
-    )
+    differing = F.lit(0)
+    for i in range(2 * PERMUTATIONS // 16):
+        bits = F.get(F.col(f"{a}.sketch"), F.lit(i)).bitwiseXOR(F.get(F.col(f"{b}.sketch"), F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))
+        differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= DIFFERING_VALUES)
