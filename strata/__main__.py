@@ -8,9 +8,9 @@ into a durable table store; ``quality`` prints the data-quality report of a stor
 from __future__ import annotations
 
 import argparse
+from datetime import UTC, datetime
 
 from strata.plans import checks, loads, reports
-from strata.plans.silver import STANDARD_AS_OF
 from strata.session import build_session
 from strata.sources.store import TableStore
 
@@ -24,6 +24,7 @@ REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    now = datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
     parser = argparse.ArgumentParser(prog="strata", description=__doc__.splitlines()[0])
     parser.add_argument("--master", help="Spark master (default: from the environment)")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -31,10 +32,10 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--delivery", required=True, help="folder holding <batch>/source_crm and source_erp")
     refresh.add_argument("--batch", required=True)
     refresh.add_argument("--root", required=True, help="table store folder")
-    refresh.add_argument("--as-of", default=STANDARD_AS_OF)
+    refresh.add_argument("--as-of", default=now)
     quality = sub.add_parser("quality", help="print the data-quality report of a store")
     quality.add_argument("--root", required=True)
-    quality.add_argument("--as-of", default=STANDARD_AS_OF)
+    quality.add_argument("--as-of", default=now)
     report = sub.add_parser("report", help="print a sales report of a store")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--root", required=True)

@@ -13,10 +13,10 @@ from strata.functions.text import ColumnOrName, _col
 
 
 def repair_sales(sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:
-    """Sales when positive, else quantity times the absolute price."""
+    """Sales when positive, else quantity times the absolute price; NULL if that overflows."""
     sales, quantity, price = _col(sales), _col(quantity), _col(price)
     bad = sales.isNull() | (sales <= 0)
-    return F.when(bad, quantity * F.abs(price)).otherwise(sales)
+    return F.when(bad, F.try_multiply(quantity, F.abs(price))).otherwise(sales)
 
 
 def repair_price(sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:

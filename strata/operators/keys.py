@@ -2,112 +2,33 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.session import work_dir
 
-#: Rows numbered together in one task. Buckets are cut on the first sort column.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-#: Upper bound on buckets, which bounds what the driver sees.
-MAX_BUCKETS = 10_000
-#: A bucket this many times larger than wanted means one first-column value is hot.
-OVERSIZED = 4
 
-_BUCKET = "__key_bucket"
-
-
-def _bucket_of(c: Column, splits: Sequence[float]) -> Column:
-    """Index of the range ``c`` falls in; NULL sorts first, so it takes bucket 0."""
-    if not splits:
-        return F.lit(0)
-    return sum((F.when(c > F.lit(s), 1).otherwise(0) for s in splits), F.lit(0))
-
-
-def _number_by_global_sort(df: DataFrame, name: str, order: Sequence[Column], parts: int) -> DataFrame:
-    """Number rows 1..N by a range-partitioned sort on the whole ``order``.
+def with_surrogate_key(df: DataFrame, name: str, order: Sequence[Column], stats: dict | None = None) -> DataFrame:
+    """Number the rows 1..N in ``order`` and put the number in ``name`` (bigint).
 
-    The range partitioner splits even a hot first value by the later columns. The
-    sorted rows are checkpointed to the shared folder, which fixes each partition's
-    rows and their order, so a row's position in its partition plus the sizes of
-    the partitions before it is its number, with one count per partition on the
-    driver.
+    The rows are partitioned by ranges of the whole ``order``, so a frequent or missing
+    first value is split by the later ones. The sorted rows are checkpointed to the shared
+    folder, which fixes each partition's rows and their order: a row's number is its
+    position in its partition plus the sizes of the partitions before it. The driver only
+    handles one count per partition. Rows that ``order`` leaves tied must be
+    interchangeable. The row count is stored in ``stats["rows"]`` when a dict is given.
     """
     work_dir(df.sparkSession)
-    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     with_id = ordered.withColumn("__row_id", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("__row_id"), 33)
+    part = F.shiftright("__row_id", 33)
     position = F.col("__row_id").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = dict((r[0], r[1]) for r in with_id.groupBy(part.alias("p")).count().collect())
-    offsets, running = [], 0
-    for p in range(max(sizes) + 1):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), part.cast("int") + 1)
-    return with_id.withColumn(name, offset + position + 1).drop("__row_id")
-
-
-def with_surrogate_key(
-    df: DataFrame,
-    name: str,
-    order: Sequence[Column],
-    first_column: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    stats: dict | None = None,
-) -> DataFrame:
-    """Number the rows 1..N in ``order`` and put the number in ``name`` (bigint).
-
-    ``order`` must begin with ``first_column`` ascending with NULLs first, and should
-    be total; rows it leaves tied must be interchangeable. ``first_column`` must be
-    numeric. The rows are cut into ranges of ``first_column`` at approximate
-    quantiles, each range is numbered by its own task, and each task adds the row
-    count of the ranges before it. The driver only handles one count per range, and
-    no task sees more than one range, so no partition has to hold all the rows.
-
-    Split points, counts and offsets become literals of the returned plan, so build
-    every frame that must share these keys from the same returned DataFrame. The
-    row count is stored in ``stats["rows"]`` when a dict is given.
-
-    When one value of ``first_column`` makes a range several times larger than
-    ``rows_per_bucket``, the rows are numbered by a global sort instead (see
-    ``_number_by_global_sort``), which needs ``spark.checkpoint.dir``.
-    """
-    if not isinstance(df.schema[first_column].dataType, T.NumericType):
-        raise TypeError(f"surrogate key ranges need a numeric first column, not {first_column}")
-    total = df.count()
+    sizes = {r.part: r["count"] for r in with_id.groupBy(part.alias("part")).count().collect()}
+    before = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=-1) + 1)), initial=0))
     if stats is not None:
-        stats["rows"] = total
-    if total == 0:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(total / rows_per_bucket)))
-    if buckets == 1:
-        splits: list[float] = []
-    else:
-        probes = [i / buckets for i in range(1, buckets)]
-        found = df.approxQuantile(first_column, probes, 1.0 / (4 * buckets))
-        splits = sorted(set(found))
-    bucketed = df.withColumn(_BUCKET, _bucket_of(F.col(first_column), splits))
-    if splits:
-        counts = dict(
-            (r[0], r[1]) for r in bucketed.groupBy(_BUCKET).count().collect()
-        )
-        if max(counts.values()) > OVERSIZED * rows_per_bucket:
-            # One value of the first column holds too many rows for one task.
-            return _number_by_global_sort(df, name, order, len(splits) + 1)
-        offsets, running = [], 0
-        for b in range(len(splits) + 1):
-            offsets.append(running)
-            running += counts.get(b, 0)
-        offset = F.element_at(
-            F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_BUCKET) + 1
-        )
-        bucketed = bucketed.repartitionByRange(len(splits) + 1, _BUCKET)
-    else:
-        offset = F.lit(0).cast("bigint")
-    w = Window.partitionBy(_BUCKET).orderBy(*order)
-    numbered = bucketed.withColumn(name, offset + F.row_number().over(w).cast("bigint"))
-    return numbered.drop(_BUCKET)
+        stats["rows"] = before[-1]
+    offset = F.get(F.array(*[F.lit(rows).cast("bigint") for rows in before]), part.cast("int"))
+    return with_id.withColumn(name, offset + position + 1).drop("__row_id")

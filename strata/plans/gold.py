@@ -59,7 +59,7 @@ def dim_customers(
         F.col("cst_create_date").alias("create_date"),
     )
     order = _ordered(rows.columns, ["customer_id", "country", "birth_date", "gender"])
-    keyed = with_surrogate_key(rows, "customer_key", order, "customer_id", stats=stats)
+    keyed = with_surrogate_key(rows, "customer_key", order, stats=stats)
     return keyed.select(*column_names(GOLD["dim_customers"]))
 
 
@@ -86,7 +86,7 @@ def dim_products(pi: DataFrame, pc: DataFrame, stats: dict | None = None, **join
         F.col("prd_start_dt").alias("start_date"),
     )
     order = _ordered(rows.columns, ["product_id", "start_date", "product_number"])
-    keyed = with_surrogate_key(rows, "product_key", order, "product_id", stats=stats)
+    keyed = with_surrogate_key(rows, "product_key", order, stats=stats)
     return keyed.select(*column_names(GOLD["dim_products"]))
 
 

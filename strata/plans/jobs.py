@@ -34,8 +34,10 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_store(spark: SparkSession, root: str | None = None) -> TableStore:
-    """A table store at ``root``, or in a new folder under the shared working folder."""
-    return TableStore(spark, root or f"{work_dir(spark)}/warehouse-{uuid.uuid4().hex[:12]}")
+    """The store at ``root`` with its tables, or one in a new folder under the working folder."""
+    if root:
+        return TableStore.open(spark, root)
+    return TableStore(spark, f"{work_dir(spark)}/warehouse-{uuid.uuid4().hex[:12]}")
 
 
 def _store_over(spark: SparkSession, folder: str, root: str | None) -> TableStore:
@@ -252,14 +254,14 @@ check_repeated_rows = _check("check_repeated_rows")
 check_conflicting_sources = _check("check_conflicting_sources")
 
 
-def inspect_key(spark: SparkSession, folder: str, key_value: int = 11000) -> DataFrame:
+def inspect_key(spark: SparkSession, folder: str, id: int = 11000) -> DataFrame:
     """Every raw CRM row of one customer id."""
-    return checks.inspect_key(warehouse(spark, folder), key_value)
+    return checks.inspect_key(warehouse(spark, folder), id)
 
 
-def check_source_precedence(spark: SparkSession, folder: str, key_value: int | None = None) -> DataFrame:
+def check_source_precedence(spark: SparkSession, folder: str, id: int | None = None) -> DataFrame:
     """Customers whose merged gender differs from the CRM value."""
-    return checks.check_source_precedence(warehouse(spark, folder), key_value)
+    return checks.check_source_precedence(warehouse(spark, folder), id)
 
 
 # -- delivered files ---------------------------------------------------------------
@@ -338,7 +340,10 @@ def append_sales_delivery(
     spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None
 ) -> DataFrame:
     """Append one batch's good sales lines to the bronze sales table."""
-    return loads.append_delivery(_store_over(spark, folder, root), landing_lines(spark, folder), batch)
+    store = new_store(spark, root)
+    if not store.exists("bronze", "crm_sales_details"):
+        loads.attach_bronze(store, folder)
+    return loads.append_delivery(store, landing_lines(spark, folder), batch)
 
 
 def load_audit(

@@ -14,6 +14,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ class RunLog:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     records: list[dict] = field(default_factory=list)
 
-    def record(self, table_name, status, started, rows=None, rejected=None, file_name=None, error=None):
+    def record(self, table_name, status, started, rows=None, rejected=None, file_name=None, error=None, ended=None):
         self.records.append({
             "run_id": self.run_id,
             "layer": self.layer,
@@ -59,7 +60,7 @@ class RunLog:
             "rows_written": rows,
             "rows_rejected": rejected,
             "started_at": datetime.fromtimestamp(started) if started else None,
-            "seconds": (time.time() - started) if started else None,
+            "seconds": ((ended or time.time()) - started) if started else None,
             "error": error,
         })
 
@@ -197,7 +198,9 @@ def load_bronze_files(
 def _exists(spark: SparkSession, pattern: str) -> bool:
     try:
         spark.read.text(pattern).schema
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
@@ -217,18 +220,18 @@ def _load_parsed(store: TableStore, parsed: dict, max_rejected: int | None) -> D
         try:
             written = store.replace("bronze", table, rows.where(F.col("reason").isNull()).select(*names))
         except Exception as exc:
-            log.record(table, "failed", started, file_name=file_name, error=str(exc)[:4000])
+            log.record(table, "failed", started, file_name=file_name, error=str(exc))
             for later in SOURCE_ORDER[i + 1:]:
                 log.record(later, "skipped", None)
             failure = LoadError(f"bronze load of {table} failed: {exc}", log.records)
             failure.__cause__ = exc
             break
-        loaded.append((table, file_name, written, started))
+        loaded.append((table, file_name, written, started, time.time()))
         rejects.append((rows.where(F.col("reason").isNotNull()), same_file))
     # Bad lines of every loaded file are quarantined in one write.
     rejected = quarantine_many(store, rejects) if rejects else []
-    for (table, file_name, written, started), n_bad in zip(loaded, rejected):
-        log.record(table, "loaded", started, written, n_bad, file_name)
+    for (table, file_name, written, started, ended), n_bad in zip(loaded, rejected):
+        log.record(table, "loaded", started, written, n_bad, file_name, ended=ended)
         if failure is None and max_rejected is not None and n_bad > max_rejected:
             failure = LoadError(f"{file_name} has {n_bad} bad lines, more than {max_rejected}", log.records)
     log.flush()
@@ -291,7 +294,7 @@ def _load_silver(store: TableStore, as_of, strict: bool) -> list[dict]:
                 df = silver.TRANSFORMS[table](bronze, as_of)
             rows = store.replace("silver", table, df)
         except Exception as exc:
-            log.record(table, "failed", started, error=str(exc)[:4000])
+            log.record(table, "failed", started, error=str(exc))
             for later in SOURCE_ORDER[i + 1:]:
                 log.record(later, "skipped", None)
             log.record(None, "failed", batch_started)
@@ -327,7 +330,7 @@ def publish_gold(store: TableStore, **join_options) -> DataFrame:
         fs = store.stage("gold", "fact_sales", fact)
         store.commit(dc, dp, fs)
     except Exception as exc:
-        log.record(None, "failed", started, error=str(exc)[:4000])
+        log.record(None, "failed", started, error=str(exc))
         log.flush()
         raise LoadError(f"gold publish failed: {exc}", log.records) from exc
     for s in (dc, dp, fs):

@@ -25,9 +25,9 @@ from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_ORDER, column_names,
 #: Reasons a line is rejected, in the order they are tested.
 FIELD_COUNT, BAD_INTEGER, BAD_DATE, TOO_LONG = "field_count", "bad_integer", "bad_date", "too_long"
 
-_DIGITS = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_DIGITS = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 @dataclass(frozen=True)

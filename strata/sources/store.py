@@ -21,6 +21,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,11 +78,17 @@ class TableStore:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, register_views: bool = True) -> "TableStore":
-        """A durable store over ``root`` with the tables its commit records name."""
+        """A durable store over ``root`` with the tables its commit records name.
+
+        Only a missing folder makes a new store; an unreadable record raises.
+        """
         store = cls(spark, root, register_views, durable=True)
         try:
-            records = spark.read.schema(_COMMIT_SCHEMA).json(f"{store.root}/_commits/*").collect()
-        except Exception:
+            commits = spark.read.schema(_COMMIT_SCHEMA).option("mode", "FAILFAST")
+            records = commits.json(f"{store.root}/_commits/*").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             records = []
         latest: dict[tuple[str, str], object] = {}
         for r in sorted(records, key=lambda r: (r.committed, r.version)):
@@ -157,7 +164,16 @@ class TableStore:
         return version, path, int(observed.get["rows"])
 
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
-        """Replace all rows of a table with ``df``; returns the rows written."""
+        """Replace all rows of a table with ``df``; returns the rows written.
+
+        The columns of an existing table keep their types: other ones raise.
+        """
+        current = self._tables.get((layer, table))
+        if current is not None:
+            wanted = {f.name: f.dataType for f in current.schema.fields}
+            wrong = [f.name for f in df.schema.fields if wanted.get(f.name, f.dataType) != f.dataType]
+            if wrong:
+                raise TypeError(f"{layer}.{table} has other types for {', '.join(wrong)}")
         version, path, rows = self._write(layer, table, df)
         self._publish(layer, table, _Table(df.schema, [path], version, self._limit(layer, table)))
         return rows

@@ -6,6 +6,9 @@ listed on its ``-- uses:`` line. ``statement(name)`` inlines those as common tab
 expressions, giving one self-contained query. Tests run these statements in DuckDB
 and compare them with the Spark jobs, so each rule is stated twice, independently.
 
+A relation without a file here, such as ``silver_products``, has to be registered as a
+table before the statements that use it run; ``self_contained`` tells them apart.
+
 Parameters appear as ``:as_of``, ``:k``, ``:n``, ``:id`` and ``:batch``.
 """
 
@@ -34,6 +37,15 @@ def body(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def _stated(name: str) -> bool:
+    return resources.files(__package__).joinpath(f"{name}.sql").is_file()
+
+
+def self_contained(name: str) -> bool:
+    """Whether the bronze tables are all that a relation's statement reads."""
+    return _stated(name) and all(self_contained(dep) for dep in uses(name))
+
+
 def _uses_of(text: str) -> list[str]:
     for line in text.splitlines():
         if line.startswith("-- uses:"):
@@ -47,7 +59,7 @@ def uses(name: str) -> list[str]:
 
 def _dependencies(name: str, seen: list[str]) -> list[str]:
     for dep in uses(name):
-        if dep not in seen:
+        if dep not in seen and _stated(dep):
             _dependencies(dep, seen)
             seen.append(dep)
     return seen
@@ -70,7 +82,7 @@ def compose(text: str, **params) -> str:
     values = {**DEFAULTS, **params}
     seen: list[str] = []
     for dep in _uses_of(text):
-        if dep not in seen:
+        if dep not in seen and _stated(dep):
             _dependencies(dep, seen)
             seen.append(dep)
     ctes = [f"{dep} AS (\n{body(dep).strip()}\n)" for dep in seen]

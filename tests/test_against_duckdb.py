@@ -16,8 +16,10 @@ def folder(request):
 
 
 @pytest.fixture(scope="module")
-def duck(folder):
-    return oracle.connect(folder)
+def duck(spark, folder):
+    connection = oracle.connect(folder)
+    connection.register("silver_products", jobs.silver_products(spark, folder).toArrow())
+    return connection
 
 
 @pytest.mark.parametrize("name", JOBS)

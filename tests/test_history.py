@@ -63,21 +63,20 @@ def test_same_day_versions_end_before_they_start(spark):
 
 def test_surrogate_keys_follow_the_order(spark):
     df = spark.createDataFrame([(30,), (10,), (20,)], "id bigint")
-    got = {r.id: r.k for r in with_surrogate_key(df, "k", [F.col("id").asc_nulls_first()], "id").collect()}
+    got = {r.id: r.k for r in with_surrogate_key(df, "k", [F.col("id").asc_nulls_first()]).collect()}
     assert got == {10: 1, 20: 2, 30: 3}
 
 
-def test_bucketed_keys_equal_a_global_numbering(spark):
+def test_keys_equal_a_global_numbering(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 997).alias("a"), (F.col("id") * 7 % 13).alias("b"), F.col("id").alias("c")
     ).union(spark.createDataFrame([(None, 1, 9999)], "a bigint, b bigint, c bigint"))
     order = [F.col(c).asc_nulls_first() for c in ("a", "b", "c")]
-    bucketed = with_surrogate_key(df, "k", order, "a", rows_per_bucket=300)
+    keyed = with_surrogate_key(df, "k", order)
     plain = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    assert Counter(map(tuple, bucketed.collect())) == Counter(map(tuple, plain.collect()))
-    keys = [r.k for r in bucketed.select("k").collect()]
+    assert Counter(map(tuple, keyed.collect())) == Counter(map(tuple, plain.collect()))
+    keys = [r.k for r in keyed.select("k").collect()]
     assert sorted(keys) == list(range(1, 5002))
-    assert "rangepartitioning" in plan_text(bucketed).lower()
 
 
 def test_hot_version_groups_are_cut_into_ranges_with_the_same_result(spark):
@@ -100,17 +99,23 @@ def test_hot_version_groups_are_cut_into_ranges_with_the_same_result(spark):
     assert "percentile_approx" in plan_text(ranged)
 
 
-def test_keys_of_a_hot_first_value_are_numbered_by_a_global_sort(spark):
+def test_keys_of_a_hot_first_value_stay_gap_free(spark):
     # Made-up rows: one id holds most of them.
     df = spark.range(0, 6000).select(
         F.when(F.col("id") % 10 < 7, F.lit(5)).otherwise(F.col("id")).alias("a"),
         (F.col("id") * 7919 % 6007).alias("b"),
     )
     order = [F.col(c).asc_nulls_first() for c in ("a", "b")]
-    keyed = with_surrogate_key(df, "k", order, "a", rows_per_bucket=500)
+    keyed = with_surrogate_key(df, "k", order)
     plain = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert Counter(map(tuple, keyed.collect())) == Counter(map(tuple, plain.collect()))
-    assert "monotonically_increasing_id" in plan_text(keyed)
+
+
+def test_keys_without_any_first_value_or_row(spark):
+    order = [F.col(c).asc_nulls_first() for c in ("a", "b")]
+    df = spark.range(50).select(F.lit(None).cast("long").alias("a"), F.col("id").alias("b"))
+    assert all(r.k == r.b + 1 for r in with_surrogate_key(df, "k", order).collect())
+    assert with_surrogate_key(df.limit(0), "k", order).collect() == []
 
 
 def test_newest_row_by_timestamp_without_time_zone(spark):

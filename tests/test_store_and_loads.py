@@ -1,12 +1,13 @@
 """Versioned tables, staged loads, failures and reruns."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
-from strata.plans import loads
+from strata.plans import jobs, loads
 from strata.plans.jobs import landing_lines
 from strata.sources.store import TableStore
 
@@ -233,3 +234,36 @@ def test_failed_bronze_write_stops_the_load_and_skips_the_rest(spark, scratch):
     assert all(statuses[t] == "skipped" for t in ("crm_sales_details", "erp_cust_az12", "erp_loc_a101"))
     assert store.version("bronze", "crm_prd_info") == before
     assert store.table("bronze", "crm_cust_info").count() == 1
+
+
+def test_a_later_batch_keeps_tables_it_does_not_deliver(spark, scratch):
+    folder = data_folder("sf0.001")
+    jobs.load_bronze(spark, folder, "batch_0001", scratch)
+    before = TableStore.open(spark, scratch).table("bronze", "erp_px_cat_g1v2").count()
+    jobs.load_bronze(spark, folder, "batch_0002", scratch)
+    assert TableStore.open(spark, scratch).table("bronze", "erp_px_cat_g1v2").count() == before > 0
+
+
+def test_appending_a_delivery_twice_adds_its_rows_twice(spark, scratch):
+    folder = data_folder("sf0.001")
+    base = spark.read.parquet(f"{folder}/crm_sales_details.parquet").count()
+    once = jobs.append_sales_delivery(spark, folder, root=scratch).count()
+    assert jobs.append_sales_delivery(spark, folder, root=scratch).count() == base + 2 * (once - base) > once
+
+
+def test_an_unreadable_commit_record_raises(spark, scratch):
+    store = TableStore.open(spark, scratch)
+    store.replace("silver", "numbers", spark.range(3))
+    # Deliberately damaged commit record, made up for the test.
+    os.makedirs(f"{scratch}/_commits/v9")
+    with open(f"{scratch}/_commits/v9/part-0.json", "w") as f:
+        f.write('{"layer": "silver", "ta')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        TableStore.open(spark, scratch)
+
+
+def test_a_table_keeps_its_column_types(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("silver", "numbers", spark.range(3))
+    with pytest.raises(TypeError):
+        store.replace("silver", "numbers", spark.range(3).selectExpr("cast(id AS string) AS id"))
