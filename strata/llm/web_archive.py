@@ -210,4 +210,5 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
         ("payload_bytes", pa.int64()),
         ("payload_digest", pa.string()),
     ])
-    return ranges.repartition("path", "start").mapInArrow(_reader(schema), RECORDS)
+    # Each row stands for much work, so the number of tasks is given, not derived from bytes.
+    return ranges.repartition(max(1, ranges.count()), "path", "start").mapInArrow(_reader(schema), RECORDS)
