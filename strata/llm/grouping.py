@@ -24,14 +24,16 @@ from strata.llm.tables import settled
 def components_from_keys(
     keys: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    details: DataFrame,
+    details: Callable[[DataFrame], DataFrame],
     possible: Callable[[str, str], Column],
 ) -> DataFrame:
     """Rows (id, component) for every item linked with another one.
 
     keys      distinct rows (key, id), and more columns if ``possible`` needs them
     verify    keeps those rows of a pair table (a, b) that are real links
-    details   one row per id that tells enough of an item for ``possible``
+    details   for a table (id) of all items that may still be linked across components:
+              one row per id that tells enough of it for ``possible``; items that it
+              leaves out have no further link
     possible  cheap necessary condition on two aliased rows of ``keys`` and ``details``
     """
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -55,7 +57,8 @@ def components_from_keys(
         .filter("low < high")
         .select("key")
     )
-    opened = settled(placed.join(open_keys, "key").join(details, "id"))
+    opened = settled(placed.join(open_keys, "key"))
+    opened = settled(opened.join(details(opened.select("id").distinct()), "id"))
     apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
     apart &= (F.col("l.component") != F.col("r.component")) & possible("l", "r")
     rest = opened.alias("l").join(opened.alias("r"), apart).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()

@@ -8,7 +8,9 @@ key with a probability of about 5 in a million. Documents with a common key are
 compared on their full shingle sets, which decides alone whether they are linked.
 
 Documents with equal sets are one item from the start, and ``components_from_keys``
-avoids comparing all pairs of a large group of copies.
+avoids comparing all pairs of a large group of copies. Many documents that share one long
+passage meet in bands as well without being similar enough. For those, the shingles that
+no other candidate has are counted: they bound every similarity of a document from above.
 
 NULL, empty and blank texts have no shingles and are linked with nothing. Rows sharing
 a document id count as one document that has the links of each of its rows.
@@ -122,6 +124,25 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept))
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, shingles in enumerate(shingle_sets(batch.column("text"))):
+            ids = batch.column("id").take(pa.array(np.full(len(shingles), i)))
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), ids], ["shingle", "id"])
+
+
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """Rows (id, own): how many shingles of a text no other one of ``texts`` has."""
+    return (
+        texts.mapInArrow(_list_shingles, "shingle long, id long")
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id"))
+        .filter("texts = 1")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("own"))
+    )
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, n_shingles, component_id and kept.
 
@@ -139,15 +160,28 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         *[F.first(c).alias(c) for c in ("bands", "sketch")],
     )
 
+    repeated = not filled.groupBy("id").count().filter("count > 1").isEmpty()
+    named = texts.filter("id IS NOT NULL").dropDuplicates(["id", "text"]) if repeated else texts
+
+    def details(candidates: DataFrame) -> DataFrame:
+        own = _own_shingles(named.join(candidates, "id", "left_semi"))
+        if repeated:
+            # The count of an id with several texts says nothing about one of them.
+            own = own.join(named.groupBy("id").count().filter("count > 1"), "id", "left_anti")
+        shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+        return (
+            items.select(F.col("item").alias("id"), "n_shingles", "sketch")
+            .join(own, "id", "left")
+            .withColumn("shared", shared)
+            .filter(100 * F.col("shared") >= SIMILARITY * F.col("n_shingles"))
+        )
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        named = texts.filter("id IS NOT NULL").dropDuplicates(["id", "text"]) if repeated else texts
         a = named.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         b = named.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long").distinct()
 
-    repeated = not filled.groupBy("id").count().filter("count > 1").isEmpty()
     keys = items.select(F.explode("bands").alias("key"), F.col("item").alias("id"))
-    details = items.select(F.col("item").alias("id"), "n_shingles", "sketch")
     found = components_from_keys(keys, confirmed, details, _may_be_linked)
     placed = items.join(found.withColumnRenamed("id", "item"), "item", "left").select(
         *same_set, F.coalesce("component", "item").alias("component")
@@ -167,12 +201,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def _may_be_linked(a: str, b: str) -> Column:
-    """What linked documents fulfil: similar set sizes and mostly equal signature values."""
-    sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
+    """What linked documents fulfil: enough shingles that others have, and mostly equal signature values."""
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    common = F.least(f"{a}.shared", f"{b}.shared")
     differing = F.lit(0)
     for i in range(2 * PERMUTATIONS // 16):
         bits = F.get(F.col(f"{a}.sketch"), F.lit(i)).bitwiseXOR(F.get(F.col(f"{b}.sketch"), F.lit(i)))
         bits = bits.bitwiseOR(F.shiftright(bits, 1))
         bits = bits.bitwiseOR(F.shiftright(bits, 2))
         differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return (100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (differing <= DIFFERING_VALUES)
+    return (100 * common >= SIMILARITY * (total - common)) & (differing <= DIFFERING_VALUES)
