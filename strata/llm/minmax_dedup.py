@@ -9,8 +9,9 @@ compared on their full shingle sets, which decides alone whether they are linked
 
 Documents with equal sets are one item from the start, and ``components_from_keys``
 avoids comparing all pairs of a large group of copies. Many documents that share one long
-passage meet in bands as well without being similar enough. For those, the shingles that
-no other candidate has are counted: they bound every similarity of a document from above.
+passage meet in bands as well without being similar enough, and so do heavily edited
+copies. For those, the shingles that no other candidate has are counted, which bound every
+similarity of a document from above, and a longer signature is compared.
 
 NULL, empty and blank texts have no shingles and are linked with nothing. Rows sharing
 a document id count as one document that has the links of each of its rows.
@@ -35,33 +36,41 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 PERMUTATIONS = 64
 BAND_VALUES = 4
-#: Values of a signature whose lowest four bits may differ between linked documents: the
-#: expected 30 of 128 at a similarity of 0.75, and five standard deviations more.
-DIFFERING_VALUES = 54
+#: Permutations of the longer signature that candidates are compared by.
+COMPARED_PERMUTATIONS = 256
+#: Values of that signature whose lowest four bits may differ between linked documents:
+#: the expected 120 of 512 at a similarity of 0.75, and five standard deviations more.
+DIFFERING_VALUES = 168
 
-_TURN = mix(np.arange(1, 2 * PERMUTATIONS + 1, dtype=np.uint64)).astype(np.uint32)
-_FLIP, _FACTOR = _TURN[:PERMUTATIONS, None], _TURN[PERMUTATIONS:, None] | np.uint32(1)
+
+def _permutations(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    turn = mix(np.arange(seed, seed + 2 * count, dtype=np.uint64)).astype(np.uint32)
+    return turn[:count, None], turn[count:, None] | np.uint32(1)
+
+
+_BANDED = _permutations(PERMUTATIONS, 1)
+_COMPARED = _permutations(COMPARED_PERMUTATIONS, 2 * PERMUTATIONS + 1)
 #: Shingles hashed at a time, so that all permutations of a block stay in the cache.
 _BLOCK = 1024
 
-_SIGNED = "id long, n_shingles long, set_low long, set_high long, bands array<long>, sketch array<long>"
+_SIGNED = "id long, n_shingles long, set_low long, set_high long, bands array<long>"
 _SIGNED_ARROW = pa.schema([
     ("id", pa.int64()),
     ("n_shingles", pa.int64()),
     ("set_low", pa.int64()),
     ("set_high", pa.int64()),
     ("bands", pa.list_(pa.int64())),
-    ("sketch", pa.list_(pa.int64())),
 ])
 
 
-def min_max_signature(shingles: np.ndarray) -> np.ndarray:
+def min_max_signature(shingles: np.ndarray, permutations: tuple[np.ndarray, np.ndarray] = _BANDED) -> np.ndarray:
     """The smallest and the largest value of a non-empty set under every permutation."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(PERMUTATIONS, 0xFFFFFFFF, np.uint32)
-    high = np.zeros(PERMUTATIONS, np.uint32)
+    flip, factor = permutations
+    low = np.full(len(flip), 0xFFFFFFFF, np.uint32)
+    high = np.zeros(len(flip), np.uint32)
     for first in range(0, len(values), _BLOCK):
-        turned = (values[None, first : first + _BLOCK] ^ _FLIP) * _FACTOR
+        turned = (values[None, first : first + _BLOCK] ^ flip) * factor
         turned ^= turned >> np.uint32(15)
         turned *= np.uint32(0x2C1B3C6D)
         np.minimum(low, turned.min(axis=1), out=low)
@@ -94,9 +103,6 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), (rows, n_bands))
         for k in range(BAND_VALUES):
             bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + parts[:, k])
-        # The lowest four bits of all values, 16 values to a number.
-        nibbles = (signatures & np.uint32(15)).astype(np.uint64).reshape(rows, -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
-        sketch = np.bitwise_or.reduce(nibbles, axis=2).view(np.int64)
         counts = np.where(sizes > 0, n_bands, 0)
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -106,9 +112,6 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(low),
                 pa.array(high),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[sizes > 0].view(np.int64).ravel())),
-                pa.ListArray.from_arrays(
-                    pa.array(np.arange(rows + 1, dtype=np.int32) * sketch.shape[1]), pa.array(sketch.ravel())
-                ),
             ],
             schema=_SIGNED_ARROW,
         )
@@ -120,10 +123,31 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")), strict=True)
         for i, (one, other) in enumerate(pairs):
             common = len(np.intersect1d(one, other, assume_unique=True))
-            kept[i] = 100 * common >= SIMILARITY * (len(one) + len(other) - common)
+            kept[i] = common > 0 and 100 * common >= SIMILARITY * (len(one) + len(other) - common)
         yield batch.select(["a", "b"]).filter(pa.array(kept))
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set size and the lowest four bits of the longer signature, 16 values to a number."""
+    for batch in batches:
+        sizes = np.zeros(batch.num_rows, np.int64)
+        values = np.zeros((batch.num_rows, 2 * COMPARED_PERMUTATIONS), np.uint64)
+        for i, shingles in enumerate(shingle_sets(batch.column("text"))):
+            sizes[i] = len(shingles)
+            values[i] = min_max_signature(shingles, _COMPARED) & np.uint32(15)
+        packed = values.reshape(batch.num_rows, -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+        sketch = np.bitwise_or.reduce(packed, axis=2).view(np.int64)
+        bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * sketch.shape[1])
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"),
+                pa.array(sizes),
+                pa.ListArray.from_arrays(bounds, pa.array(sketch.ravel())),
+            ],
+            ["id", "n_shingles", "sketch"],
+        )
+
+
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, shingles in enumerate(shingle_sets(batch.column("text"))):
@@ -156,21 +180,21 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     same_set = ["set_low", "set_high", "n_shingles"]
     items = filled.groupBy(*same_set).agg(
         F.min("id").alias("item"),
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ("bands", "sketch")],
+        F.first("bands").alias("bands"),
     )
 
     repeated = not filled.groupBy("id").count().filter("count > 1").isEmpty()
     named = texts.filter("id IS NOT NULL").dropDuplicates(["id", "text"]) if repeated else texts
 
     def details(candidates: DataFrame) -> DataFrame:
-        own = _own_shingles(named.join(candidates, "id", "left_semi"))
+        candidate_texts = named.join(candidates, "id", "left_semi")
+        own = _own_shingles(candidate_texts)
         if repeated:
             # The count of an id with several texts says nothing about one of them.
             own = own.join(named.groupBy("id").count().filter("count > 1"), "id", "left_anti")
         shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
         return (
-            items.select(F.col("item").alias("id"), "n_shingles", "sketch")
+            candidate_texts.mapInArrow(_sketch, "id long, n_shingles long, sketch array<long>")
             .join(own, "id", "left")
             .withColumn("shared", shared)
             .filter(100 * F.col("shared") >= SIMILARITY * F.col("n_shingles"))
@@ -205,7 +229,7 @@ def _may_be_linked(a: str, b: str) -> Column:
     total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     common = F.least(f"{a}.shared", f"{b}.shared")
     differing = F.lit(0)
-    for i in range(2 * PERMUTATIONS // 16):
+    for i in range(2 * COMPARED_PERMUTATIONS // 16):
         bits = F.get(F.col(f"{a}.sketch"), F.lit(i)).bitwiseXOR(F.get(F.col(f"{b}.sketch"), F.lit(i)))
         bits = bits.bitwiseOR(F.shiftright(bits, 1))
         bits = bits.bitwiseOR(F.shiftright(bits, 2))
