@@ -147,18 +147,21 @@ def _cut(data: np.ndarray) -> np.ndarray:
 
 
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel | None:
-    """Train on at most ``TEXTS_PER_LANGUAGE`` hashed texts of each language.
+    """Train on at most ``TEXTS_PER_LANGUAGE`` hashed texts of each language, half of them with an even hash.
 
     Only windows of the sampled texts are collected. Returns None without labelled text.
     """
-    by_language = F.row_number().over(Window.partitionBy(lang).orderBy(F.xxhash64(key), key)).alias("place")
+    # Two halves of each language keep the limit low enough for Spark to apply it before the shuffle too.
+    order = F.xxhash64(key)
+    halves = Window.partitionBy(lang, F.pmod(order, F.lit(2))).orderBy(order, key)
+    by_language = F.row_number().over(halves).alias("place")
     bytes_long = F.octet_length(text)
     starts = [(F.greatest(bytes_long - WINDOW, F.lit(0)) * k / max(1, WINDOWS_PER_TEXT - 1)).cast("int") for k in range(WINDOWS_PER_TEXT)]
     cuts = F.array_distinct(F.array(*[F.substring(F.encode(text, "UTF-8"), s + 1, F.lit(WINDOW)) for s in starts]))
     rows = (
         labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
         .select(F.col(lang).alias("language"), cuts.alias("cuts"), by_language)
-        .filter(F.col("place") <= TEXTS_PER_LANGUAGE)
+        .filter(F.col("place") <= TEXTS_PER_LANGUAGE // 2)
         .select("language", "cuts")
         .collect()
     )
