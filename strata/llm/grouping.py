@@ -26,6 +26,7 @@ def components_from_keys(
     verify: Callable[[DataFrame], DataFrame],
     details: Callable[[DataFrame], DataFrame],
     possible: Callable[[str, str], Column],
+    links_any: Column | None = None,
 ) -> DataFrame:
     """Rows (id, component) for every item linked with another one.
 
@@ -35,9 +36,11 @@ def components_from_keys(
               one row per id that tells enough of it for ``possible``; items that it
               leaves out have no further link
     possible  cheap necessary condition on two aliased rows of ``keys`` and ``details``
+    links_any aggregate over a key's rows, true if the key can link any two of them
     """
-    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    shared = settled(keys.join(sizes, "key"))
+    useful = F.lit(True) if links_any is None else links_any
+    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), useful.alias("useful"))
+    shared = settled(keys.join(sizes.filter("members > 1 AND useful").drop("useful"), "key"))
     weights = shared.groupBy("id").agg(F.sum("members").alias("weight"))
     centre = F.max(F.struct("weight", (-F.col("id")).alias("order"))).alias("centre")
     centres = shared.join(weights, "id").groupBy("key").agg(centre)
