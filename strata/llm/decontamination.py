@@ -5,6 +5,8 @@ placeholders, other words lose case and punctuation. Windows of template words f
 benchmark are joined with those of the documents by hash. Where they meet, the words
 behind the placeholders are compared: a question asked again with other values replaces
 each of them in the same way throughout, while a chance meeting of templates does not.
+Windows of the plain words are joined as well. They find what was copied word for word,
+whatever its case and length, so an item of one word is found wherever that word stands.
 
 Everything is built from SQL functions. NULL and empty texts on either side match nothing.
 """
@@ -18,7 +20,7 @@ from strata.llm.tables import settled
 
 #: Template words of a window; an item with fewer is one window of all its words.
 WINDOW = 8
-#: Least words of a window that are no placeholders, and so the least length of an item.
+#: Least words of a window with placeholders that are none. Other windows are always searched.
 LEAST_PLAIN = 4
 #: Share of an item's words that a document must hold to count as leaked.
 LEAST_COVERED = 0.5
@@ -35,6 +37,10 @@ UNITS = (
     "cents percent degree degrees pound pounds ounce ounces"
 ).split()
 
+#: Characters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*+"
+)
 #: Words are runs of letters, marks and digits; numbers may have inner points and commas.
 _WORD = r"[0-9]+(?:[.,:/][0-9]+)*|[\p{L}\p{M}0-9]+"
 #: A capital that starts no sentence begins a name; the mark is put before it.
@@ -46,6 +52,7 @@ _UNIT, _UNIT_MARK = rf"(?<=[0-9] ?)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}0-9
 def words(text: Column) -> Column:
     """The words of a text in lower case; names and units carry a mark in front."""
     spaced = F.translate(text, f"{_NAME_MARK}{_UNIT_MARK}\n\r\t", "     ")
+    spaced = F.when(spaced.rlike(_UNSPACED), F.regexp_replace(spaced, _UNSPACED, " $0 ")).otherwise(spaced)
     named = F.lower(F.regexp_replace(spaced, _NAME, _NAME_MARK))
     marked = F.when(named.rlike("[0-9]"), F.regexp_replace(named, _UNIT, _UNIT_MARK)).otherwise(named)
     return F.regexp_extract_all(marked, F.lit(f"[{_NAME_MARK}{_UNIT_MARK}]?(?:{_WORD})"), F.lit(0))
@@ -62,15 +69,24 @@ def template(written: Column) -> Column:
     )
 
 
-def _windows(template_words: Column, length: int) -> Column:
-    """Array of the hashes of all windows, by their first word's place."""
-    count = F.size(template_words)
-    places = F.when(count >= length, F.sequence(F.lit(1), count - length + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda p: F.xxhash64(F.slice(template_words, p, length)))
+def plain_words(written: Column) -> Column:
+    """The words of ``words`` without marks."""
+    return F.split(F.translate(F.array_join(written, " "), f"{_NAME_MARK}{_UNIT_MARK}", ""), " ")
 
 
-def _plain(template_words: Column) -> Column:
-    return F.size(F.filter(template_words, lambda w: ~w.startswith("<")))
+def _windows(hashes: Column, length: int, kind: str) -> Column:
+    """Array of (place, key) of all windows over the hashes of a text's words."""
+    count = F.size(hashes)
+    places = F.when(count >= length, F.sequence(F.lit(0), count - length)).otherwise(F.array().cast("array<int>"))
+    return F.transform(
+        places, lambda p: F.struct(p.alias("place"), F.xxhash64(F.slice(hashes, p + 1, length), F.lit(kind)).alias("key"))
+    )
+
+
+def _searched(template_words: Column) -> Column:
+    """Whether a window says enough besides its placeholders, if it has any."""
+    plain = F.size(F.filter(template_words, lambda w: ~w.startswith("<")))
+    return (plain == F.size(template_words)) | (plain >= LEAST_PLAIN)
 
 
 def leaked_items(
@@ -86,49 +102,68 @@ def leaked_items(
     covered is the share of the item's words found in one passage of the document, and
     replaced the number of different placeholders that stand for other words there.
     """
+    read = benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("item_words"))
+    read = read.filter(F.size("item_words") > 0)
+    plain = read.select("item", plain_words(F.col("item_words")).alias("item_words"))
     items = settled(
-        benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("item_words"))
-        .withColumn("item_template", template(F.col("item_words")))
-        .filter(_plain(F.col("item_template")) >= LEAST_PLAIN)
+        read.select("item", F.lit("template").alias("kind"), "item_words", template(F.col("item_words")).alias("item_template"))
+        .unionByName(plain.select("item", F.lit("plain").alias("kind"), "item_words", F.col("item_words").alias("item_template")))
         .withColumn("length", F.least(F.size("item_template"), F.lit(WINDOW)))
     )
-    lengths = [r.length for r in items.select("length").distinct().collect()]
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("text IS NOT NULL")
-    written = texts.select("id", words(F.col("text")).alias("words"))
-    templates = written.select("id", template(F.col("words")).alias("template"))
-    matches = None
-    for length in sorted(lengths):
-        own = items.filter(F.col("length") == length)
-        wanted = (
-            own.select("item", "item_template", F.posexplode(_windows(F.col("item_template"), length)).alias("item_place", "key"))
-            .filter(_plain(F.slice("item_template", F.col("item_place") + 1, length)) >= LEAST_PLAIN)
-            .select("item", "item_place", "key")
-        )
-        keys = wanted.select("key").distinct()
-        if keys.count() <= BROADCAST_WINDOWS:
-            keys = F.broadcast(keys)
-        seen = templates.select("id", F.posexplode(_windows(F.col("template"), length)).alias("place", "key"))
-        # The few windows of the benchmark are found first, and their items looked up then.
-        met = seen.join(keys, "key", "left_semi").join(wanted, "key")
-        met = met.select("id", "item", (F.col("place") - F.col("item_place")).alias("shift"), "item_place", F.lit(length).alias("length"))
-        matches = met if matches is None else matches.unionByName(met)
+    searched = sorted((r.kind, r.length) for r in items.select("kind", "length").distinct().collect())
+    matches = _matches(texts, items, searched) if searched else None
     if matches is None:
         return texts.select(
             F.col("id").alias(id_column), F.lit(None).cast("long").alias(item_column), F.lit(0.0).alias("covered"), F.lit(0).alias("replaced")
         ).filter(F.lit(False))
-    return _consistent(settled(matches.distinct()), texts, items).select(
+    return _consistent(settled(matches), texts, items).select(
         F.col("id").alias(id_column), F.col("item").alias(item_column), "covered", "replaced"
     )
 
 
+def _matches(texts: DataFrame, items: DataFrame, searched: list[tuple[str, int]]) -> DataFrame:
+    """Rows (id, item, kind, shift, item_place, length) where windows of both sides meet.
+
+    ``searched`` lists the kinds and lengths of the items' windows.
+    """
+    wanted = None
+    for kind, length in searched:
+        own = items.filter((F.col("kind") == kind) & (F.col("length") == length))
+        hashes = F.transform("item_template", lambda w: F.xxhash64(w))
+        found = (
+            own.select("item", "kind", "length", "item_template", hashes.alias("hashes"))
+            .select("item", "kind", "length", "item_template", F.explode(_windows(F.col("hashes"), length, kind)).alias("w"))
+            .filter((F.col("kind") == "plain") | _searched(F.slice("item_template", F.col("w.place") + 1, length)))
+            .select("item", "kind", "length", F.col("w.place").alias("item_place"), "w.key")
+        )
+        wanted = found if wanted is None else wanted.unionByName(found)
+    wanted = settled(wanted)
+    keys = wanted.select("key").distinct()
+    if keys.count() <= BROADCAST_WINDOWS:
+        keys = F.broadcast(keys)
+    written = texts.select("id", words(F.col("text")).alias("words"))
+    hashed = written.select(
+        "id",
+        F.transform(template(F.col("words")), lambda w: F.xxhash64(w)).alias("template"),
+        F.transform(plain_words(F.col("words")), lambda w: F.xxhash64(w)).alias("plain"),
+    )
+    windows = F.concat(*[_windows(F.col(kind), length, kind) for kind, length in searched])
+    seen = hashed.select("id", F.explode(windows).alias("w")).select("id", "w.place", "w.key")
+    # The few windows of the benchmark are found first, and their items looked up then.
+    met = seen.join(keys, "key", "left_semi").join(wanted, "key")
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    return met.select("id", "item", "kind", shift, "item_place", "length").distinct()
+
+
 def _consistent(matches: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
     """Items that a document covers well enough and with consistent replacements."""
     spread = F.explode(F.sequence(F.col("item_place"), F.col("item_place") + F.col("length") - 1)).alias("at")
     passages = (
-        matches.select("id", "item", "shift", spread)
-        .groupBy("id", "item", "shift")
+        matches.select("id", "item", "kind", "shift", spread)
+        .groupBy("id", "item", "kind", "shift")
         .agg(F.array_sort(F.collect_set("at")).alias("places"))
-        .join(items.select("item", "item_words", "item_template"), "item")
+        .join(items.select("item", "kind", "item_words", "item_template"), ["item", "kind"])
         .withColumn("covered", F.size("places") / F.size("item_template"))
         .filter(F.col("covered") >= LEAST_COVERED)
     )

@@ -153,6 +153,15 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert leaked_items(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_word_for_word_in_any_case_and_length(spark):
+    german = "Wenn Anna im Laden Birnen und Boris im Garten Kirschen holt wer hat dann mehr Obst im Korb"
+    short, unspaced = "What is 12 * 7 + 30?", "小明有五个苹果和三个梨"
+    items = spark.createDataFrame([(1, german), (2, short), (3, unspaced)], "item_id long, text string")
+    texts = [german.upper(), f"so {german.lower()}", f"Well. {short} Ask.", "What is 13 * 7 + 30?", f"他说{unspaced}吗", *ODD]
+    got = {(r.doc_id, r.item_id): r.covered for r in leaked_items(table(spark, texts), items).collect()}
+    assert got == {(0, 1): 1.0, (1, 1): 1.0, (2, 2): 1.0, (4, 3): 1.0}
+
+
 def test_personal_data_by_pattern_and_by_learnt_context(spark):
     # All addresses and numbers are made up for the test.
     texts = [
