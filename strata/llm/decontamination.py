@@ -13,17 +13,21 @@ Everything is built from SQL functions. NULL and empty texts on either side matc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.tables import settled
 
 #: Template words of a window; an item with fewer is one window of all its words.
 WINDOW = 8
-#: Least words of a window with placeholders that are none. Other windows are always searched.
-LEAST_PLAIN = 4
-#: Share of an item's words that a document must hold to count as leaked.
+#: Least words of a window with placeholders that are no numbers or units, and least words
+#: that are no names either. Other windows are always searched.
+LEAST_WORDS = 4
+LEAST_PLAIN = 2
+#: Share of an item's words that a document must hold to count as leaked, or else the
+#: words in a row that are enough of an item of any length.
 LEAST_COVERED = 0.5
+LEAST_RUN = 20
 #: Share of the placeholders whose replacement is the same throughout the passage.
 LEAST_CONSISTENT = 0.8
 #: Benchmark windows that are sent to every task; more are joined by a shuffle.
@@ -42,20 +46,26 @@ _UNSPACED = (
     r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*+"
 )
 #: Words are runs of letters, marks and digits; numbers may have inner points and commas.
-_WORD = r"[0-9]+(?:[.,:/][0-9]+)*|[\p{L}\p{M}0-9]+"
-#: A capital that starts no sentence begins a name; the mark is put before it.
-_NAME, _NAME_MARK = r"(?<=[\p{L}\p{M}0-9,;:)] )(?=\p{Lu}[\p{Ll}\p{M}])", "\u0002"
+_WORD_RUN = r"[\p{L}\p{M}0-9]++"
+_WORD = rf"[0-9]+(?:[.,:/][0-9]+)*|{_WORD_RUN}"
+#: Words with a capital are names, also where they start a sentence, since only the text
+#: around them could tell the two apart; the mark is put before them.
+_NAME, _NAME_MARK = r"(?<![\p{L}\p{M}0-9])(?=\p{Lu}[\p{Ll}\p{M}])", "\u0002"
 #: What follows a number may be a unit, which gets a mark as well.
-_UNIT, _UNIT_MARK = rf"(?<=[0-9] ?)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}0-9]))", "\u0003"
+_UNIT, _UNIT_MARK = rf"(?<=[0-9][ \n]?)(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}0-9]))", "\u0003"
 
 
 def words(text: Column) -> Column:
-    """The words of a text in lower case; names and units carry a mark in front."""
-    spaced = F.translate(text, f"{_NAME_MARK}{_UNIT_MARK}\n\r\t", "     ")
+    """The words of a text in lower case; names and units carry a mark in front.
+
+    Names with only a space between them are one word, so that a longer name can stand
+    for a shorter one. A line break ends a name, as a heading may stand before it.
+    """
+    spaced = F.translate(text, f"{_NAME_MARK}{_UNIT_MARK}\r\t", "    ")
     spaced = F.when(spaced.rlike(_UNSPACED), F.regexp_replace(spaced, _UNSPACED, " $0 ")).otherwise(spaced)
     named = F.lower(F.regexp_replace(spaced, _NAME, _NAME_MARK))
     marked = F.when(named.rlike("[0-9]"), F.regexp_replace(named, _UNIT, _UNIT_MARK)).otherwise(named)
-    return F.regexp_extract_all(marked, F.lit(f"[{_NAME_MARK}{_UNIT_MARK}]?(?:{_WORD})"), F.lit(0))
+    return F.regexp_extract_all(marked, F.lit(f"{_NAME_MARK}{_WORD_RUN}(?: {_NAME_MARK}{_WORD_RUN})*+|{_UNIT_MARK}?(?:{_WORD})"), F.lit(0))
 
 
 def template(written: Column) -> Column:
@@ -86,7 +96,19 @@ def _windows(hashes: Column, length: int, kind: str) -> Column:
 def _searched(template_words: Column) -> Column:
     """Whether a window says enough besides its placeholders, if it has any."""
     plain = F.size(F.filter(template_words, lambda w: ~w.startswith("<")))
-    return (plain == F.size(template_words)) | (plain >= LEAST_PLAIN)
+    spoken = plain + F.size(F.filter(template_words, lambda w: w == "<name>"))
+    return (plain == F.size(template_words)) | ((spoken >= LEAST_WORDS) & (plain >= LEAST_PLAIN))
+
+
+def _longest_run(places: Column) -> Column:
+    """Length of the longest run of successive numbers in a sorted array."""
+    start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def add(state: Column, place: Column) -> Column:
+        run = F.when(place == state["last"] + 1, state["run"] + 1).otherwise(1)
+        return F.struct(place.alias("last"), run.alias("run"), F.greatest(state["best"], run).alias("best"))
+
+    return F.aggregate(places, start, add, lambda state: state["best"])
 
 
 def leaked_items(
@@ -105,9 +127,14 @@ def leaked_items(
     read = benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("item_words"))
     read = read.filter(F.size("item_words") > 0)
     plain = read.select("item", plain_words(F.col("item_words")).alias("item_words"))
+    # Within a sentence of the document the item's first word has no capital.
+    text = F.col(item_text_column)
+    within = words(F.concat(F.lower(F.left(text, F.lit(1))), F.substr(text, F.lit(2))))
+    inner = benchmark.select(F.col(item_column).alias("item"), within.alias("item_words")).filter(F.size("item_words") > 0)
     items = settled(
-        read.select("item", F.lit("template").alias("kind"), "item_words", template(F.col("item_words")).alias("item_template"))
-        .unionByName(plain.select("item", F.lit("plain").alias("kind"), "item_words", F.col("item_words").alias("item_template")))
+        read.select("item", F.lit("start").alias("form"), F.lit("template").alias("kind"), "item_words", template(F.col("item_words")).alias("item_template"))
+        .unionByName(inner.select("item", F.lit("inner").alias("form"), F.lit("template").alias("kind"), "item_words", template(F.col("item_words")).alias("item_template")))
+        .unionByName(plain.select("item", F.lit("plain").alias("form"), F.lit("plain").alias("kind"), "item_words", F.col("item_words").alias("item_template")))
         .withColumn("length", F.least(F.size("item_template"), F.lit(WINDOW)))
     )
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("text IS NOT NULL")
@@ -123,7 +150,7 @@ def leaked_items(
 
 
 def _matches(texts: DataFrame, items: DataFrame, searched: list[tuple[str, int]]) -> DataFrame:
-    """Rows (id, item, kind, shift, item_place, length) where windows of both sides meet.
+    """Rows (id, item, form, shift, item_place, length) where windows of both sides meet.
 
     ``searched`` lists the kinds and lengths of the items' windows.
     """
@@ -132,10 +159,10 @@ def _matches(texts: DataFrame, items: DataFrame, searched: list[tuple[str, int]]
         own = items.filter((F.col("kind") == kind) & (F.col("length") == length))
         hashes = F.transform("item_template", lambda w: F.xxhash64(w))
         found = (
-            own.select("item", "kind", "length", "item_template", hashes.alias("hashes"))
-            .select("item", "kind", "length", "item_template", F.explode(_windows(F.col("hashes"), length, kind)).alias("w"))
-            .filter((F.col("kind") == "plain") | _searched(F.slice("item_template", F.col("w.place") + 1, length)))
-            .select("item", "kind", "length", F.col("w.place").alias("item_place"), "w.key")
+            own.select("item", "form", "length", "item_template", hashes.alias("hashes"))
+            .select("item", "form", "length", "item_template", F.explode(_windows(F.col("hashes"), length, kind)).alias("w"))
+            .filter(F.lit(kind == "plain") | _searched(F.slice("item_template", F.col("w.place") + 1, length)))
+            .select("item", "form", "length", F.col("w.place").alias("item_place"), "w.key")
         )
         wanted = found if wanted is None else wanted.unionByName(found)
     wanted = settled(wanted)
@@ -153,26 +180,47 @@ def _matches(texts: DataFrame, items: DataFrame, searched: list[tuple[str, int]]
     # The few windows of the benchmark are found first, and their items looked up then.
     met = seen.join(keys, "key", "left_semi").join(wanted, "key")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    return met.select("id", "item", "kind", shift, "item_place", "length").distinct()
+    return met.select("id", "item", "form", shift, "item_place", "length").distinct()
+
+
+def _passages(matches: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows (id, item, form, found): the item's places that one passage holds, with shifts.
+
+    A word more or less in the document moves what follows, so shifts that lie close
+    together belong to one passage. A place found at several of them takes the one that
+    most places have.
+    """
+    item = Window.partitionBy("id", "item", "form")
+    spread = F.explode(F.sequence(F.col("item_place"), F.col("item_place") + F.col("length") - 1)).alias("at")
+    sizes = items.select("item", "form", F.greatest(F.lit(WINDOW), F.size("item_template") / 2).alias("near"))
+    places = matches.select("id", "item", "form", "shift", spread).distinct()
+    shifts = places.groupBy("id", "item", "form", "shift").agg(F.count(F.lit(1)).alias("held")).join(sizes, ["item", "form"])
+    apart = F.col("shift") - F.lag("shift").over(item.orderBy("shift")) > F.col("near")
+    shifts = shifts.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    shifts = shifts.withColumn("passage", F.sum("apart").over(item.orderBy("shift")))
+    return (
+        places.join(shifts.select("id", "item", "form", "shift", "held", "passage"), ["id", "item", "form", "shift"])
+        .groupBy("id", "item", "form", "passage", "at")
+        .agg(F.max(F.struct("held", "shift")).alias("best"))
+        .groupBy("id", "item", "form", "passage")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "best.shift"))).alias("found"))
+    )
 
 
 def _consistent(matches: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
     """Items that a document covers well enough and with consistent replacements."""
-    spread = F.explode(F.sequence(F.col("item_place"), F.col("item_place") + F.col("length") - 1)).alias("at")
-    passages = (
-        matches.select("id", "item", "kind", "shift", spread)
-        .groupBy("id", "item", "kind", "shift")
-        .agg(F.array_sort(F.collect_set("at")).alias("places"))
-        .join(items.select("item", "kind", "item_words", "item_template"), ["item", "kind"])
-        .withColumn("covered", F.size("places") / F.size("item_template"))
-        .filter(F.col("covered") >= LEAST_COVERED)
+    passages = settled(
+        _passages(matches, items)
+        .join(items.select("item", "form", "item_words", "item_template"), ["item", "form"])
+        .withColumn("covered", F.size("found") / F.size("item_template"))
+        .filter((F.col("covered") >= LEAST_COVERED) | (_longest_run(F.col("found.at")) >= LEAST_RUN))
     )
     written = texts.join(passages.select("id").distinct(), "id", "left_semi").select("id", words(F.col("text")).alias("words"))
-    slots = F.filter("places", lambda p: F.get("item_template", p).startswith("<"))
+    slots = F.filter("found", lambda p: F.get("item_template", p["at"]).startswith("<"))
     pairs = F.transform(
         slots,
         lambda p: F.struct(
-            F.get("item_words", p).alias("was"), F.get("words", p + F.col("shift")).alias("now")
+            F.get("item_words", p["at"]).alias("was"), F.get("words", p["at"] + p["shift"]).alias("now")
         ),
     )
     compared = passages.join(written, "id").withColumn("pairs", F.array_distinct(pairs))

@@ -162,6 +162,25 @@ def test_benchmark_items_are_found_word_for_word_in_any_case_and_length(spark):
     assert got == {(0, 1): 1.0, (1, 1): 1.0, (2, 2): 1.0, (4, 3): 1.0}
 
 
+def test_benchmark_items_are_found_with_longer_names_more_words_and_in_part(spark):
+    anna = "If Anna buys 12 pears and Boris gives 5 pears to Anna then how many pears does Anna still have at home"
+    tom = "Tom has 5 red apples. Tom gives 2 apples away. Tom eats 1 apple. How many apples are left?"
+    long = " ".join(words(9, 90))
+    items = spark.createDataFrame([(1, anna), (2, tom), (3, long)], "item_id long, text string")
+    texts = [
+        anna.replace("Anna", "Mary Ann").replace("12", "30"),
+        tom.replace("Tom", "Clara").replace("5", "8").replace("2", "3"),
+        " and ".join(" ".join(long.split()[i : i + 15]) for i in range(0, 90, 15)),
+        " ".join(long.split()[30:60]),
+        " ".join(long.split()[30:42]),
+        f"we ask {anna[0].lower()}{anna[1:]}".replace("Anna", "Eve"),
+        *ODD,
+    ]
+    got = {(r.doc_id, r.item_id): r.covered for r in leaked_items(table(spark, texts), items).collect()}
+    assert got.keys() == {(0, 1), (1, 2), (2, 3), (3, 3), (5, 1)}
+    assert got[0, 1] == got[1, 2] == got[2, 3] == got[5, 1] == 1.0
+
+
 def test_personal_data_by_pattern_and_by_learnt_context(spark):
     # All addresses and numbers are made up for the test.
     texts = [
