@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by patt
 with their character positions. These seeds then teach the corpus' own habits: the two
 words before a seed are a lexical pattern of its kind. Patterns and the identifier-like
 tokens that follow them form a graph. A pattern is worth the mean of its tokens' scores,
-a token what its best patterns say, and after a few rounds tokens that only well-proven
-patterns introduce are reported as further identifiers of that kind.
+a token what its best patterns say. Tokens that well-proven patterns introduce count as
+seeds of the next round, so that they prove further patterns, and after a few rounds what
+proven patterns introduce is reported as further identifiers of that kind.
 
 Everything is built from SQL functions. NULL texts count as empty and hold no spans.
 """
@@ -132,26 +133,32 @@ def _learnt_patterns(seeds: DataFrame, unknown: DataFrame) -> DataFrame:
     ``seeds`` are rows (context, value, kind) and ``unknown`` rows (context, value). In
     each round a pattern's score for a kind is that kind's share among what it is known
     to introduce; unknown values then take the best score of their patterns and count
-    as known to that degree in the next round.
+    as known to that degree in the next round, in all their contexts. Those that reach
+    the needed score also count as seeds there.
     """
-    known = seeds.filter("context <> ''").distinct().withColumn("score", F.lit(1.0))
-    support = known.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-    links = unknown.filter("context <> ''").distinct()
-    links = settled(links.join(support.select("context").distinct(), "context", "left_semi"))
-    patterns = None
+    seeds = settled(seeds.filter("context <> ''").distinct().withColumn("score", F.lit(1.0)))
+    links = settled(unknown.filter("context <> ''").distinct())
+    known, patterns = seeds, None
     for _ in range(ROUNDS):
-        by_kind = known.groupBy("context", "kind").agg(F.sum("score").alias("mass"))
+        proven = F.count(F.when(F.col("score") >= LEAST_SCORE, 1))
+        by_kind = known.groupBy("context", "kind").agg(F.sum("score").alias("mass"), proven.alias("seeds"))
         whole = known.groupBy("context").agg(F.sum("score").alias("total"))
         patterns = settled(
-            by_kind.join(whole, "context")
-            .join(support, ["context", "kind"])
-            .filter(F.col("seeds") >= LEAST_SEEDS)
+            by_kind.filter(F.col("seeds") >= LEAST_SEEDS)
+            .join(whole, "context")
             .select("context", "kind", (F.col("mass") / F.col("total")).alias("score"))
         )
-        values = links.join(patterns, "context").groupBy("value", "kind").agg(F.max("score").alias("score"))
-        reached = links.join(values, "value").select("context", "value", "kind", "score")
-        known = seeds.filter("context <> ''").distinct().withColumn("score", F.lit(1.0)).unionByName(reached)
-    return patterns.filter(F.col("score") >= LEAST_SCORE).select("context", "kind")
+        values = links.join(patterns, "context").filter(_shaped()).groupBy("value", "kind").agg(F.max("score").alias("score"))
+        known = seeds.unionByName(links.join(values, "value").select("context", "value", "kind", "score"))
+    return patterns.filter(F.col("score") >= LEAST_SCORE)
+
+
+def _shaped() -> Column:
+    """Whether the column value looks like its kind."""
+    shape = F.lit(False)
+    for number, kind in enumerate(KINDS):
+        shape |= (F.col("kind") == number) & F.col("value").rlike(SHAPES[kind])
+    return shape
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -181,12 +188,9 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
         "row", _context(F.col("t.before")).alias("context"), "t.start", "t.end", "t.value"
     )
     patterns = _learnt_patterns(seeds, tokens.select("context", "value"))
-    shape = F.lit(False)
-    for number, kind in enumerate(KINDS):
-        shape |= (F.col("kind") == number) & F.col("value").rlike(SHAPES[kind])
     learnt = (
         tokens.join(patterns, "context")
-        .filter(shape)
+        .filter(_shaped())
         .groupBy("row")
         .agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end", "value"))).alias("learnt"))
     )

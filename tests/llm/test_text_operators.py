@@ -196,3 +196,12 @@ def test_personal_data_by_pattern_and_by_learnt_context(spark):
     assert got[1] == ("card:5:24,phone:30:47", "")
     assert got[10] == ("", "email:16:32")
     assert all(got[i] == ("", "") for i in range(11, len(texts)))
+
+
+def test_learnt_identifiers_prove_further_contexts(spark):
+    # All addresses are made up for the test.
+    texts = [f"please write to user{i}@mail.org" for i in range(6)]
+    texts += [f"{start} staff{i}@intranet" for i in range(6) for start in ("please write to", "forward it via")]
+    texts += ["forward it via someone@intranet"]
+    found = find_personal_data(table(spark, texts)).select("doc_id", span_text(F.col("learnt")).alias("learnt"))
+    assert {r.doc_id: r.learnt for r in found.collect()}[len(texts) - 1] == "email:15:31"
