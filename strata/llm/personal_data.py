@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and contexts learnt from what they find.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern,
-with their character positions. These seeds then teach the corpus' own habits: the two
-words before a seed are a lexical pattern of its kind. Patterns and the identifier-like
+with their character positions. These seeds then teach the corpus' own habits: the last
+word and the last two words before a seed in its line are lexical patterns of its kind. Patterns and the identifier-like
 tokens that follow them form a graph. A pattern is worth the mean of its tokens' scores,
 a token what its best patterns say. Tokens that well-proven patterns introduce count as
 seeds of the next round, so that they prove further patterns, and after a few rounds what
@@ -36,8 +36,10 @@ PATTERNS = {
 #: A text without these has no match.
 _NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
-#: Tokens that may be identifiers: 6 to 64 characters with an @ or at least four digits.
-IDENTIFIER = r"(?<!\S)(?=\S{6,64}(?!\S))(?:[^\s@]++@[^\s@]++(?!\S)|(?:[^\s0-9]*+[0-9]){4}\S*+)"
+#: Tokens that may be identifiers: groups of digits with single spaces between them, or 6 to
+#: 64 characters with an @ or at least four digits.
+_GROUPS = r"(?<!\S)(?<![0-9] )(?=(?: ?[0-9]){6})[0-9]{1,5}(?: [0-9]{1,8}+){1,7}+(?! [0-9])(?=[.,;:!?)]*+(?!\S))"
+IDENTIFIER = _GROUPS + r"|(?<!\S)(?<!\S)(?=\S{6,64}(?!\S))(?:[^\s@]++@[^\s@]++(?!\S)|(?:[^\s0-9]*+[0-9]){4}\S*+)"
 #: What a learnt token has to look like to count as one of its kind.
 SHAPES = {
     "email": r"^[^@]+@[^@]+$",
@@ -121,10 +123,12 @@ def _kind_spans(text: Column, number: int, kind: str) -> Column:
     return F.when(possible, named).otherwise(F.array().cast(_SPANS))
 
 
-def _context(before: Column) -> Column:
-    """The last two words before a token, in lower case without punctuation; empty if fewer."""
-    words = F.regexp_extract(before, r"(\S+)\s+(\S+)\s*$", 0)
-    return F.trim(F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}]+", " "))
+def _contexts(before: Column) -> Column:
+    """The last word and the last two words before a token in its line, in lower case
+    without punctuation; the longer one comes last."""
+    line = F.substring_index(before, "\n", -1)
+    found = [F.regexp_extract(line, pattern, 0) for pattern in (r"\S+\s*$", r"\S+\s+\S+\s*$")]
+    return F.array_distinct(F.array(*[F.trim(F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}]+", " ")) for words in found]))
 
 
 def _learnt_patterns(seeds: DataFrame, unknown: DataFrame) -> DataFrame:
@@ -179,18 +183,20 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
         )
     )
     seeds = scanned.select(F.explode("base").alias("s")).select(
-        _context(F.col("s.before")).alias("context"), F.col("s.value").alias("value"), F.col("s.kind").alias("kind")
+        F.explode(_contexts(F.col("s.before"))).alias("context"), F.col("s.value").alias("value"), F.col("s.kind").alias("kind")
     )
     apart = F.filter(
         "tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     )
     tokens = scanned.select("row", F.explode(apart).alias("t")).select(
-        "row", _context(F.col("t.before")).alias("context"), "t.start", "t.end", "t.value"
+        "row", F.posexplode(_contexts(F.col("t.before"))).alias("longer", "context"), "t.start", "t.end", "t.value"
     )
     patterns = _learnt_patterns(seeds, tokens.select("context", "value"))
     learnt = (
         tokens.join(patterns, "context")
         .filter(_shaped())
+        .groupBy("row", "start", "end", "value")
+        .agg(F.max_by("kind", F.struct("longer", "score", -F.col("kind"))).alias("kind"))
         .groupBy("row")
         .agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end", "value"))).alias("learnt"))
     )

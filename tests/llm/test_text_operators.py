@@ -205,3 +205,12 @@ def test_learnt_identifiers_prove_further_contexts(spark):
     texts += ["forward it via someone@intranet"]
     found = find_personal_data(table(spark, texts)).select("doc_id", span_text(F.col("learnt")).alias("learnt"))
     assert {r.doc_id: r.learnt for r in found.collect()}[len(texts) - 1] == "email:15:31"
+
+
+def test_labels_at_line_starts_introduce_numbers_in_groups(spark):
+    # All numbers are made up for the test.
+    texts = [f"{word}\nTel: +49 30 123456{i}" for i, word in enumerate(words(10, 6))]
+    texts += ["office\nTel: 030 1234 567", "Tel: 0171 2345678."]
+    found = find_personal_data(table(spark, texts)).select("doc_id", span_text(F.col("learnt")).alias("learnt"))
+    got = {r.doc_id: r.learnt for r in found.collect()}
+    assert (got[6], got[7]) == ("phone:12:24", "phone:5:17")
