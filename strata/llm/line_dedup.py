@@ -1,10 +1,11 @@
 """Removal of lines that repeat across a corpus, up to two edits.
 
 Two lines of at least 40 characters count as the same if two insertions, deletions or
-replacements of characters turn one into the other; lines of 20 to 39 characters must be
-equal, and shorter ones are never removed. The search cuts the shorter line into three
-segments. Two edits leave one of them whole, so it occurs in the longer line, and only
-at a few places. Hashes of segments and of those substrings are joined, and what meets
+replacements of characters turn one into the other. If the shorter one has 20 to 39
+characters, one edit is allowed, and lines below that must be equal. Blank lines of fewer
+than 20 characters part paragraphs and stay. The search cuts the shorter line into one
+segment more than there may be edits. They leave one of them whole, so it occurs in the
+longer line, and only at a few places. Hashes of segments and of those substrings are joined, and what meets
 is verified by a banded bit-parallel edit distance.
 
 Of each group of such lines the first by document id and place stays, also within one
@@ -25,17 +26,20 @@ from strata.llm.shingles import mix, span_hasher
 from strata.llm.tables import settled
 
 EDITS = 2
-#: Characters from which on lines are removed, and from which on edits are allowed.
+#: Characters from which on one edit is allowed, and from which on all are.
 LEAST_LENGTH = 20
 LEAST_EDITED = 40
 
 #: Characters handled at a time, so that their hashes stay in the cache.
 _BLOCK = 1 << 18
 
+#: Characters that leave a line blank.
+_BLANKS = [9, 11, 12, 13, 32, 0xA0, 0x3000]
+
 _LINES = "doc long, id long, place int, line long, length int, letters long, keys array<long>"
 
 
-def probes() -> list[tuple[int, int, int]]:
+def probes(edits: int = EDITS) -> list[tuple[int, int, int]]:
     """(length difference, segment, shift) of every substring that a segment may equal.
 
     A line's own segments, at no difference and no shift, come first. At most as many
@@ -43,24 +47,28 @@ def probes() -> list[tuple[int, int, int]]:
     """
     found = [
         (shorter, segment, shift)
-        for shorter in range(EDITS + 1)
-        for segment in range(EDITS + 1)
+        for shorter in range(edits + 1)
+        for segment in range(edits + 1)
         for shift in range(
-            max(-segment, shorter - (EDITS - segment)), min(segment, shorter + EDITS - segment) + 1
+            max(-segment, shorter - (edits - segment)), min(segment, shorter + edits - segment) + 1
         )
     ]
     return sorted(found, key=lambda p: (p[0] != 0 or p[2] != 0, p))
 
 
-def line_keys(spans: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """One row of keys per line, given a hasher of spans and the lines' bounds."""
+def line_keys(spans: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, end: np.ndarray, edits: int) -> np.ndarray:
+    """One row of keys per line, given a hasher of spans and the lines' bounds.
+
+    The first ``EDITS`` + 1 keys are those of own segments, the last of them repeated if needed.
+    """
     keys = []
-    for shorter, segment, shift in probes():
+    for shorter, segment, shift in probes(edits):
         length = end - start - shorter
-        first = start + length * segment // (EDITS + 1) + shift
-        last = start + length * (segment + 1) // (EDITS + 1) + shift
+        first = start + length * segment // (edits + 1) + shift
+        last = start + length * (segment + 1) // (edits + 1) + shift
         first, last = np.clip(first, start, end), np.clip(last, start, end)
-        keys.append(mix(spans(first, last) + (length * (EDITS + 1) + segment).astype(np.uint64)))
+        keys.append(mix(spans(first, last) + (length * (edits + 1) + segment).astype(np.uint64)))
+    keys[edits:edits] = [keys[edits]] * (EDITS - edits)
     return np.stack(keys, axis=1).view(np.int64)
 
 
@@ -75,7 +83,10 @@ def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def _line_cutter(with_keys: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Lines of at least ``LEAST_LENGTH`` characters with their hash, length and letters.
+    """Lines that may be removed with their hash, length and letters, or those with keys.
+
+    A line of ``LEAST_EDITED`` characters comes twice with keys: it may be one edit from a
+    shorter one.
 
     Bit k of ``letters`` tells whether characters of class k occur an odd number of times.
     """
@@ -90,27 +101,33 @@ def _line_cutter(with_keys: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 counts = np.array([text.count("\n") + 1 for text in texts[first:last]])
                 place = np.arange(len(start)) - np.repeat(np.cumsum(counts) - counts, counts)
                 row = np.repeat(np.arange(first, last), counts)
-                long = np.flatnonzero(end - start >= LEAST_LENGTH)
-                start, end, rows = start[long], end[long], pa.array(row[long])
+                length = end - start
                 symbols = mix(codes.astype(np.uint64) + np.uint64(1))
                 spans = span_hasher(symbols)
                 odd = np.zeros(len(codes) + 1, np.uint64)
                 np.bitwise_xor.accumulate(np.uint64(1) << (symbols & np.uint64(63)), out=odd[1:])
-                edited = (end - start >= LEAST_EDITED) & with_keys
-                keys = line_keys(spans, start[edited], end[edited])
-                offsets = np.concatenate([[0], np.cumsum(edited * len(probes()))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc").take(rows),
-                        batch.column("id").take(rows),
-                        pa.array(place[long], pa.int32()),
-                        pa.array(spans(start, end).view(np.int64)),
-                        pa.array(end - start, pa.int32()),
-                        pa.array((odd[end] ^ odd[start]).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
-                    ],
-                    ["doc", "id", "place", "line", "length", "letters", "keys"],
-                )
+                if with_keys:
+                    parts = [(EDITS, length >= LEAST_EDITED), (1, (length >= LEAST_LENGTH) & (length <= LEAST_EDITED))]
+                else:
+                    filled = np.concatenate([[0], np.cumsum(~np.isin(codes, _BLANKS))])
+                    parts = [(0, (filled[end] > filled[start]) | (length >= LEAST_LENGTH))]
+                for edits, wanted in parts:
+                    chosen = np.flatnonzero(wanted)
+                    first_letter, last_letter, rows = start[chosen], end[chosen], pa.array(row[chosen])
+                    keys = line_keys(spans, first_letter, last_letter, edits) if edits else np.zeros((len(chosen), 0), np.int64)
+                    offsets = (np.arange(len(chosen) + 1) * keys.shape[1]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column("doc").take(rows),
+                            batch.column("id").take(rows),
+                            pa.array(place[chosen], pa.int32()),
+                            pa.array(spans(first_letter, last_letter).view(np.int64)),
+                            pa.array(length[chosen], pa.int32()),
+                            pa.array((odd[last_letter] ^ odd[first_letter]).view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
+                        ],
+                        ["doc", "id", "place", "line", "length", "letters", "keys"],
+                    )
 
     return cut
 
@@ -156,17 +173,22 @@ def within_edits(a: str, b: str, edits: int = EDITS) -> bool:
     return bool(reached[edits] >> (edits + len(b) - len(a)) & 1)
 
 
+def _allowed(a: str, b: str) -> int:
+    return EDITS if min(len(a), len(b)) >= LEAST_EDITED else 1
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True)
-        yield batch.select(["a", "b"]).filter(pa.array([within_edits(a, b) for a, b in texts], pa.bool_()))
+        yield batch.select(["a", "b"]).filter(pa.array([within_edits(a, b, _allowed(a, b)) for a, b in texts], pa.bool_()))
 
 
 def _may_be_same(a: str, b: str) -> Column:
     """One line's own segment met the other, and their lengths and letters allow it."""
-    near = F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= EDITS
+    edits = F.when(F.least(f"{a}.length", f"{b}.length") >= LEAST_EDITED, EDITS).otherwise(1)
+    near = F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= edits
     # An edit changes how often two characters occur at most.
-    letters = F.bit_count(F.col(f"{a}.letters").bitwiseXOR(F.col(f"{b}.letters"))) <= 2 * EDITS
+    letters = F.bit_count(F.col(f"{a}.letters").bitwiseXOR(F.col(f"{b}.letters"))) <= 2 * edits
     return near & letters & (F.col(f"{a}.own") | F.col(f"{b}.own"))
 
 

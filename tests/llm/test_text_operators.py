@@ -79,10 +79,17 @@ def test_repeated_lines_stay_in_their_first_place(spark):
     texts = [f"head\n{line}", f"{edited}\nhead\n{far}", f"{line}\n{line}", "a line of thirty characters...", "a line of thirty characters..!", *ODD[:4]]
     got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(table(spark, texts)).collect()}
     assert got == {
-        0: (texts[0], 0), 1: (f"head\n{far}", 1), 2: ("", 2), **{i: (t, 0) for i, t in enumerate(texts) if i > 2}
+        0: (texts[0], 0), 1: (far, 2), 2: ("", 2), 4: ("", 1), **{i: (t, 0) for i, t in enumerate(texts) if i not in (0, 1, 2, 4)}
     }
 
 
+def test_short_lines_repeat_exactly_and_longer_ones_up_to_one_edit(spark):
+    line = "abcdefghij klmnopqrst uvwxyz 0123456789"
+    texts = [f"Log in\n\r\n{line}", f"Log in\n\r\nLog on\n{line[:5]},{line[5:]}", f"{line[1:]}\n#{line[1:-1]}#"]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "\r\nLog on", 2: f"#{line[1:-1]}#"}
+
+
 def test_scores_are_those_of_counted_word_pairs(spark):
     texts = ["the cat sat on the mat", "The cat ran", "a dog", *ODD]
     pairs, contexts, seen, texts_with = (collections.Counter() for _ in range(4))
