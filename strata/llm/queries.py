@@ -13,9 +13,11 @@ from strata.llm.byte_bpe import encode_documents
 from strata.llm.decontamination import leaked_items
 from strata.llm.language_id import identify_languages
 from strata.llm.line_dedup import remove_repeated_lines
+from strata.llm.line_quality import clean_lines
 from strata.llm.minmax_dedup import near_duplicates
 from strata.llm.personal_data import KINDS, find_personal_data, span_count, span_text
 from strata.llm.tables import new_folder, read_table
+from strata.llm.term_matrix import failed_filters, filter_interactions
 from strata.llm.vector_graph import near_duplicate_vectors
 from strata.llm.web_archive import read_archives, write_archives
 from strata.llm.wordpiece_counts import count_tokens
@@ -105,3 +107,18 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's text without the lines that an earlier place in the corpus has."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, per source."""
+    audit = filter_interactions(
+        failed_filters(read_table(spark, folder, "documents")), read_table(spark, folder, "labels")
+    )
+    return audit.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    )
+
+
+def line_cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether enough prose is left after cleaning its lines."""
+    return clean_lines(read_table(spark, folder, "documents")).drop("text")
