@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import checks, loads, reports, silver
+from strata.plans import checks, cleansing, deliveries, loads, reports, silver
+from strata.plans.live_views import define_gold_views
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
 from strata.session import work_dir
@@ -194,6 +195,17 @@ def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customers_without_sales(w.dim_customers, w.fact_sales)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of each month's new customers, how many buy again in later months."""
+    return reports.customer_retention(warehouse(spark, folder).fact_sales)
+
+
+def gross_margin_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, present cost and margin of every sold product."""
+    w = warehouse(spark, folder)
+    return reports.gross_margin_by_product(w.fact_sales, w.dim_products)
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A few fact rows for a quick look."""
     return reports.preview_rows(warehouse(spark, folder).fact_sales, n)
@@ -264,6 +276,11 @@ def check_source_precedence(spark: SparkSession, folder: str, id: int | None = N
     return checks.check_source_precedence(warehouse(spark, folder), id)
 
 
+def cleansing_changes(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF) -> DataFrame:
+    """How many values of each bronze column cleansing filled, emptied or changed."""
+    return cleansing.cleansing_changes(warehouse(spark, folder).bronze, as_of)
+
+
 # -- delivered files ---------------------------------------------------------------
 
 def _csv_load(table: str):
@@ -292,6 +309,14 @@ def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return landing.manifest(landing_lines(spark, folder))
 
 
+def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that each delivery adds, removes or changes against the one before."""
+    return deliveries.delivery_changes(landing_lines(spark, folder))
+
+
+def trace_customers_to_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered lines that every customer's values came from, superseded ones included."""
+    return deliveries.trace_customers(landing_lines(spark, folder))
 
 def quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write every rejected delivered line, with its reason, to the quarantine table."""
@@ -331,6 +356,48 @@ def warehouse_full_refresh(
     return loads.full_refresh(new_store(spark, root), landing_lines(spark, folder), batch, as_of)
 
 
+def warehouse_setup(
+    spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, as_of: str = STANDARD_AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Fill a warehouse, set it up anew, and report every table before and after."""
+    store = new_store(spark, root)
+    loads.full_refresh(store, landing_lines(spark, folder), batch, as_of)
+    before = loads.table_counts(store)
+    loads.reset_warehouse(store)
+    after = {(layer, table): rows for layer, table, rows in loads.table_counts(store)}
+    rows = [(*key, n, tuple(key) in after, after.get(tuple(key))) for *key, n in before]
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, rows_before bigint, exists_after boolean, rows_after bigint"
+    )
+
+
+def gold_live_views(
+    spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None
+) -> DataFrame:
+    """Define the star schema once as views, load another batch, and show what the views hold.
+
+    Stage 1 is the state after the first load and stage 2 the one after the batch. Both loads
+    are stamped with their own time.
+    """
+    store = _store_over(spark, folder, root)
+    loads.load_silver(store)
+    define_gold_views(store)
+    rows = _view_totals(spark, store, 1)
+    loads.load_bronze(store, landing_lines(spark, folder), batch)
+    loads.load_silver(store)
+    rows += _view_totals(spark, store, 2)
+    return spark.createDataFrame(rows, "stage int, object_name string, row_count bigint, total_sales bigint")
+
+
+def _view_totals(spark: SparkSession, store: TableStore, stage: int) -> list[tuple]:
+    rows = []
+    for name in loads.GOLD_TABLES:
+        total = F.sum("sales") if name == "fact_sales" else F.lit(None).cast("bigint")
+        rows.append((stage, name, *spark.table(store.view_name("gold", name)).agg(F.count(F.lit(1)), total).first()))
+    return rows
+
+
 def load_restart_after_failure(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A silver load, a failing strict reload and a plain rerun, table by table."""
     return loads.restart_after_failure(_store_over(spark, folder, root))

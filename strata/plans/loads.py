@@ -4,7 +4,8 @@ Every table write goes through a ``TableStore``, so a failed write never damages
 published table: the new version is written first and the table is repointed only
 after success. Each load appends its per-table outcome (status, rows, duration and
 error) to the run log table ``audit.load_log``. Bad delivered lines are kept in
-``audit.quarantine``, replaced file by file, so a rerun does not duplicate them.
+``audit.quarantine``, one part per delivered file: a file that is delivered again replaces
+its own part and leaves the others where they are.
 """
 
 from __future__ import annotations
@@ -12,18 +13,18 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
-from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_ORDER, struct
+from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SILVER, SOURCE_ORDER, struct
 from strata.sources import csv_files, landing
-from strata.sources.store import TableStore
+from strata.sources.store import Staged, TableMismatch, TableStore
 
 LOG_SCHEMA = (
     "run_id string, layer string, table_name string, file_name string, status string, "
@@ -82,64 +83,78 @@ def _summary(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
 # -- setup ---------------------------------------------------------------------------
 
 def warehouse_setup(store: TableStore) -> None:
-    """Create the layers and empty typed bronze, log and quarantine tables if missing."""
+    """Create what is missing of the layers, the typed bronze and silver tables and the logs."""
     store.ensure_layers()
     for table in SOURCE_ORDER:
         store.create_empty("bronze", table, struct(BRONZE[table]), max_text_length=MAX_TEXT_LENGTH)
+        store.create_empty("silver", table, struct(SILVER[table]))
+    _create_logs(store)
+
+
+def _create_logs(store: TableStore) -> None:
     store.create_empty("audit", "load_log", struct(LOG_SCHEMA))
     store.create_empty("audit", "quarantine", struct(QUARANTINE_SCHEMA))
 
 
+def reset_warehouse(store: TableStore) -> None:
+    """Drop every table and view of bronze, silver and gold, and set the warehouse up anew.
+
+    The run log and the quarantine stay, as a record of what was loaded before.
+    """
+    store.reset_layers(("bronze", "silver", "gold"))
+    warehouse_setup(store)
+
+
 def attach_bronze(store: TableStore, folder: str) -> None:
     """Use the bronze Parquet tables in ``folder`` as the store's bronze layer, uncopied."""
     store.ensure_layers()
     for table in SOURCE_ORDER:
         store.attach("bronze", table, f"{folder.rstrip('/')}/{table}.parquet", struct(BRONZE[table]))
-    store.create_empty("audit", "load_log", struct(LOG_SCHEMA))
-    store.create_empty("audit", "quarantine", struct(QUARANTINE_SCHEMA))
+    _create_logs(store)
 
 
 # -- quarantine ----------------------------------------------------------------------
 
-def quarantine(store: TableStore, bad: DataFrame, files: Column) -> int:
-    """Replace the quarantined lines of the files ``files`` selects with ``bad``.
-
-    ``files`` is a condition on ``file_name``. Returns the number of bad lines.
-    """
-    return quarantine_many(store, [(bad, files)])[0]
+def _in_files(files: str) -> Column:
+    """Whether a line is from one of the files whose path holds ``files``."""
+    return F.concat(F.lit("/"), F.col("file_name")).contains(files)
 
 
-def quarantine_many(store: TableStore, batches: list[tuple[DataFrame, Column]]) -> list[int]:
-    """Replace the quarantined lines of each batch's files in one write.
+def quarantine(store: TableStore, bad: dict[str, DataFrame]) -> dict[str, int]:
+    """Replace the quarantined lines of some files; returns how many each key has now.
 
-    Returns the number of bad lines of each batch, counted while writing.
+    ``bad`` maps files to their bad lines. A key is a piece of the files' paths, such as
+    ``/batch_0001/source_crm/cust_info.csv`` for one file, ``/source_crm/cust_info.csv`` for
+    all files of a source or the empty text for all files. Each key is a part of the table.
+    Only a part that also holds other files' lines is written again, without these.
     """
     store.create_empty("audit", "quarantine", struct(QUARANTINE_SCHEMA))
-    if not batches:
-        return []
-    replaced = F.lit(False)
-    for _, files in batches:
-        replaced = replaced | files
-    merged = store.table("audit", "quarantine").where(~F.coalesce(replaced, F.lit(False)))
     columns = [c.split()[0] for c in QUARANTINE_SCHEMA.split(", ")]
-    seen = []
-    for bad, _ in batches:
-        obs = Observation(f"quarantined_{uuid.uuid4().hex[:12]}")
-        seen.append(obs)
-        merged = merged.unionByName(bad.select(*columns).observe(obs, F.count(F.lit(1)).alias("rows")))
-    store.replace("audit", "quarantine", merged)
-    return [int(obs.get["rows"]) for obs in seen]
+    added = {files: lines.select(*columns) for files, lines in bad.items()}
+    removed = []
+    for part, folder in store.parts("audit", "quarantine").items():
+        inside = [files for files in bad if files in part]
+        around = [files for files in bad if part in files and files != part]
+        if inside:
+            removed.append(part)
+        elif around:
+            rest = store.spark.read.schema(struct(QUARANTINE_SCHEMA)).parquet(folder)
+            for files in around:
+                rest = rest.where(~_in_files(files))
+            added[part] = rest
+    rows = store.replace_parts("audit", "quarantine", removed, added)
+    return {files: rows[files] for files in bad}
 
 
 def quarantine_all(store: TableStore, lines: DataFrame) -> DataFrame:
     """Quarantine every bad line of every delivered file; returns the quarantine table."""
-    quarantine(store, landing.bad_lines(lines), F.lit(True))
+    quarantine(store, {"": landing.bad_lines(lines)})
     return store.table("audit", "quarantine")
 
 
 def load_delivery(store: TableStore, lines: DataFrame, source: landing.Source) -> DataFrame:
     """Good rows of every delivered file of one source; its bad lines are quarantined."""
-    quarantine(store, landing.bad_lines(lines, source), F.col("file_name").endswith(source.suffix))
+    quarantine(store, {source.suffix: landing.bad_lines(lines, source)})
     return landing.good_rows(lines, source)
 
 
@@ -170,8 +185,8 @@ def load_bronze(
         file_name = f"{batch.rstrip('/')}{source.suffix}"
         if file_name in present:
             rows = landing.parse(lines.where(F.col("file_name") == file_name), source)
-            parsed[table] = (file_name, rows, F.col("file_name") == file_name)
-    return _load_parsed(store, parsed, max_rejected)
+            parsed[table] = (file_name, rows)
+    return _load_parsed(store, batch, parsed, max_rejected)
 
 
 def load_bronze_files(
@@ -191,8 +206,8 @@ def load_bronze_files(
         rows = csv_files.read_files(spark, pattern, source).select(
             F.col("file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "*"
         ).drop("file_path")
-        parsed[table] = (pattern, rows, F.col("file_name").contains(f"/{batch.rstrip('/')}{source.suffix}"))
-    return _load_parsed(store, parsed, max_rejected)
+        parsed[table] = (pattern, rows)
+    return _load_parsed(store, batch, parsed, max_rejected)
 
 
 def _exists(spark: SparkSession, pattern: str) -> bool:
@@ -205,20 +220,22 @@ def _exists(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
-def _load_parsed(store: TableStore, parsed: dict, max_rejected: int | None) -> DataFrame:
+def _load_parsed(store: TableStore, batch: str, parsed: dict, max_rejected: int | None) -> DataFrame:
     warehouse_setup(store)
     log = RunLog(store, "bronze")
-    loaded, rejects = [], []
+    batch_started = time.time()
+    loaded, rejects = [], {}
     failure = None
     for i, table in enumerate(SOURCE_ORDER):
         started = time.time()
         if table not in parsed:
             log.record(table, "missing", started)
             continue
-        file_name, rows, same_file = parsed[table]
+        file_name, rows = parsed[table]
         names = [n for n, _ in landing.SOURCES[table].fields]
+        good = rows.where(F.col("reason").isNull()).select(*names)
         try:
-            written = store.replace("bronze", table, rows.where(F.col("reason").isNull()).select(*names))
+            written = store.replace("bronze", table, good, checked=True)
         except Exception as exc:
             log.record(table, "failed", started, file_name=file_name, error=str(exc))
             for later in SOURCE_ORDER[i + 1:]:
@@ -226,14 +243,24 @@ def _load_parsed(store: TableStore, parsed: dict, max_rejected: int | None) -> D
             failure = LoadError(f"bronze load of {table} failed: {exc}", log.records)
             failure.__cause__ = exc
             break
-        loaded.append((table, file_name, written, started, time.time()))
-        rejects.append((rows.where(F.col("reason").isNotNull()), same_file))
+        files = f"/{batch.strip('/')}{landing.SOURCES[table].suffix}"
+        loaded.append((table, file_name, files, written, started, time.time()))
+        rejects[files] = rows.where(F.col("reason").isNotNull())
     # Bad lines of every loaded file are quarantined in one write.
-    rejected = quarantine_many(store, rejects) if rejects else []
-    for (table, file_name, written, started, ended), n_bad in zip(loaded, rejected):
+    rejected = {}
+    try:
+        rejected = quarantine(store, rejects) if rejects else {}
+    except Exception as exc:
+        log.record("quarantine", "failed", batch_started, error=str(exc))
+        failure = failure or LoadError(f"quarantine of {batch} failed: {exc}", log.records)
+        failure.__cause__ = failure.__cause__ or exc
+    for table, file_name, files, written, started, ended in loaded:
+        n_bad = rejected.get(files)
         log.record(table, "loaded", started, written, n_bad, file_name, ended=ended)
         if failure is None and max_rejected is not None and n_bad > max_rejected:
             failure = LoadError(f"{file_name} has {n_bad} bad lines, more than {max_rejected}", log.records)
+    total = sum(written for *_, written, _, _ in loaded)
+    log.record(None, "failed" if failure else "loaded", batch_started, total, sum(rejected.values()))
     log.flush()
     if failure is not None:
         raise failure
@@ -248,6 +275,22 @@ def _load_parsed(store: TableStore, parsed: dict, max_rejected: int | None) -> D
     )
 
 
+def replace_bronze(store: TableStore, table: str, rows: DataFrame) -> str:
+    """Replace a bronze table by ``rows`` if they fit its declared columns and text length.
+
+    Returns 'replaced' or 'refused'. A refusal is logged with its reason, writes nothing and
+    leaves the table's rows and types as they were.
+    """
+    log = RunLog(store, "bronze")
+    started = time.time()
+    try:
+        log.record(table, "replaced", started, store.replace("bronze", table, rows))
+    except TableMismatch as mismatch:
+        log.record(table, "refused", started, error=str(mismatch))
+    log.flush()
+    return log.records[0]["status"]
+
+
 def append_delivery(
     store: TableStore, lines: DataFrame, batch: str, table: str = "crm_sales_details"
 ) -> DataFrame:
@@ -259,18 +302,24 @@ def append_delivery(
     parsed = landing.parse(lines.where(F.col("file_name") == file_name), source)
     good = parsed.where(F.col("reason").isNull()).select(*[n for n, _ in source.fields])
     rows = store.append("bronze", table, good)
-    rejected = quarantine(store, parsed.where(F.col("reason").isNotNull()), F.col("file_name") == file_name)
-    log.record(table, "appended", started, rows, rejected, file_name)
+    files = f"/{file_name}"
+    rejected = quarantine(store, {files: parsed.where(F.col("reason").isNotNull())})
+    log.record(table, "appended", started, rows, rejected[files], file_name)
     log.flush()
     return store.table("bronze", table)
 
 
 # -- silver --------------------------------------------------------------------------
 
-def load_silver(store: TableStore, as_of: str | datetime = STANDARD_AS_OF, strict: bool = False) -> DataFrame:
+def current_time() -> str:
+    """The time of a load that names none, in UTC."""
+    return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def load_silver(store: TableStore, as_of: str | datetime | None = None, strict: bool = False) -> DataFrame:
     """Replace the six silver tables with the cleaned bronze tables, in source order.
 
-    Every row is stamped ``dwh_load_date = as_of``. With ``strict`` an impossible
+    Every row is stamped ``dwh_load_date = as_of``, by default the current time. With ``strict`` an impossible
     sales date fails the load. The first failing table stops the run: earlier
     tables stay refreshed, it and the later ones keep their previous rows, the
     error is logged and ``LoadError`` is raised. Returns table_name, status and
@@ -282,6 +331,7 @@ def load_silver(store: TableStore, as_of: str | datetime = STANDARD_AS_OF, stric
 
 
 def _load_silver(store: TableStore, as_of, strict: bool) -> list[dict]:
+    as_of = as_of or current_time()
     log = RunLog(store, "silver")
     batch_started = time.time()
     for i, table in enumerate(SOURCE_ORDER):
@@ -320,21 +370,29 @@ def publish_gold(store: TableStore, **join_options) -> DataFrame:
     w = Warehouse(silver_tables=snapshot.__getitem__, join_options=join_options)
     log = RunLog(store, "gold")
     started = time.time()
+    written = []
+
+    def stage(table: str, df: DataFrame) -> Staged:
+        staged = store.stage("gold", table, df)
+        written.append(time.time())
+        return staged
+
     try:
-        dc = store.stage("gold", "dim_customers", w.dim_customers)
-        dp = store.stage("gold", "dim_products", w.dim_products)
+        dc = stage("dim_customers", w.dim_customers)
+        dp = stage("dim_products", w.dim_products)
         fact = gold.fact_sales(
             snapshot["crm_sales_details"], store.read_staged(dc), store.read_staged(dp),
             customer_rows=dc.rows, product_rows=dp.rows, **join_options,
         )
-        fs = store.stage("gold", "fact_sales", fact)
+        fs = stage("fact_sales", fact)
         store.commit(dc, dp, fs)
     except Exception as exc:
         log.record(None, "failed", started, error=str(exc))
         log.flush()
         raise LoadError(f"gold publish failed: {exc}", log.records) from exc
-    for s in (dc, dp, fs):
-        log.record(s.table, "loaded", started, s.rows)
+    for s, begun, ended in zip((dc, dp, fs), [started, *written], written):
+        log.record(s.table, "loaded", begun, s.rows, ended=ended)
+    log.record(None, "loaded", started, dc.rows + dp.rows + fs.rows)
     log.flush()
     return _summary(
         store.spark, [(s.table, s.rows) for s in (dc, dp, fs)], "object_name string, row_count bigint"
@@ -360,7 +418,7 @@ def full_refresh(
     store: TableStore,
     lines: DataFrame | None,
     batch: str,
-    as_of: str | datetime = STANDARD_AS_OF,
+    as_of: str | datetime | None = None,
     delivery_root: str | None = None,
 ) -> DataFrame:
     """Delivered batch to gold: bronze, then silver, then gold; a failure stops the run.
@@ -376,11 +434,18 @@ def full_refresh(
         load_bronze(store, lines, batch)
     load_silver(store, as_of)
     publish_gold(store)
-    counts = []
-    for layer, tables in (("bronze", SOURCE_ORDER), ("silver", SOURCE_ORDER), ("gold", GOLD_TABLES)):
-        for table in tables:
-            counts.append((layer, table, store.table(layer, table).count()))
-    return _summary(store.spark, counts, "layer string, table_name string, row_count bigint")
+    return _summary(store.spark, table_counts(store), "layer string, table_name string, row_count bigint")
+
+
+def table_counts(store: TableStore) -> list[tuple[str, str, int]]:
+    """(layer, table, rows) of every bronze, silver and gold table that exists."""
+    layers = (("bronze", SOURCE_ORDER), ("silver", SOURCE_ORDER), ("gold", GOLD_TABLES))
+    return [
+        (layer, table, store.table(layer, table).count())
+        for layer, tables in layers
+        for table in tables
+        if store.exists(layer, table)
+    ]
 
 
 def restart_after_failure(store: TableStore) -> DataFrame:

@@ -293,3 +293,54 @@ def product_version_history(versions: DataFrame) -> DataFrame:
         F.col("prd_end_dt").isNull().alias("is_current"),
         (F.datediff("prd_end_dt", start) + 1).alias("valid_days"),
     )
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later month.
+
+    Rows without a customer or an order date don't count. Returns cohort_month (first day),
+    months_since, cohort_size, customers and retention, their share of the cohort.
+    """
+    month = F.trunc("order_date", "month")
+    # A customer's months are few, so they travel together and need no join with the first.
+    months = (
+        fact.where("customer_key IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("customer_key")
+        .agg(F.collect_set(month).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    )
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    bought = months.groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return bought.select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        "customers",
+        (F.col("customers") / size).alias("retention"),
+    )
+
+
+def gross_margin_by_product(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Each sold product's sales against its present cost.
+
+    Fact rows without a product, sales or quantity don't count. margin is what sales leave
+    after cost and may be negative; margin_share is its part of the sales, NULL without any.
+    """
+    sold = (
+        fact.where("product_key IS NOT NULL AND sales IS NOT NULL AND quantity IS NOT NULL")
+        .groupBy(F.col("product_key").alias("sold_key"))
+        .agg(sum_or_zero("quantity"), sum_or_zero("sales"))
+    )
+    cost = F.col("total_quantity") * F.col("cost")
+    margin = F.col("total_sales") - F.col("total_cost")
+    return (
+        sold.join(dim_products, F.col("sold_key") == F.col("product_key"))
+        .withColumn("total_cost", cost)
+        .withColumn("margin", margin)
+        .select(
+            "product_id", "product_number", "product_name", "category", "subcategory",
+            "total_quantity", "total_sales", "total_cost", "margin",
+            F.try_divide("margin", "total_sales").alias("margin_share"),
+        )
+    )

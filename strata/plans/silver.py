@@ -3,7 +3,8 @@
 Every transform is ``DataFrame -> DataFrame`` over one bronze table and reads no
 other silver table, so the six can be refreshed independently. Only customers are
 shuffled (to keep one row per id) and products (to derive version end dates); the
-other four are single map-only passes.
+other four are single map-only passes. Columns named in ``keep``, such as a line's file
+and number or the delivered values, are carried in front of the cleaned ones.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from strata.functions import (
 )
 from strata.functions.dates import not_after
 from strata.operators.history import DEFAULT_HOT_GROUP_ROWS, latest_per_key, with_validity_end
+from strata.schemas import BRONZE, column_names
 
 #: Run date of reproducible loads; production runs pass their own ``as_of``.
 STANDARD_AS_OF = "2026-01-01 00:00:00"
@@ -38,6 +40,17 @@ PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"
 COUNTRY = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
 
+#: Customer columns as delivered, and the order in which equally new rows are told apart.
+CUSTOMER_COLUMNS = tuple(column_names(BRONZE["crm_cust_info"]))
+CUSTOMER_TIES = tuple(c for c in CUSTOMER_COLUMNS if c not in ("cst_id", "cst_create_date"))
+
+#: How the keys of the ERP sources are aligned to customer keys.
+KEY_RULES = {
+    "erp_cust_az12": lambda key: strip_prefix(key, "NAS"),
+    "erp_loc_a101": lambda key: strip_separator(key, "AW-"),
+}
+
+
 def as_of_timestamp(as_of: str | datetime) -> Column:
     """The run's load time as a timestamp_ntz literal."""
     if isinstance(as_of, datetime):
@@ -49,7 +62,9 @@ def _stamp(df: DataFrame, as_of: str | datetime) -> DataFrame:
     return df.withColumn("dwh_load_date", as_of_timestamp(as_of))
 
 
-def silver_customers(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF) -> DataFrame:
+def silver_customers(
+    bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Customers: one row per id (the newest), names trimmed, codes decoded.
 
     Rows without an id are dropped. The newest row has the latest create date (a
@@ -60,9 +75,10 @@ def silver_customers(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF)
         bronze,
         key="cst_id",
         newest_by="cst_create_date",
-        ties=["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"],
+        ties=CUSTOMER_TIES,
     )
     cleaned = latest.select(
+        *keep,
         "cst_id",
         "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -95,11 +111,14 @@ def product_versions(bronze: DataFrame, hot_rows: int = DEFAULT_HOT_GROUP_ROWS)
     return versions.drop("source_end_dt")
 
 
-def silver_products(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF) -> DataFrame:
+def silver_products(
+    bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Product versions: key split into category id and product number, cost
     defaulted to 0, line decoded, start and derived end as dates. Every row is kept."""
     versions = product_versions(bronze)
     cleaned = versions.select(
+        *keep,
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
@@ -121,8 +140,7 @@ def silver_sales(
     """Order lines: integer dates read as dates, sales and price repaired.
 
     Both repairs read the raw row. With ``strict`` an eight-digit date that names no
-    calendar day fails the query instead of becoming NULL. Columns named in ``keep``
-    (such as a line's file and number) are carried in front.
+    calendar day fails the query instead of becoming NULL.
     """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     cleaned = bronze.select(
@@ -140,31 +158,38 @@ def silver_sales(
     return _stamp(cleaned, as_of)
 
 
-def silver_demographics(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF) -> DataFrame:
+def silver_demographics(
+    bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """ERP demographics: ``NAS`` key prefix removed once, future birth dates dropped,
     gender standardised. Repeated keys are kept."""
     run_date = as_of_timestamp(as_of).cast("date")
     cleaned = bronze.select(
-        strip_prefix("cid", "NAS").alias("cid"),
+        *keep,
+        KEY_RULES["erp_cust_az12"]("cid").alias("cid"),
         not_after("bdate", run_date).alias("bdate"),
         decode("gen", ERP_GENDER).alias("gen"),
     )
     return _stamp(cleaned, as_of)
 
 
-def silver_locations(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF) -> DataFrame:
+def silver_locations(
+    bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """ERP countries: hyphens removed from ``AW-`` keys, country codes spelled out,
     blanks made ``n/a``; other names are trimmed and keep their case."""
     trimmed = trim_spaces("cntry")
     blank = F.col("cntry").isNull() | (trimmed == "")
     country = decode("cntry", COUNTRY, passthrough=F.when(blank, F.lit("n/a")).otherwise(trimmed))
-    cleaned = bronze.select(strip_separator("cid", "AW-").alias("cid"), country.alias("cntry"))
+    cleaned = bronze.select(*keep, KEY_RULES["erp_loc_a101"]("cid").alias("cid"), country.alias("cntry"))
     return _stamp(cleaned, as_of)
 
 
-def silver_categories(bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF) -> DataFrame:
+def silver_categories(
+    bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The category lookup, copied unchanged."""
-    return _stamp(bronze.select("id", "cat", "subcat", "maintenance"), as_of)
+    return _stamp(bronze.select(*keep, "id", "cat", "subcat", "maintenance"), as_of)
 
 
 #: Silver transform of each bronze table.

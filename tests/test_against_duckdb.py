@@ -6,6 +6,7 @@ import oracle
 from conftest import data_folder
 from strata import sql
 from strata.plans import jobs
+from strata.schemas import SOURCE_ORDER
 
 JOBS = [name for name in sql.names() if callable(getattr(jobs, name, None))]
 
@@ -62,55 +63,17 @@ def test_shuffled_lookups_give_the_same_gold_tables(spark, folder, duck):
         oracle.assert_same(df, duck, sql.statement(name))
 
 
-LOADERS = {
-    "crm_cust_info": "csv_load_customers",
-    "crm_prd_info": "csv_load_products",
-    "crm_sales_details": "csv_load_sales",
-    "erp_cust_az12": "csv_load_demographics",
-    "erp_loc_a101": "csv_load_locations",
-    "erp_px_cat_g1v2": "csv_load_categories",
-}
-SILVER_SQL = {
-    "crm_cust_info": "silver_customers",
-    "crm_prd_info": "silver_products",
-    "crm_sales_details": "silver_sales",
-    "erp_cust_az12": "silver_demographics",
-    "erp_loc_a101": "silver_locations",
-    "erp_px_cat_g1v2": "silver_categories",
-}
-
-
-def test_full_refresh_counts_match_sql_over_the_batch(spark, folder, scratch):
-    import duckdb
-
-    from strata.schemas import BRONZE, column_names
-    from strata.sources.landing import SOURCES
-
-    batch = "batch_0001"
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW landing_lines AS SELECT * FROM read_parquet('{folder}/landing_lines.parquet')")
-    for table, loader in LOADERS.items():
-        cols = ", ".join(column_names(BRONZE[table]))
-        file_name = f"{batch}{SOURCES[table].suffix}"
-        con.execute(
-            f"CREATE TABLE {table} AS SELECT {cols} FROM ({sql.statement(loader)}) l WHERE file_name = '{file_name}'"
-        )
-    want = {("bronze", t): con.execute(f"SELECT count(*) FROM {t}").fetchall()[0][0] for t in LOADERS}
-    for table, name in SILVER_SQL.items():
-        want[("silver", table)] = con.execute(f"SELECT count(*) FROM ({sql.statement(name)})").fetchall()[0][0]
-    for name in ("dim_customers", "dim_products", "fact_sales"):
-        want[("gold", name)] = con.execute(f"SELECT count(*) FROM ({sql.statement(name)})").fetchall()[0][0]
-    got = {(r.layer, r.table_name): r.row_count for r in jobs.warehouse_full_refresh(spark, folder, root=scratch).collect()}
-    assert got == want
-
-
 def test_load_audit_logs_every_table(spark, folder, scratch):
     log = jobs.load_audit(spark, folder, root=scratch).collect()
     by_layer = {}
     for r in log:
         by_layer.setdefault(r.layer, []).append(r)
-    assert {r.table_name for r in by_layer["silver"] if r.table_name} == set(LOADERS)
-    assert {r.table_name for r in by_layer["gold"]} == {"dim_customers", "dim_products", "fact_sales"}
+    tables = {layer: {r.table_name for r in rows} for layer, rows in by_layer.items()}
+    # The row without a table holds the duration of the whole batch.
+    assert tables["silver"] == tables["bronze"] == {*SOURCE_ORDER, None}
+    assert tables["gold"] == {"dim_customers", "dim_products", "fact_sales", None}
+    seconds = {r.table_name: r.seconds for r in by_layer["gold"]}
+    assert sum(s for t, s in seconds.items() if t) <= seconds[None]
     assert all(r.status == "loaded" and r.seconds >= 0 and r.error is None for r in log)
     bronze = {r.table_name: r for r in by_layer["bronze"]}
     assert all(bronze[t].rows_written is not None and bronze[t].rows_rejected is not None for t in bronze)

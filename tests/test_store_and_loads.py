@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_folder
 from strata.plans import jobs, loads
 from strata.plans.jobs import landing_lines
-from strata.sources.store import TableStore
+from strata.sources.store import TableMismatch, TableStore
 
 
 def test_failed_write_leaves_old_rows_readable(spark, scratch):
@@ -19,7 +19,7 @@ def test_failed_write_leaves_old_rows_readable(spark, scratch):
     with pytest.raises(Exception, match="boom"):
         store.replace("silver", "t", broken)
     assert sorted(r.a for r in store.table("silver", "t").collect()) == [1, 2]
-    assert sorted(r.a for r in spark.table("silver.t").collect()) == [1, 2]
+    assert sorted(r.a for r in spark.table(store.view_name("silver", "t")).collect()) == [1, 2]
 
 
 def test_append_keeps_existing_rows_and_matches_by_name(spark, scratch):
@@ -221,10 +221,10 @@ def test_failed_bronze_write_stops_the_load_and_skips_the_rest(spark, scratch):
     before = store.version("bronze", "crm_prd_info")
     original = store.replace
 
-    def failing(layer, table, df):
+    def failing(layer, table, df, **options):
         if table == "crm_prd_info":
             raise RuntimeError("storage unavailable")
-        return original(layer, table, df)
+        return original(layer, table, df, **options)
 
     store.replace = failing
     with pytest.raises(loads.LoadError) as err:
@@ -262,8 +262,97 @@ def test_an_unreadable_commit_record_raises(spark, scratch):
         TableStore.open(spark, scratch)
 
 
-def test_a_table_keeps_its_column_types(spark, scratch):
+@pytest.mark.parametrize(
+    "columns",
+    ["cast(id AS string) AS id, 'x' AS name", "id", "id, 'x' AS name, 1 AS more", f"id, '{'y' * 6}' AS name"],
+    ids=["other type", "missing column", "extra column", "long text"],
+)
+def test_rows_that_do_not_fit_are_refused_before_anything_is_written(spark, scratch, columns):
     store = TableStore(spark, scratch)
-    store.replace("silver", "numbers", spark.range(3))
-    with pytest.raises(TypeError):
-        store.replace("silver", "numbers", spark.range(3).selectExpr("cast(id AS string) AS id"))
+    store.create_empty("silver", "t", spark.range(0).selectExpr("id", "'x' AS name").schema, max_text_length=5)
+    store.replace("silver", "t", spark.range(3).selectExpr("'abcde' AS name", "id"))
+    before = sorted(os.listdir(f"{scratch}/silver/t"))
+    with pytest.raises(TableMismatch):
+        store.replace("silver", "t", spark.range(9).selectExpr(*columns.split(", ")))
+    assert sorted(os.listdir(f"{scratch}/silver/t")) == before
+    assert store.table("silver", "t").columns == ["id", "name"]
+    assert sorted(map(tuple, store.table("silver", "t").collect())) == [(i, "abcde") for i in range(3)]
+
+
+def test_stores_keep_their_names_apart(spark, scratch):
+    one, other = TableStore(spark, f"{scratch}/a/store"), TableStore(spark, f"{scratch}/b/store")
+    one.replace("silver", "t", spark.range(1))
+    other.replace("silver", "t", spark.range(2))
+    other.reset_layers()
+    assert spark.table(one.view_name("silver", "t")).count() == 1
+    assert not other.exists("silver", "t") and not spark.catalog.tableExists(other.view_name("silver", "t"))
+
+
+def test_reset_leaves_empty_typed_tables_and_the_next_refresh_equals_the_first(spark, scratch):
+    folder = data_folder("sf0.001")
+    store = TableStore.open(spark, scratch)
+    lines = landing_lines(spark, folder)
+    first = loads.full_refresh(store, lines, "batch_0001", "2026-01-01 00:00:00").collect()
+    types = {(layer, t): store.table(layer, t).dtypes for layer in ("bronze", "silver") for t in store.tables(layer)}
+    spark.sql(f"CREATE VIEW {store.view_name('gold', 'leftover')} AS SELECT 1 AS one")
+    for _ in range(2):
+        loads.reset_warehouse(store)
+        reopened = TableStore.open(spark, scratch)
+        for current in (store, reopened):
+            assert not current.tables("gold")
+            assert {key: current.table(*key).dtypes for key in types} == types
+            assert all(current.table(*key).isEmpty() for key in types)
+        assert not spark.catalog.tableExists(store.view_name("gold", "leftover"))
+    assert loads.full_refresh(store, lines, "batch_0001", "2026-01-01 00:00:00").collect() == first
+
+
+def made_up_file(spark, name, rows):
+    """A delivered location file, made up for the test; 'bad' is a line without a comma."""
+    lines = ["cid,cntry", *rows]
+    return spark.createDataFrame([(name, i, line) for i, line in enumerate(lines, 1)], "file_name string, line_no bigint, line string")
+
+
+def test_a_file_delivered_again_replaces_its_rows_and_its_bad_lines_only(spark, scratch):
+    store = TableStore.open(spark, scratch)
+    first, second = "b1/source_erp/LOC_A101.csv", "b2/source_erp/LOC_A101.csv"
+    loads.quarantine_all(store, made_up_file(spark, first, ["bad one"]).union(made_up_file(spark, second, ["bad two"])))
+
+    def state():
+        quarantined = sorted((r.file_name, r.line) for r in store.table("audit", "quarantine").collect())
+        return quarantined, sorted(r.cid for r in store.table("bronze", "erp_loc_a101").collect())
+
+    loads.load_bronze(store, made_up_file(spark, first, ["AW-1,DE", "bad three", "bad four"]), "b1")
+    assert state() == ([(first, "bad four"), (first, "bad three"), (second, "bad two")], ["AW-1"])
+    again = made_up_file(spark, first, ["AW-2,DE", "AW-3,US", "bad five"])
+    for _ in range(2):
+        loads.load_bronze(store, again, "b1")
+        assert state() == ([(first, "bad five"), (second, "bad two")], ["AW-2", "AW-3"])
+        store = TableStore.open(spark, scratch)
+    log = store.table("audit", "load_log").where("layer = 'bronze' AND table_name IS NULL").collect()
+    assert len(log) == 3 and all(r.seconds > 0 and r.status == "loaded" for r in log)
+
+
+def test_a_failed_quarantine_is_logged(spark, scratch):
+    store = TableStore(spark, scratch)
+    loads.warehouse_setup(store)
+
+    def failing(*_):
+        raise RuntimeError("storage unavailable")
+
+    store.replace_parts = failing
+    with pytest.raises(loads.LoadError, match="storage unavailable"):
+        loads.load_bronze(store, made_up_file(spark, "b1/source_erp/LOC_A101.csv", ["AW-1,DE"]), "b1")
+    log = {r.table_name: r.status for r in store.table("audit", "load_log").collect()}
+    assert log["erp_loc_a101"] == "loaded" and log["quarantine"] == log[None] == "failed"
+
+
+def test_loads_without_a_time_take_the_current_one(spark, scratch):
+    store = TableStore(spark, scratch)
+    loads.warehouse_setup(store)
+    today = dt.datetime.now(dt.UTC).date()
+    births = [("A", today - dt.timedelta(days=2), "M"), ("B", today + dt.timedelta(days=2), "F")]
+    store.replace("bronze", "erp_cust_az12", spark.createDataFrame(births, "cid string, bdate date, gen string"))
+    loads.load_silver(store)
+    rows = {r.cid: r for r in store.table("silver", "erp_cust_az12").collect()}
+    assert rows["A"].bdate == births[0][1] and rows["B"].bdate is None
+    assert abs(rows["A"].dwh_load_date - dt.datetime.now(dt.UTC).replace(tzinfo=None)) < dt.timedelta(minutes=10)
