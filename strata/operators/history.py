@@ -77,7 +77,8 @@ def unpack_winner(best: DataFrame, columns: Sequence[str], key: str, winner: str
 
 #: A version group with at least this many rows is cut into ranges of its start time.
 DEFAULT_HOT_GROUP_ROWS = 1_000_000
-#: At most this many hot groups are cut; at most this many ranges per hot group.
+#: The largest groups, up to this many, are cut into ranges. Any other group holds less than
+#: a thousandth of the rows.
 MAX_HOT_GROUPS = 1_000
 RANGES_PER_HOT_GROUP = 64
 

@@ -22,7 +22,8 @@ _WIDTH = {
 }
 #: A key with at least this many rows on the probe side is split across tasks.
 DEFAULT_HOT_ROWS = 1_000_000
-#: At most this many hot keys are split; any others go through the plain shuffle.
+#: The most frequent keys, up to this many, are split. Any other key holds less than a
+#: thousandth of the rows, which the plain shuffle can take.
 DEFAULT_MAX_HOT_KEYS = 1_000
 #: Upper bound on the pieces one hot key is cut into.
 MAX_SALT = 4_096

@@ -112,17 +112,14 @@ def unmatched_keys(
         .where(F.col("__parent_key").isNotNull())
         .distinct()
     )
-    orphans = lookup_join(
-        child.where(F.col(child_column).isNotNull()),
-        parents,
-        key_of(child_column),
-        F.col("__parent_key"),
-        "left_anti",
+    # Rows are folded to one per key before the join, so a frequent key costs no more there.
+    keys = (
+        child.where(F.col(child_column).isNotNull())
+        .groupBy(key_of(child_column).alias("__child_key"))
+        .agg(F.min(F.col(child_column)).cast("string").alias("child_key"), F.count(F.lit(1)).alias("row_count"))
     )
-    return orphans.groupBy(key_of(child_column).alias("__child_key")).agg(
-        F.min(F.col(child_column)).cast("string").alias("child_key"),
-        F.count(F.lit(1)).alias("row_count"),
-    ).select(F.lit(check_name).alias("check_name"), "child_key", "row_count")
+    orphans = lookup_join(keys, parents, F.col("__child_key"), F.col("__parent_key"), "left_anti")
+    return orphans.select(F.lit(check_name).alias("check_name"), "child_key", "row_count")
 
 
 def check_orphans(w: Warehouse) -> DataFrame:
@@ -138,10 +135,10 @@ def check_orphans(w: Warehouse) -> DataFrame:
 
 def orphan_products_not_in(w: Warehouse) -> DataFrame:
     """Sales product keys ``NOT IN`` the silver product keys, with SQL's NULL rules."""
-    rows = not_in(w.bronze("crm_sales_details"), norm("sls_prd_key"), w.silver("crm_prd_info"), norm("prd_key"))
-    return rows.groupBy(norm("sls_prd_key").alias("__key")).agg(
+    sold = w.bronze("crm_sales_details").groupBy(norm("sls_prd_key").alias("__key")).agg(
         F.min("sls_prd_key").alias("sls_prd_key")
-    ).select("sls_prd_key")
+    )
+    return not_in(sold, F.col("__key"), w.silver("crm_prd_info"), norm("prd_key")).select("sls_prd_key")
 
 
 def check_non_negative(w: Warehouse) -> DataFrame:
@@ -167,18 +164,15 @@ def check_sales_date_order(w: Warehouse) -> DataFrame:
 
 def check_int_date(w: Warehouse) -> DataFrame:
     """Integer dates that are zero, negative or not eight characters long."""
-    sales = w.bronze("crm_sales_details")
-    frames = []
-    for name in INT_DATE_COLUMNS:
-        c = F.col(name)
-        bad = c.isNotNull() & ((c <= 0) | (F.length(c.cast("string")) != 8))
-        frames.append(
-            sales.where(bad)
-            .groupBy(F.nullif(c, F.lit(0)).alias("value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("column_name"), "value", "row_count")
-        )
-    return union_all(frames)
+    columns = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("c")) for name in INT_DATE_COLUMNS]
+    c = F.col("c")
+    return (
+        w.bronze("crm_sales_details")
+        .select(F.inline(F.array(*columns)))
+        .where(c.isNotNull() & ((c <= 0) | (F.length(c.cast("string")) != 8)))
+        .groupBy("column_name", F.nullif(c, F.lit(0)).alias("value"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
 
 
 def check_sales_equation(w: Warehouse) -> DataFrame:
