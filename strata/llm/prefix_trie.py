@@ -12,7 +12,8 @@ Equal conversations are one path with a count, so copies never fill a container.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ from strata.operators.joins import lookup_join
 CONTAINER_PATHS = 1_000
 #: Bytes that name a turn in a path: a digest of role and text, then the text's size.
 BLOCK = 24
+#: Nodes that a task hands over at a time.
+NODES_PER_BATCH = 10_000
 #: Consecutive ids that are joined to one piece of text before they are hashed.
 IDS_PER_PIECE = 1 << 16
 
@@ -98,15 +101,14 @@ def _common_depth(one: bytes, other: bytes, depth: int) -> int:
     return depth
 
 
-def _sweep(container: pd.DataFrame) -> pd.DataFrame:
-    """The nodes of one container, from its head down.
+def _sweep(top: int, paths: Iterable[tuple]) -> list[tuple]:
+    """The nodes of the container that starts at depth ``top``, from its head down.
 
     Sorted paths visit the trie in depth-first order: the nodes of a path that the one
     before it has too are open already, the rest are new.
     """
     nodes, branch, previous = [], [], b""
-    top = int(container["top"].iat[0])
-    for row in container.sort_values("path").itertuples(index=False):
+    for row in paths:
         depth = len(row.path) // BLOCK
         del branch[_common_depth(previous, row.path, top) + 1 - top :]
         for level in range(top + len(branch), depth + 1):
@@ -128,13 +130,24 @@ def _sweep(container: pd.DataFrame) -> pd.DataFrame:
             above[4] += 1
             above[5] += node[5]
             above[6] += node[6]
-    head = container["path"].iat[0][: max(0, top - 1) * BLOCK]
-    rows = [
+    head = previous[: max(0, top - 1) * BLOCK]
+    return [
         (node[2], node[0], nodes[node[1]][2] if node[1] >= 0 else None, *node[3:7], node[8], None if node[1] >= 0 else head)
         for node in nodes
     ]
-    names = [column.split()[0] for column in _NODE.split(", ")]
-    return pd.DataFrame(rows, columns=[*names, "head"]).astype({"parent_conv_id": "Int64"})
+
+
+def _sweep_containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nodes of all containers of a partition, whose paths arrive container by container."""
+    names = [*(column.split()[0] for column in _NODE.split(", ")), "head"]
+    paths = (row for batch in batches for row in batch.itertuples(index=False))
+    nodes = []
+    for (top, _), inside in groupby(paths, key=lambda row: (row.top, row.container)):
+        nodes += _sweep(top, inside)
+        if len(nodes) >= NODES_PER_BATCH:
+            yield pd.DataFrame(nodes, columns=names).astype({"parent_conv_id": "Int64"})
+            nodes = []
+    yield pd.DataFrame(nodes, columns=names).astype({"parent_conv_id": "Int64"})
 
 
 def _burst(paths: DataFrame, container_paths: int) -> tuple[DataFrame, DataFrame]:
@@ -244,8 +257,9 @@ def prefix_trie(
     placed, ended = _burst(paths, container_paths)
     swept = settled(
         placed.withColumn("container", _prefix(F.col("path"), F.col("top")))
-        .groupBy("top", "container")
-        .applyInPandas(_sweep, f"{_NODE}, head binary")
+        .repartition("top", "container")
+        .sortWithinPartitions("top", "container", "path")
+        .mapInPandas(_sweep_containers, f"{_NODE}, head binary")
     )
     inner = swept.filter("head IS NULL").drop("head")
     tops = swept.filter("head IS NOT NULL").drop("parent_conv_id")
