@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import checks, cleansing, deliveries, loads, reports, silver
+from strata.plans.customer_history import HISTORY, merge_customers
+from strata.plans.customer_history import TABLE as HISTORY_TABLE
 from strata.plans.live_views import define_gold_views
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
+from strata.schemas import struct
 from strata.session import work_dir
 from strata.sources import landing
 from strata.sources.bronze import read_table
@@ -206,6 +209,11 @@ def gross_margin_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gross_margin_by_product(w.fact_sales, w.dim_products)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, for bundles and recommendations."""
+    return reports.products_bought_together(warehouse(spark, folder).bronze("crm_sales_details"))
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A few fact rows for a quick look."""
     return reports.preview_rows(warehouse(spark, folder).fact_sales, n)
@@ -390,6 +398,17 @@ def gold_live_views(
     return spark.createDataFrame(rows, "stage int, object_name string, row_count bigint, total_sales bigint")
 
 
+def customer_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the customers of every delivered batch, one after another, into their history."""
+    store = new_store(spark, root)
+    rows = landing.good_rows(landing_lines(spark, folder), landing.SOURCES["crm_cust_info"])
+    rows = rows.withColumn("batch", deliveries.batch_of("file_name")).drop("file_name", "line_no")
+    for (batch,) in rows.select("batch").distinct().orderBy("batch").collect():
+        merge_customers(store, rows.where(F.col("batch") == batch).drop("batch"), batch)
+    store.create_empty(*HISTORY_TABLE, struct(HISTORY))
+    return store.table(*HISTORY_TABLE)
+
+
 def _view_totals(spark: SparkSession, store: TableStore, stage: int) -> list[tuple]:
     rows = []
     for name in loads.GOLD_TABLES:

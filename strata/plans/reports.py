@@ -344,3 +344,36 @@ def gross_margin_by_product(fact: DataFrame, dim_products: DataFrame) -> DataFra
             F.try_divide("margin", "total_sales").alias("margin_share"),
         )
     )
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than chance.
+
+    ``sales`` are raw order lines. Products are told apart ignoring case and trailing spaces
+    and count once per order. Returns product_a and product_b (in that order), orders_together,
+    orders_a, orders_b and lift, the shared orders relative to what chance would give.
+    """
+    baskets = (
+        sales.where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL")
+        .groupBy("sls_ord_num")
+        .agg(F.sort_array(F.collect_set(norm("sls_prd_key"))).alias("products"))
+    )
+    orders = baskets.count()
+    products = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    sold = products.groupBy("product_a").agg(line_count("orders_a"))
+    # A basket is laid out product by product, so a large one never becomes one large row.
+    others = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = (
+        products.select("product_a", F.explode(others).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(line_count("orders_together"))
+    )
+    by_b = sold.select(F.col("product_a").alias("sold_b"), F.col("orders_a").alias("orders_b"))
+    by_a = sold.select(F.col("product_a").alias("sold_a"), "orders_a")
+    counted = lookup_join(pairs, by_a, F.col("product_a"), F.col("sold_a"), "inner")
+    counted = lookup_join(counted, by_b, F.col("product_b"), F.col("sold_b"), "inner")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return counted.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together").cast("double") * orders / chance).alias("lift"),
+    )
