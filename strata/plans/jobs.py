@@ -13,13 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import checks, cleansing, deliveries, loads, reports, silver
+from strata.plans import checks, cleansing, corrections, deliveries, forecast, loads, reports, silver
 from strata.plans.customer_history import HISTORY, merge_customers
 from strata.plans.customer_history import TABLE as HISTORY_TABLE
 from strata.plans.live_views import define_gold_views
 from strata.plans.silver import STANDARD_AS_OF
 from strata.plans.warehouse import Warehouse
-from strata.schemas import struct
+from strata.schemas import SOURCE_ORDER, struct
 from strata.session import work_dir
 from strata.sources import landing
 from strata.sources.bronze import read_table
@@ -27,6 +27,8 @@ from strata.sources.store import TableStore
 from strata.streaming import landing_sales, latest_customers
 
 STANDARD_BATCH = "batch_0001"
+#: Country names that the standard cleaning keeps as delivered, with their common labels.
+FURTHER_COUNTRIES = {"UK": "United Kingdom", "FRANCE": "France", "ÖSTERREICH": "Austria", "ESPAÑA": "Spain"}
 
 
 def warehouse(spark: SparkSession, folder: str, as_of: str = STANDARD_AS_OF) -> Warehouse:
@@ -209,6 +211,12 @@ def gross_margin_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gross_margin_by_product(w.fact_sales, w.dim_products)
 
 
+def forecast_revenue(spark: SparkSession, folder: str, from_month: str = "2026-01-01") -> DataFrame:
+    """Every category's expected revenue in the twelve months from ``from_month`` on."""
+    w = warehouse(spark, folder)
+    return forecast.forecast_revenue(w.fact_sales, w.dim_products, from_month)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products in the same order, for bundles and recommendations."""
     return reports.products_bought_together(warehouse(spark, folder).bronze("crm_sales_details"))
@@ -432,6 +440,50 @@ def append_sales_delivery(
     return loads.append_delivery(store, landing_lines(spark, folder), batch)
 
 
+def _published_store(spark: SparkSession, folder: str, as_of: str, root: str | None) -> TableStore:
+    """A store over the bronze tables in ``folder`` with silver loaded and gold published."""
+    store = _store_over(spark, folder, root)
+    loads.load_silver(store, as_of)
+    loads.publish_gold(store)
+    return store
+
+
+def gold_incremental_refresh(
+    spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, as_of: str = STANDARD_AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish gold, then add one sales delivery to the written fact and its monthly summary."""
+    store = _published_store(spark, folder, as_of, root)
+    corrections.summarise_months(store)
+    return corrections.add_sales(store, landing_lines(spark, folder), batch, as_of)
+
+
+def erase_customers(
+    spark: SparkSession, folder: str, ids: DataFrame | None = None, as_of: str = STANDARD_AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Fill a warehouse and erase customers from all of it, by default those whose id ends in 0."""
+    store = _store_over(spark, folder, root)
+    if ids is None:
+        ids = store.table("bronze", "crm_cust_info").where("cst_id % 10 = 0").select("cst_id")
+    for table in SOURCE_ORDER:
+        # Erasing rewrites tables of the store, never the folder that was handed in.
+        store.replace("bronze", table, store.table("bronze", table))
+    loads.quarantine_all(store, landing_lines(spark, folder))
+    loads.load_silver(store, as_of)
+    loads.publish_gold(store)
+    return corrections.erase_customers(store, ids, as_of)
+
+
+def reprocess_changed_rule(
+    spark: SparkSession, folder: str, countries: dict[str, str] | None = None, as_of: str = STANDARD_AS_OF,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish gold, change the country rule, and show what moved between countries."""
+    store = _published_store(spark, folder, as_of, root)
+    return corrections.relabel_countries(store, FURTHER_COUNTRIES if countries is None else countries, as_of)
+
+
 def load_audit(
     spark: SparkSession, folder: str, batch: str = STANDARD_BATCH, root: str | None = None
 ) -> DataFrame:

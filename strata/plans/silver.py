@@ -9,6 +9,7 @@ and number or the delivered values, are carried in front of the cleaned ones.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -174,13 +175,18 @@ def silver_demographics(
 
 
 def silver_locations(
-    bronze: DataFrame, as_of: str | datetime = STANDARD_AS_OF, keep: tuple[str, ...] = ()
+    bronze: DataFrame,
+    as_of: str | datetime = STANDARD_AS_OF,
+    keep: tuple[str, ...] = (),
+    countries: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """ERP countries: hyphens removed from ``AW-`` keys, country codes spelled out,
-    blanks made ``n/a``; other names are trimmed and keep their case."""
+    blanks made ``n/a``; other names are trimmed and keep their case. ``countries`` gives
+    labels to further spellings, or other labels to known ones."""
     trimmed = trim_spaces("cntry")
     blank = F.col("cntry").isNull() | (trimmed == "")
-    country = decode("cntry", COUNTRY, passthrough=F.when(blank, F.lit("n/a")).otherwise(trimmed))
+    labels = {**COUNTRY, **{text.upper(): label for text, label in (countries or {}).items()}}
+    country = decode("cntry", labels, passthrough=F.when(blank, F.lit("n/a")).otherwise(trimmed))
     cleaned = bronze.select(*keep, KEY_RULES["erp_loc_a101"]("cid").alias("cid"), country.alias("cntry"))
     return _stamp(cleaned, as_of)
 

@@ -15,8 +15,8 @@ A table can be kept in named parts, such as one per delivered file; ``replace_pa
 exchanges some of them and leaves the rest where they are. A durable store also appends a commit record under
 ``<root>/_commits`` each time tables are repointed, after their data is written, so
 ``TableStore.open`` can rebuild the current tables in a later session; versions that
-were written but never committed are ignored. The store never deletes anything: old
-versions stay until an operator removes them.
+were written but never committed are ignored. Old versions stay until an operator removes
+them; only ``drop_replaced`` deletes some, for data that must not be kept.
 """
 
 from __future__ import annotations
@@ -104,6 +104,9 @@ class TableStore:
         self.register_views = register_views
         self.durable = durable
         self._tables: dict[tuple[str, str], _Table] = {}
+        #: Folders written by this object, and those that commit records of earlier ones name.
+        self._written: set[str] = set()
+        self._earlier: set[str] = set()
 
     @classmethod
     def open(
@@ -124,6 +127,7 @@ class TableStore:
         latest: dict[tuple[str, str], object] = {}
         for r in sorted(records, key=lambda r: (r.committed, r.version)):
             latest[(r.layer, r.table)] = r
+            store._earlier.update(r.paths)
         for (layer, table), r in latest.items():
             if r.schema is None:  # dropped
                 continue
@@ -238,6 +242,7 @@ class TableStore:
         path = f"{self.root}/{layer}/{table}/{version}"
         observed = Observation(f"rows_{layer}_{table}_{version[-8:]}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return version, path, int(observed.get["rows"])
 
     def replace(self, layer: str, table: str, df: DataFrame, checked: bool = False) -> int:
@@ -270,6 +275,7 @@ class TableStore:
                 whole = frame if whole is None else whole.unionByName(frame)
             whole.write.mode("errorifexists").partitionBy("__part").parquet(folder)
             rows = {part: int(observed.get["rows"]) for part, observed in seen.items()}
+            self._written.update(f"{folder}/__part={i}" for i, part in enumerate(added) if rows[part])
         kept = [(part, path) for part, path in zip(current.parts, current.paths) if part not in {*removed, *added}]
         # A part without rows has no folder.
         kept += [(part, f"{folder}/__part={i}") for i, part in enumerate(added) if rows[part]]
@@ -314,14 +320,19 @@ class TableStore:
         if not self.exists(layer, table):
             self._publish(layer, table, _Table(schema, [], None, max_text_length))
 
-    def stage(self, layer: str, table: str, df: DataFrame) -> "Staged":
-        """Write a table's next version without publishing it yet."""
+    def stage(self, layer: str, table: str, df: DataFrame, add: bool = False) -> "Staged":
+        """Write a table's next version without publishing it yet.
+
+        With ``add`` that version holds the present rows as well, which stay where they are.
+        """
         df = self._fitted(layer, table, df, checked=False)
+        kept = self.paths(layer, table) if add else []
         version, path, rows = self._write(layer, table, df)
-        return Staged(layer, table, _Table(df.schema, [path], version, self._limit(layer, table)), rows)
+        return Staged(layer, table, _Table(df.schema, [*kept, path], version, self._limit(layer, table)), rows)
 
     def read_staged(self, staged: "Staged") -> DataFrame:
-        return self.spark.read.schema(staged.entry.schema).parquet(*staged.entry.paths)
+        """The rows that were written for a staged version."""
+        return self.spark.read.schema(staged.entry.schema).parquet(staged.entry.paths[-1])
 
     def commit(self, *staged: "Staged") -> None:
         """Publish staged versions together, after all of them were written."""
@@ -329,6 +340,20 @@ class TableStore:
         for s in staged:
             self._publish(s.layer, s.table, s.entry, record=False)
 
+    def drop_replaced(self) -> list[str]:
+        """Delete the table versions that this object wrote and has since replaced.
+
+        Frames that still read them fail from then on. Returns the replaced folders that are
+        not its own, those of earlier sessions, which an operator has to remove.
+        """
+        current = {path for entry in self._tables.values() for path in entry.paths}
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for folder in self._written - current:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+        self._written &= current
+        return sorted(self._earlier - current)
+
     def _record(self, entries: list[tuple[str, str, _Table | None]]) -> None:
         if not self.durable or not entries:
             return
