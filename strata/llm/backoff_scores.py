@@ -2,8 +2,13 @@
 
 A word's score after its predecessor is the pair's share of all that follows the
 predecessor. If no other document has the pair, it is 0.4 times the word's share of the
-corpus. Counts are tables that Spark partitions by the hash of the word pair, and every
-document's pairs are joined with them and summed.
+corpus.
+
+Documents fall into blocks by a hash. Each block sends its distinct word pairs, words and
+predecessors with their counts to the partitions of one count table, by the hash of what is
+counted, and gets the corpus-wide totals back, pairs of a single document left out. With
+these its documents are scored. So what moves are distinct pairs of blocks, and a task holds
+one block.
 
 Words are those of ``strata.llm.shingles``, known by a 64-bit hash, and so are pairs.
 Documents with the same id are scored as one text; one without words has a NULL score.
@@ -11,70 +16,150 @@ Documents with the same id are scored as one text; one without words has a NULL
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from strata.llm.shingles import mix, text_blocks, word_hashes
-from strata.llm.tables import new_folder
 
 BACKOFF = 0.4
 
+#: Words of a block of documents, which is scored by one call.
+BLOCK_WORDS = 1 << 21
+#: Partitions of the count table per block, and at most.
+PARTITIONS_PER_BLOCK = 4
+MOST_PARTITIONS = 10_000
+
+# Words and predecessors are counted apart from pairs, and from each other.
+_AS_WORD, _AS_CONTEXT = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
+
+
+def _keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of every word's pair, of the word and of its predecessor, and the texts' bounds.
+
+    The first word of a text follows 0.
+    """
+    words, ends = word_hashes(data, bounds)
+    before = np.roll(words, 1)
+    before[ends[:-1][np.diff(ends) > 0]] = 0
+    return mix(mix(before) + words), mix(words ^ _AS_WORD), mix(before ^ _AS_CONTEXT), ends
+
+
+def _counter(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts per block, in lists by the partition of the count table that they go to."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            for first, data, bounds in text_blocks(batch.column("text")):
+                pairs, words, contexts, ends = _keys(data, bounds)
+                if not len(pairs):
+                    continue
+                text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(ends))
+                keys, text = np.concatenate([pairs, words, contexts]), np.tile(text, 3)
+                cell = blocks[text] * partitions + (keys % np.uint64(partitions)).astype(np.int64)
+                # The order is stable, so equal keys stay in the order of texts.
+                order = np.lexsort((keys, cell))
+                single = order < len(pairs)
+                keys, cell, text = keys[order], cell[order], text[order]
+                new = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(cell) != 0)]))
+                other_text = np.concatenate([[True], np.diff(text) != 0])
+                other_text[new] = True
+                # Only pairs can be those of a single text; all else counts as shared.
+                texts = np.where(single[new], np.add.reduceat(other_text.astype(np.int64), new), 2)
+                times = np.diff(new, append=len(keys))
+                keys, cell = keys[new], cell[new]
+                starts = np.flatnonzero(np.concatenate([[True], np.diff(cell) != 0]))
+                offsets = pa.array(np.append(starts, len(cell)).astype(np.int32))
+                columns = [pa.array(keys.view(np.int64)), pa.array(times), pa.array(texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(cell[starts] % partitions),
+                        pa.array(cell[starts] // partitions),
+                        *[pa.ListArray.from_arrays(offsets, column) for column in columns],
+                    ],
+                    ["part", "block", "key", "n", "texts"],
+                )
+
+    return count
+
+
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    """All values of a list column."""
+    return np.concatenate([np.zeros(0, np.int64), *[chunk.flatten().to_numpy() for chunk in table.column(column).chunks]])
+
+
+def _scorer(size: int, kind: pa.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Words and summed score of each text of a block, given its counts in a corpus of ``size`` words."""
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        keys, totals = _flat(counts, "keys").view(np.uint64), _flat(counts, "totals")
+        order = np.argsort(keys)
+        keys, totals = keys[order], totals[order]
+
+        def total(wanted: np.ndarray) -> np.ndarray:
+            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            return np.where(keys[place] == wanted, totals[place], 0)
+
+        ids, lengths, sums = [], [], []
+        for batch in texts.to_batches():
+            for first, data, bounds in text_blocks(batch.column("text")):
+                pairs, words, contexts, ends = _keys(data, bounds)
+                n = np.diff(ends)
+                summed = np.zeros(len(n))
+                if len(pairs):
+                    shared = total(pairs)
+                    share = np.where(shared > 0, shared / total(contexts), BACKOFF * total(words) / size)
+                    summed = np.bincount(np.repeat(np.arange(len(n)), n), np.log10(share), len(n))
+                ids.append(batch.column("id").slice(first, len(n)))
+                lengths.append(n)
+                sums.append(summed)
+        return pa.table({
+            "id": pa.chunked_array(ids, kind),
+            "n_words": np.concatenate([np.zeros(0, np.int64), *lengths]),
+            "sum": np.concatenate([np.zeros(0), *sums]),
+        })
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's word pairs and how often it has them; the first word follows 0."""
-    for batch in batches:
-        for first, data, bounds in text_blocks(batch.column("text")):
-            words, ends = word_hashes(data, bounds)
-            before = np.roll(words, 1)
-            before[ends[:-1][np.diff(ends) > 0]] = 0
-            pairs, row = mix(mix(before) + words), np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-            order = np.lexsort((pairs, row))
-            pairs, row = pairs[order], row[order]
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(pairs) != 0) | (np.diff(row) != 0)])[: len(pairs)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").take(pa.array(first + row[new])),
-                    *[pa.array(hashes.view(np.int64)) for hashes in (pairs[new], before[order][new], words[order][new])],
-                    pa.array(np.diff(new, append=len(pairs)), pa.int64()),
-                ],
-                ["id", "pair", "before", "word", "n"],
-            )
+    return score
 
 
 def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, n_words, score) per document id; score is the mean log10 per word."""
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = dict(texts.dtypes)["id"]
-    pairs = texts.mapInArrow(_count_pairs, f"id {kind}, pair long, before long, word long, n long")
-    counts = pairs.groupBy("pair", "before", "word").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("texts"))
-    # Four steps below use the table, so it is written once.
-    path = new_folder(documents.sparkSession, "word-pairs")
-    counts.write.parquet(path)
-    counts = documents.sparkSession.read.parquet(path)
-    contexts = counts.groupBy("before").agg(F.sum("total").alias("follow"))
-    words = counts.groupBy("word").agg(F.sum("total").alias("seen"))
-    size = words.agg(F.sum("seen")).scalar()
-    known = (
-        counts.filter("texts > 1")
-        .join(contexts, "before")
-        .select("pair", F.log10(F.col("total") / F.col("follow")).alias("score"))
+    kind = texts.schema["id"].dataType
+    size = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))).first()[0] or 0
+    blocks = size // BLOCK_WORDS + 1
+    partitions = min(PARTITIONS_PER_BLOCK * blocks, MOST_PARTITIONS)
+    placed = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    placed = placed.repartition(min(blocks, MOST_PARTITIONS), "block")
+    # Everything up to the totals happens in the partition that holds the keys.
+    counts = (
+        placed.mapInArrow(
+            _counter(partitions), "part long, block long, key array<long>, n array<long>, texts array<long>"
+        )
+        .repartition(partitions, "part")
+        .select("part", "block", F.inline(F.arrays_zip("key", "n", "texts")))
+        .groupBy("part", "key", "block")
+        .agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
     )
-    alone = (
-        counts.filter("texts = 1")
-        .join(words, "word")
-        .select("pair", F.log10(BACKOFF * F.col("seen") / size).alias("score"))
+    everywhere = Window.partitionBy("part", "key")
+    found = (
+        counts.select(
+            "part", "block", "key", F.sum("n").over(everywhere).alias("total"), F.sum("texts").over(everywhere).alias("texts")
+        )
+        .filter("texts > 1")
+        .groupBy("part", "block")
+        .agg(F.collect_list("key").alias("keys"), F.collect_list("total").alias("totals"))
     )
-    scored = pairs.select("id", "pair", "n").join(known.unionByName(alone), "pair").groupBy("id").agg(
-        F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("score")).alias("sum")
+    scored = placed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        _scorer(size, to_arrow_type(kind)), f"id {kind.simpleString()}, n_words long, sum double"
     )
-    empty = texts.filter(F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(True)))
     return (
-        scored.unionByName(empty.select("id", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("double").alias("sum")))
-        .groupBy("id")
+        scored.groupBy("id")
         .agg(F.sum("n_words").alias("n_words"), F.sum("sum").alias("sum"))
         .select(F.col("id").alias(id_column), "n_words", F.try_divide("sum", "n_words").alias("score"))
     )
