@@ -4,8 +4,8 @@ A word's score after its predecessor is the pair's share of all that follows the
 predecessor. If no other document has the pair, it is 0.4 times the word's share of the
 corpus.
 
-Documents fall into blocks by a hash. Each block sends its distinct word pairs, words and
-predecessors with their counts to the partitions of one count table, by the hash of what is
+Documents fall into blocks by a hash. Each block sends its distinct word pairs and words
+with their counts to the partitions of one count table, by the hash of what is
 counted, and gets the corpus-wide totals back, pairs of a single document left out. With
 these its documents are scored. So what moves are distinct pairs of blocks, and a task holds
 one block.
@@ -34,56 +34,83 @@ BLOCK_WORDS = 1 << 21
 PARTITIONS_PER_BLOCK = 4
 MOST_PARTITIONS = 10_000
 
-# Words and predecessors are counted apart from pairs, and from each other.
-_AS_WORD, _AS_CONTEXT = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
+#: Words whose counts a task adds up before it sends them.
+GATHERED_WORDS = 1 << 20
 
+# Words are counted apart from pairs.
+_AS_WORD = np.uint64(0xA0761D6478BD642F)
 
-def _keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of every word's pair, of the word and of its predecessor, and the texts' bounds.
+
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's pair with its predecessor, the word, and the texts' bounds.
 
     The first word of a text follows 0.
     """
     words, ends = word_hashes(data, bounds)
     before = np.roll(words, 1)
     before[ends[:-1][np.diff(ends) > 0]] = 0
-    return mix(mix(before) + words), mix(words ^ _AS_WORD), mix(before ^ _AS_CONTEXT), ends
+    return mix(mix(before) + words), words, ends
 
 
-def _counter(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts per block, in lists by the partition of the count table that they go to."""
+def _summed(held: list[tuple], blocks: np.ndarray, partitions: int) -> pa.RecordBatch:
+    """Counts of the gathered keys, in lists by block and partition of the count table.
+
+    A pair has its occurrences and its texts; a word has its occurrences below zero, and how
+    often it ends a text. Pairs found once come last in a list and have no counts.
+    """
+    keys, text, is_pair, is_last = (np.concatenate(column) for column in zip(*held, strict=True))
+    cell = blocks[text] * partitions + (keys % np.uint64(partitions)).astype(np.int64)
+    # The order is stable, so equal keys stay in the order of texts.
+    order = np.lexsort((keys, cell))
+    keys, cell, text, is_pair, is_last = (column[order] for column in (keys, cell, text, is_pair, is_last))
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(cell) != 0)]))
+    other_text = np.concatenate([[True], np.diff(text) != 0])
+    other_text[new] = True
+    texts = np.add.reduceat(np.where(is_pair, other_text, is_last).astype(np.int64), new)
+    times = np.diff(new, append=len(keys)) * np.where(is_pair[new], 1, -1)
+    keys, cell = keys[new], cell[new]
+    once = (times == 1) & (texts == 1)
+    order = np.lexsort((once, cell))
+    keys, cell, counted = keys[order], cell[order], order[~once[order]]
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(cell) != 0]))
+    offsets = np.append(starts, len(cell))
+    count_offsets = np.concatenate([[0], np.cumsum(~once[order])])[offsets]
+
+    def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
+
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(cell[starts] % partitions),
+            pa.array(cell[starts] // partitions),
+            lists(keys.view(np.int64), offsets),
+            lists(times[counted].astype(np.int32), count_offsets),
+            lists(texts[counted].astype(np.int32), count_offsets),
+        ],
+        ["part", "block", "key", "n", "texts"],
+    )
 
+
+def _counter(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch.column("block").to_numpy()
+            held, size = [], 0
             for first, data, bounds in text_blocks(batch.column("text")):
-                pairs, words, contexts, ends = _keys(data, bounds)
+                pairs, words, ends = _words(data, bounds)
                 if not len(pairs):
                     continue
                 text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(ends))
-                keys, text = np.concatenate([pairs, words, contexts]), np.tile(text, 3)
-                cell = blocks[text] * partitions + (keys % np.uint64(partitions)).astype(np.int64)
-                # The order is stable, so equal keys stay in the order of texts.
-                order = np.lexsort((keys, cell))
-                single = order < len(pairs)
-                keys, cell, text = keys[order], cell[order], text[order]
-                new = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(cell) != 0)]))
-                other_text = np.concatenate([[True], np.diff(text) != 0])
-                other_text[new] = True
-                # Only pairs can be those of a single text; all else counts as shared.
-                texts = np.where(single[new], np.add.reduceat(other_text.astype(np.int64), new), 2)
-                times = np.diff(new, append=len(keys))
-                keys, cell = keys[new], cell[new]
-                starts = np.flatnonzero(np.concatenate([[True], np.diff(cell) != 0]))
-                offsets = pa.array(np.append(starts, len(cell)).astype(np.int32))
-                columns = [pa.array(keys.view(np.int64)), pa.array(times), pa.array(texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(cell[starts] % partitions),
-                        pa.array(cell[starts] // partitions),
-                        *[pa.ListArray.from_arrays(offsets, column) for column in columns],
-                    ],
-                    ["part", "block", "key", "n", "texts"],
-                )
+                is_last = np.zeros(2 * len(pairs), bool)
+                is_last[len(pairs) + ends[1:][np.diff(ends) > 0] - 1] = True
+                is_pair = np.arange(2 * len(pairs)) < len(pairs)
+                held.append((np.concatenate([pairs, words ^ _AS_WORD]), np.tile(text, 2), is_pair, is_last))
+                size += len(pairs)
+                if size >= GATHERED_WORDS:
+                    yield _summed(held, blocks, partitions)
+                    held, size = [], 0
+            if held:
+                yield _summed(held, blocks, partitions)
 
     return count
 
@@ -93,27 +120,38 @@ def _flat(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *[chunk.flatten().to_numpy() for chunk in table.column(column).chunks]])
 
 
-def _scorer(size: int, kind: pa.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Words and summed score of each text of a block, given its counts in a corpus of ``size`` words."""
+def _scorer(size: int, filled: int, kind: pa.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Words and summed score of each text of a block, given its counts in a corpus of ``size`` words.
+
+    ``filled`` texts of the corpus have words.
+    """
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         keys, totals = _flat(counts, "keys").view(np.uint64), _flat(counts, "totals")
+        is_word = totals < 0
+        words_seen, seen_totals = keys[is_word], -totals[is_word]
+        order = np.argsort(words_seen)
+        words_seen, seen_totals, last_totals = words_seen[order], seen_totals[order], _flat(counts, "lasts")[order]
+        keys, totals = keys[~is_word], totals[~is_word]
         order = np.argsort(keys)
-        keys, totals = keys[order], totals[order]
-
-        def total(wanted: np.ndarray) -> np.ndarray:
-            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            return np.where(keys[place] == wanted, totals[place], 0)
+        # The sentinel answers for pairs above all shared ones.
+        keys, totals = np.append(keys[order], np.uint64(0)), np.append(totals[order], 0)
 
         ids, lengths, sums = [], [], []
         for batch in texts.to_batches():
             for first, data, bounds in text_blocks(batch.column("text")):
-                pairs, words, contexts, ends = _keys(data, bounds)
+                pairs, words, ends = _words(data, bounds)
                 n = np.diff(ends)
                 summed = np.zeros(len(n))
                 if len(pairs):
-                    shared = total(pairs)
-                    share = np.where(shared > 0, shared / total(contexts), BACKOFF * total(words) / size)
+                    place = np.searchsorted(keys[:-1], pairs)
+                    shared = np.where(keys[place] == pairs, totals[place], 0)
+                    place = np.searchsorted(words_seen, words ^ _AS_WORD)
+                    seen = seen_totals[place]
+                    # All but the last word of a text are followed by one.
+                    follow = np.roll(seen - last_totals[place], 1)
+                    follow[ends[:-1][n > 0]] = filled
+                    share = np.where(shared > 0, shared / np.maximum(follow, 1), BACKOFF * seen / size)
                     summed = np.bincount(np.repeat(np.arange(len(n)), n), np.log10(share), len(n))
                 ids.append(batch.column("id").slice(first, len(n)))
                 lengths.append(n)
@@ -131,7 +169,8 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     """One row (id, n_words, score) per document id; score is the mean log10 per word."""
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType
-    size = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))).first()[0] or 0
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    size, filled = texts.agg(F.coalesce(F.sum(words), F.lit(0)), F.count_if(words > 0)).first()
     blocks = size // BLOCK_WORDS + 1
     partitions = min(PARTITIONS_PER_BLOCK * blocks, MOST_PARTITIONS)
     placed = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
@@ -139,24 +178,24 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     # Everything up to the totals happens in the partition that holds the keys.
     counts = (
         placed.mapInArrow(
-            _counter(partitions), "part long, block long, key array<long>, n array<long>, texts array<long>"
+            _counter(partitions), "part long, block long, key array<long>, n array<int>, texts array<int>"
         )
         .repartition(partitions, "part")
         .select("part", "block", F.inline(F.arrays_zip("key", "n", "texts")))
         .groupBy("part", "key", "block")
-        .agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+        .agg(*[F.sum(F.coalesce(c, F.lit(1))).alias(c) for c in ("n", "texts")])
     )
     everywhere = Window.partitionBy("part", "key")
     found = (
         counts.select(
             "part", "block", "key", F.sum("n").over(everywhere).alias("total"), F.sum("texts").over(everywhere).alias("texts")
         )
-        .filter("texts > 1")
+        .filter("texts > 1 OR total < 0")
         .groupBy("part", "block")
-        .agg(F.collect_list("key").alias("keys"), F.collect_list("total").alias("totals"))
+        .agg(F.collect_list("key").alias("keys"), F.collect_list("total").alias("totals"), F.collect_list(F.when(F.col("total") < 0, F.col("texts"))).alias("lasts"))
     )
     scored = placed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        _scorer(size, to_arrow_type(kind)), f"id {kind.simpleString()}, n_words long, sum double"
+        _scorer(size, filled, to_arrow_type(kind)), f"id {kind.simpleString()}, n_words long, sum double"
     )
     return (
         scored.groupBy("id")
