@@ -15,9 +15,11 @@ document. Rows with the same id and text count as one document. NULL texts stay
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,12 @@ _BLOCK = 1 << 18
 #: Characters that leave a line blank.
 _BLANKS = [9, 11, 12, 13, 32, 0xA0, 0x3000]
 
-_LINES = "doc long, id long, place int, line long, length int, letters long, keys array<long>"
+_LINES = "doc long, id long, place int, line long, length int, letters long, neighbours long"
+_KEYS = "key long, id long, own boolean"
+
+#: Bits of the bitmap of shared keys: those of a block, which one call fills, and at most.
+_BLOCK_BITS = 1 << 20
+_MOST_BITS = 1 << 28
 
 
 def probes(edits: int = EDITS) -> list[tuple[int, int, int]]:
@@ -59,7 +66,7 @@ def probes(edits: int = EDITS) -> list[tuple[int, int, int]]:
 def line_keys(spans: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, end: np.ndarray, edits: int) -> np.ndarray:
     """One row of keys per line, given a hasher of spans and the lines' bounds.
 
-    The first ``EDITS`` + 1 keys are those of own segments, the last of them repeated if needed.
+    The first ``edits`` + 1 keys are those of own segments.
     """
     keys = []
     for shorter, segment, shift in probes(edits):
@@ -68,7 +75,6 @@ def line_keys(spans: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.n
         last = start + length * (segment + 1) // (edits + 1) + shift
         first, last = np.clip(first, start, end), np.clip(last, start, end)
         keys.append(mix(spans(first, last) + (length * (edits + 1) + segment).astype(np.uint64)))
-    keys[edits:edits] = [keys[edits]] * (EDITS - edits)
     return np.stack(keys, axis=1).view(np.int64)
 
 
@@ -82,56 +88,127 @@ def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
             first, size = i + 1, 0
 
 
-def _line_cutter(with_keys: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Lines that may be removed with their hash, length and letters, or those with keys.
+class _Lines(NamedTuple):
+    """The lines of some texts: each one's row, place in its text and bounds in ``codes``."""
+
+    codes: np.ndarray
+    row: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+def _lines(batch: pa.RecordBatch) -> Iterator[_Lines]:
+    texts = [text or "" for text in batch.column("text").to_pylist()]
+    for first, last in _blocks(texts):
+        codes = np.frombuffer("\n".join(texts[first:last]).encode("utf-32-le"), np.uint32)
+        breaks = np.flatnonzero(codes == 10)
+        counts = np.array([text.count("\n") + 1 for text in texts[first:last]])
+        place = np.arange(len(breaks) + 1) - np.repeat(np.cumsum(counts) - counts, counts)
+        start, end = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(codes)]])
+        yield _Lines(codes, np.repeat(np.arange(first, last), counts), place, start, end)
+
 
-    A line of ``LEAST_EDITED`` characters comes twice with keys: it may be one edit from a
-    shorter one.
+def _symbols(codes: np.ndarray) -> np.ndarray:
+    return mix(codes.astype(np.uint64) + np.uint64(1))
 
-    Bit k of ``letters`` tells whether characters of class k occur an odd number of times.
+
+def _odd(symbols: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Bit k tells whether symbols of class k occur an odd number of times in a span."""
+    odd = np.zeros(len(symbols) + 1, np.uint64)
+    np.bitwise_xor.accumulate(np.uint64(1) << (symbols & np.uint64(63)), out=odd[1:])
+    return (odd[end] ^ odd[start]).view(np.int64)
+
+
+def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines that may be removed, with their hash, length, letters and neighbouring letters."""
+    for batch in batches:
+        for codes, row, place, start, end in _lines(batch):
+            filled = np.concatenate([[0], np.cumsum(~np.isin(codes, _BLANKS))])
+            chosen = np.flatnonzero((filled[end] > filled[start]) | (end - start >= LEAST_LENGTH))
+            start, end, rows = start[chosen], end[chosen], pa.array(row[chosen])
+            symbols = _symbols(codes)
+            neighbours = mix(symbols[:-1] * np.uint64(3) + symbols[1:])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc").take(rows),
+                    batch.column("id").take(rows),
+                    pa.array(place[chosen], pa.int32()),
+                    pa.array(span_hasher(symbols)(start, end).view(np.int64)),
+                    pa.array(end - start, pa.int32()),
+                    pa.array(_odd(symbols, start, end)),
+                    pa.array(_odd(neighbours, start, np.maximum(end - 1, start))),
+                ],
+                ["doc", "id", "place", "line", "length", "letters", "neighbours"],
+            )
+
+
+def _key_lister(wanted: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (key, id, own) of all lines that allow edits, or those whose bit in ``wanted`` is set.
+
+    A line of ``LEAST_EDITED`` characters has the keys of both limits: it may be one edit
+    from a shorter one.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = None if wanted is None else np.frombuffer(wanted.value, np.uint8)
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for first, last in _blocks(texts):
-                codes = np.frombuffer("\n".join(texts[first:last]).encode("utf-32-le"), np.uint32)
-                breaks = np.flatnonzero(codes == 10)
-                start, end = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(codes)]])
-                counts = np.array([text.count("\n") + 1 for text in texts[first:last]])
-                place = np.arange(len(start)) - np.repeat(np.cumsum(counts) - counts, counts)
-                row = np.repeat(np.arange(first, last), counts)
-                length = end - start
-                symbols = mix(codes.astype(np.uint64) + np.uint64(1))
-                spans = span_hasher(symbols)
-                odd = np.zeros(len(codes) + 1, np.uint64)
-                np.bitwise_xor.accumulate(np.uint64(1) << (symbols & np.uint64(63)), out=odd[1:])
-                if with_keys:
-                    parts = [(EDITS, length >= LEAST_EDITED), (1, (length >= LEAST_LENGTH) & (length <= LEAST_EDITED))]
-                else:
-                    filled = np.concatenate([[0], np.cumsum(~np.isin(codes, _BLANKS))])
-                    parts = [(0, (filled[end] > filled[start]) | (length >= LEAST_LENGTH))]
-                for edits, wanted in parts:
-                    chosen = np.flatnonzero(wanted)
-                    first_letter, last_letter, rows = start[chosen], end[chosen], pa.array(row[chosen])
-                    keys = line_keys(spans, first_letter, last_letter, edits) if edits else np.zeros((len(chosen), 0), np.int64)
-                    offsets = (np.arange(len(chosen) + 1) * keys.shape[1]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column("doc").take(rows),
-                            batch.column("id").take(rows),
-                            pa.array(place[chosen], pa.int32()),
-                            pa.array(spans(first_letter, last_letter).view(np.int64)),
-                            pa.array(length[chosen], pa.int32()),
-                            pa.array((odd[last_letter] ^ odd[first_letter]).view(np.int64)),
-                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
-                        ],
-                        ["doc", "id", "place", "line", "length", "letters", "keys"],
-                    )
+            for codes, _, _, start, end in _lines(batch):
+                spans, length = span_hasher(_symbols(codes)), end - start
+                for edits, chosen in (
+                    (EDITS, length >= LEAST_EDITED),
+                    (1, (length >= LEAST_LENGTH) & (length <= LEAST_EDITED)),
+                ):
+                    keys = line_keys(spans, start[chosen], end[chosen], edits)
+                    ids = np.repeat(spans(start[chosen], end[chosen]).view(np.int64), keys.shape[1])
+                    own = np.tile(np.arange(keys.shape[1]) <= edits, len(keys))
+                    keys = keys.ravel()
+                    if bitmap is not None:
+                        slot = keys & (8 * len(bitmap) - 1)
+                        held = np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                        keys, ids, own = keys[held], ids[held], own[held]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(own)], ["key", "id", "own"])
 
     return cut
 
 
+def _pack(slots: pa.Table) -> pa.Table:
+    """The bitmap of one block of slots."""
+    bits = np.zeros(_BLOCK_BITS, np.uint8)
+    bits[slots.column("slot").to_numpy() % _BLOCK_BITS] = 1
+    return pa.table({"block": slots.column("block")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
+def _shared_keys(texts: DataFrame) -> DataFrame:
+    """Distinct rows (key, id, own) with all keys that two different lines have, and a few more.
+
+    Most keys belong to one line. So the first pass only finds which ones do not, and
+    marks them in a bitmap of limited size. The second pass sends the lines of marked keys.
+    """
+    shared = settled(
+        texts.mapInArrow(_key_lister(), _KEYS)
+        .groupBy("key")
+        .agg(F.min("id").alias("least"), F.max("id").alias("most"))
+        .filter("least < most")
+        .select("key")
+    )
+    bits = _BLOCK_BITS
+    while bits < min(16 * shared.count(), _MOST_BITS):
+        bits *= 2
+    slots = shared.select(F.col("key").bitwiseAND(F.lit(bits - 1)).alias("slot")).distinct()
+    blocks = (
+        slots.withColumn("block", F.shiftright("slot", _BLOCK_BITS.bit_length() - 1))
+        .groupBy("block")
+        .applyInArrow(_pack, "block long, bits binary")
+        .collect()
+    )
+    bitmap = bytearray(bits // 8)
+    for block, packed in blocks:
+        bitmap[block * len(packed) : (block + 1) * len(packed)] = packed
+    marked = texts.sparkSession.sparkContext.broadcast(bytes(bitmap))
+    return texts.mapInArrow(_key_lister(marked), _KEYS).groupBy("key", "id").agg(F.max("own").alias("own"))
+
+
 def _common_start(a: str, b: str) -> int:
     """Length of the longest common prefix, by halving."""
     low, high = 0, min(len(a), len(b))
@@ -189,6 +266,8 @@ def _may_be_same(a: str, b: str) -> Column:
     near = F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= edits
     # An edit changes how often two characters occur at most.
     letters = F.bit_count(F.col(f"{a}.letters").bitwiseXOR(F.col(f"{b}.letters"))) <= 2 * edits
+    # A replaced character takes two pairs of neighbours away and adds two.
+    letters &= F.bit_count(F.col(f"{a}.neighbours").bitwiseXOR(F.col(f"{b}.neighbours"))) <= 4 * edits
     return near & letters & (F.col(f"{a}.own") | F.col(f"{b}.own"))
 
 
@@ -201,22 +280,17 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     texts = documents.select(
         doc.alias("doc"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
     )
-    places = texts.mapInArrow(_line_cutter(with_keys=False), _LINES)
+    places = texts.mapInArrow(_list_lines, _LINES)
     distinct = settled(
         places.groupBy("line").agg(
             F.min(F.struct("id", "doc", "place")).alias("owner"),
             F.count(F.lit(1)).alias("copies"),
             F.first("length").alias("length"),
             F.first("letters").alias("letters"),
+            F.first("neighbours").alias("neighbours"),
         )
     )
-    keys = (
-        texts.mapInArrow(_line_cutter(with_keys=True), _LINES)
-        .select(F.col("line").alias("id"), F.posexplode("keys").alias("n", "key"))
-        .groupBy("key", "id")
-        .agg((F.min("n") <= EDITS).alias("own"))
-    )
-    details = distinct.select(F.col("line").alias("id"), "length", "letters")
+    details = distinct.select(F.col("line").alias("id"), "length", "letters", "neighbours")
 
     def verified(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
@@ -232,7 +306,7 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         b = found.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(a, "a").join(b, "b").mapInArrow(_verify, "a long, b long")
 
-    groups = components_from_keys(keys, verified, lambda _: details, _may_be_same, F.max("own"))
+    groups = components_from_keys(_shared_keys(texts), verified, lambda _: details, _may_be_same, F.max("own"))
     groups = groups.withColumnRenamed("id", "line")
     grouped = distinct.select("line", "owner", "copies").join(groups, "line", "left")
     owners = grouped.filter("component IS NOT NULL").groupBy("component").agg(F.min("owner").alias("first"))
@@ -246,17 +320,20 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         .join(repeated, "line")
         .filter((F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place")))
         .groupBy("doc")
-        .agg(F.collect_set("place").alias("_removed"))
+        .agg(F.collect_set("place").alias("removed"))
+    )
+    added = F.struct(
+        doc.alias("doc"), F.split(text_column, "\n", -1).alias("lines")
+    )
+    held = documents.select(F.struct("*").alias("row"), added.alias("added"))
+    marked = held.join(removed, F.col("added.doc") == removed["doc"], "left").select(
+        "row", "added.lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed")
     )
-    lines = F.split(text_column, "\n", -1)
-    marked = documents.withColumn("_doc", doc).join(removed.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    marked = marked.withColumn("_lines", lines).withColumn("_removed", F.coalesce("_removed", F.array().cast("array<int>")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
-    left = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    own = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    text = F.when(F.size("_removed") > 0, left).otherwise(F.col(text_column)).alias(text_column)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    text = F.when(F.size("removed") > 0, left).otherwise(F.col("row")[text_column]).alias(text_column)
     return marked.select(
-        *[text if c == text_column else F.col(c) for c in own],
-        F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.size("_removed").cast("long").alias("n_removed"),
+        *[text if c == text_column else F.col("row")[c].alias(c) for c in documents.columns if c not in ("n_lines", "n_removed")],
+        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.size("removed").cast("long").alias("n_removed"),
     )
