@@ -24,7 +24,7 @@ from strata.llm.tables import settled
 def components_from_keys(
     keys: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    details: Callable[[DataFrame], DataFrame],
+    narrowed: Callable[[DataFrame], DataFrame],
     possible: Callable[[str, str], Column],
     links_any: Column | None = None,
 ) -> DataFrame:
@@ -32,10 +32,10 @@ def components_from_keys(
 
     keys      distinct rows (key, id), and more columns if ``possible`` needs them
     verify    keeps those rows of a pair table (a, b) that are real links
-    details   for a table (id) of all items that may still be linked across components:
-              one row per id that tells enough of it for ``possible``; items that it
-              leaves out have no further link
-    possible  cheap necessary condition on two aliased rows of ``keys`` and ``details``
+    narrowed  for the rows (key, id, component) of all items that may still be linked across
+              components: such rows with what ``possible`` needs. It may choose other keys,
+              as long as two linked items still share one
+    possible  cheap necessary condition on two aliased rows of ``narrowed``
     links_any aggregate over a key's rows, true if the key can link any two of them
     """
     useful = F.lit(True) if links_any is None else links_any
@@ -61,7 +61,7 @@ def components_from_keys(
         .select("key")
     )
     opened = settled(placed.join(open_keys, "key"))
-    opened = settled(opened.join(details(opened.select("id").distinct()), "id"))
+    opened = settled(narrowed(opened))
     apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.id") < F.col("r.id"))
     apart &= (F.col("l.component") != F.col("r.component")) & possible("l", "r")
     rest = opened.alias("l").join(opened.alias("r"), apart).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()

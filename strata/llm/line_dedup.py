@@ -306,7 +306,7 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         b = found.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(a, "a").join(b, "b").mapInArrow(_verify, "a long, b long")
 
-    groups = components_from_keys(_shared_keys(texts), verified, lambda _: details, _may_be_same, F.max("own"))
+    groups = components_from_keys(_shared_keys(texts), verified, lambda opened: opened.join(details, "id"), _may_be_same, F.max("own"))
     groups = groups.withColumnRenamed("id", "line")
     grouped = distinct.select("line", "owner", "copies").join(groups, "line", "left")
     owners = grouped.filter("component IS NOT NULL").groupBy("component").agg(F.min("owner").alias("first"))

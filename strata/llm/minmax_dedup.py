@@ -9,9 +9,9 @@ compared on their full shingle sets, which decides alone whether they are linked
 
 Documents with equal sets are one item from the start, and ``components_from_keys``
 avoids comparing all pairs of a large group of copies. Many documents that share one long
-passage meet in bands as well without being similar enough, and so do heavily edited
-copies. For those, the shingles that no other candidate has are counted, which bound every
-similarity of a document from above, and a longer signature is compared.
+passage meet in bands as well without being similar enough. So those that are left after
+the first comparisons meet again by their rarest shingles: similar sets share one among the
+rarest quarter of each, and a common passage is seldom among them.
 
 NULL, empty and blank texts have no shingles and are linked with nothing. Rows sharing
 a document id count as one document that has the links of each of its rows.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -36,11 +36,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 PERMUTATIONS = 64
 BAND_VALUES = 4
-#: Permutations of the longer signature that candidates are compared by.
-COMPARED_PERMUTATIONS = 256
-#: Values of that signature whose lowest four bits may differ between linked documents:
-#: the expected 120 of 512 at a similarity of 0.75, and five standard deviations more.
-DIFFERING_VALUES = 168
 
 
 def _permutations(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +44,6 @@ def _permutations(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 _BANDED = _permutations(PERMUTATIONS, 1)
-_COMPARED = _permutations(COMPARED_PERMUTATIONS, 2 * PERMUTATIONS + 1)
 #: Shingles hashed at a time, so that all permutations of a block stay in the cache.
 _BLOCK = 1024
 
@@ -63,10 +57,10 @@ _SIGNED_ARROW = pa.schema([
 ])
 
 
-def min_max_signature(shingles: np.ndarray, permutations: tuple[np.ndarray, np.ndarray] = _BANDED) -> np.ndarray:
+def min_max_signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest and the largest value of a non-empty set under every permutation."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    flip, factor = permutations
+    flip, factor = _BANDED
     low = np.full(len(flip), 0xFFFFFFFF, np.uint32)
     high = np.zeros(len(flip), np.uint32)
     for first in range(0, len(values), _BLOCK):
@@ -98,7 +92,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 high[i] = mix(shingles).sum(dtype=np.uint64).view(np.int64)
                 signatures[i] = min_max_signature(shingles)
         n_bands = 2 * PERMUTATIONS // BAND_VALUES
-        # Both ends of a permutation go to different bands.
+        # Both ends of a permutation go to different bands, since they are alike in small sets.
+        signatures[:, PERMUTATIONS:] = np.roll(signatures[:, PERMUTATIONS:], n_bands // 2, axis=1)
         parts = signatures.reshape(rows, BAND_VALUES, n_bands).astype(np.uint64)
         bands = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), (rows, n_bands))
         for k in range(BAND_VALUES):
@@ -127,43 +122,36 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and the lowest four bits of the longer signature, 16 values to a number."""
-    for batch in batches:
-        sizes = np.zeros(batch.num_rows, np.int64)
-        values = np.zeros((batch.num_rows, 2 * COMPARED_PERMUTATIONS), np.uint64)
-        for i, shingles in enumerate(shingle_sets(batch.column("text"))):
-            sizes[i] = len(shingles)
-            values[i] = min_max_signature(shingles, _COMPARED) & np.uint32(15)
-        packed = values.reshape(batch.num_rows, -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
-        sketch = np.bitwise_or.reduce(packed, axis=2).view(np.int64)
-        bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * sketch.shape[1])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("id"),
-                pa.array(sizes),
-                pa.ListArray.from_arrays(bounds, pa.array(sketch.ravel())),
-            ],
-            ["id", "n_shingles", "sketch"],
-        )
-
-
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, shingles in enumerate(shingle_sets(batch.column("text"))):
             ids = batch.column("id").take(pa.array(np.full(len(shingles), i)))
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), ids], ["shingle", "id"])
+            low = np.full(len(shingles), shingles.sum(dtype=np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), ids, pa.array(low)], ["shingle", "id", "set_low"])
+
 
+def _by_rare_shingles(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` (id, component, set_low, n_shingles) with keys from their rarest shingles.
 
-def _own_shingles(texts: DataFrame) -> DataFrame:
-    """Rows (id, own): how many shingles of a text no other one of ``texts`` has."""
+    All shingles are put in one order, the rarest among ``texts`` first. Two sets with at
+    least three quarters in common share one of the first quarter plus one of either set.
+    Shingles that the same texts have, such as those of a passage, make one key. ``rest``
+    is how many of a set's shingles come no earlier than the key's and are not its own.
+    """
+    text = F.xxhash64("id", "set_low").alias("set")
+    listed = texts.mapInArrow(_list_shingles, "shingle long, id long, set_low long").select("shingle", text)
+    holders = (
+        listed.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("set")).alias("holders"))
+        .filter("texts > 1")
+    )
+    passages = listed.join(holders, "shingle").groupBy("set", "texts", "holders").agg(F.count(F.lit(1)).alias("size"))
+    rarest_last = Window.partitionBy("set").orderBy(F.desc("texts"), F.desc("holders"))
+    placed = passages.withColumn("rest", F.sum("size").over(rarest_last))
     return (
-        texts.mapInArrow(_list_shingles, "shingle long, id long")
-        .groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("texts"), F.min("id").alias("id"))
-        .filter("texts = 1")
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("own"))
+        placed.join(members.withColumn("set", text), "set")
+        .filter(100 * F.col("rest") >= SIMILARITY * F.col("n_shingles"))
+        .select(F.xxhash64("texts", "holders").alias("key"), "id", "component", "n_shingles", "rest")
     )
 
 
@@ -186,19 +174,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     repeated = not filled.groupBy("id").count().filter("count > 1").isEmpty()
     named = texts.filter("id IS NOT NULL").dropDuplicates(["id", "text"]) if repeated else texts
 
-    def details(candidates: DataFrame) -> DataFrame:
-        candidate_texts = named.join(candidates, "id", "left_semi")
-        own = _own_shingles(candidate_texts)
-        if repeated:
-            # The count of an id with several texts says nothing about one of them.
-            own = own.join(named.groupBy("id").count().filter("count > 1"), "id", "left_anti")
-        shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-        return (
-            candidate_texts.mapInArrow(_sketch, "id long, n_shingles long, sketch array<long>")
-            .join(own, "id", "left")
-            .withColumn("shared", shared)
-            .filter(100 * F.col("shared") >= SIMILARITY * F.col("n_shingles"))
-        )
+    def narrowed(opened: DataFrame) -> DataFrame:
+        members = opened.select("id", "component").distinct()
+        sets = filled.select("id", "set_low", "n_shingles").distinct()
+        return _by_rare_shingles(named.join(members, "id", "left_semi"), members.join(sets, "id"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = named.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -206,7 +185,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         return pairs.join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long").distinct()
 
     keys = items.select(F.explode("bands").alias("key"), F.col("item").alias("id"))
-    found = components_from_keys(keys, confirmed, details, _may_be_linked)
+    found = components_from_keys(keys, confirmed, narrowed, _may_be_linked)
     placed = items.join(found.withColumnRenamed("id", "item"), "item", "left").select(
         *same_set, F.coalesce("component", "item").alias("component")
     )
@@ -225,13 +204,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def _may_be_linked(a: str, b: str) -> Column:
-    """What linked documents fulfil: enough shingles that others have, and mostly equal signature values."""
+    """Whether what two sets have from their first common key on suffices for a link."""
     total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    common = F.least(f"{a}.shared", f"{b}.shared")
-    differing = F.lit(0)
-    for i in range(2 * COMPARED_PERMUTATIONS // 16):
-        bits = F.get(F.col(f"{a}.sketch"), F.lit(i)).bitwiseXOR(F.get(F.col(f"{b}.sketch"), F.lit(i)))
-        bits = bits.bitwiseOR(F.shiftright(bits, 1))
-        bits = bits.bitwiseOR(F.shiftright(bits, 2))
-        differing += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return (100 * common >= SIMILARITY * (total - common)) & (differing <= DIFFERING_VALUES)
+    common = F.least(f"{a}.rest", f"{b}.rest")
+    return 100 * common >= SIMILARITY * (total - common)
