@@ -143,6 +143,27 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _held(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where the hashes are whose bit is set."""
+    slot = hashes & (8 * len(bitmap) - 1)
+    return np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+
+
+def _line_reader(wanted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (line, text) of the lines whose bit in ``wanted`` is set."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(wanted.value, np.uint8)
+        for batch in batches:
+            for codes, _, _, start, end in _lines(batch):
+                lines = span_hasher(_symbols(codes))(start, end).view(np.int64)
+                held = _held(bitmap, lines)
+                texts = [codes[start[i] : end[i]].tobytes().decode("utf-32-le") for i in held]
+                yield pa.RecordBatch.from_arrays([pa.array(lines[held]), pa.array(texts, pa.string())], ["line", "text"])
+
+    return read
+
+
 def _key_lister(wanted: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (key, id, own) of all lines that allow edits, or those whose bit in ``wanted`` is set.
 
@@ -164,8 +185,7 @@ def _key_lister(wanted: Broadcast | None = None) -> Callable[[Iterator[pa.Record
                     own = np.tile(np.arange(keys.shape[1]) <= edits, len(keys))
                     keys = keys.ravel()
                     if bitmap is not None:
-                        slot = keys & (8 * len(bitmap) - 1)
-                        held = np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                        held = _held(bitmap, keys)
                         keys, ids, own = keys[held], ids[held], own[held]
                     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(own)], ["key", "id", "own"])
 
@@ -179,6 +199,24 @@ def _pack(slots: pa.Table) -> pa.Table:
     return pa.table({"block": slots.column("block")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
+def _marked(hashes: DataFrame, column: str) -> Broadcast:
+    """A bitmap of limited size with the bit of every hash set, and of few others."""
+    bits, enough = _BLOCK_BITS, min(16 * hashes.count(), _MOST_BITS)
+    while bits < enough:
+        bits *= 2
+    slots = hashes.select(F.col(column).bitwiseAND(F.lit(bits - 1)).alias("slot")).distinct()
+    blocks = (
+        slots.withColumn("block", F.shiftright("slot", _BLOCK_BITS.bit_length() - 1))
+        .groupBy("block")
+        .applyInArrow(_pack, "block long, bits binary")
+        .collect()
+    )
+    bitmap = bytearray(bits // 8)
+    for block, packed in blocks:
+        bitmap[block * len(packed) : (block + 1) * len(packed)] = packed
+    return hashes.sparkSession.sparkContext.broadcast(bytes(bitmap))
+
+
 def _shared_keys(texts: DataFrame) -> DataFrame:
     """Distinct rows (key, id, own) with all keys that two different lines have, and a few more.
 
@@ -192,20 +230,7 @@ def _shared_keys(texts: DataFrame) -> DataFrame:
         .filter("least < most")
         .select("key")
     )
-    bits = _BLOCK_BITS
-    while bits < min(16 * shared.count(), _MOST_BITS):
-        bits *= 2
-    slots = shared.select(F.col("key").bitwiseAND(F.lit(bits - 1)).alias("slot")).distinct()
-    blocks = (
-        slots.withColumn("block", F.shiftright("slot", _BLOCK_BITS.bit_length() - 1))
-        .groupBy("block")
-        .applyInArrow(_pack, "block long, bits binary")
-        .collect()
-    )
-    bitmap = bytearray(bits // 8)
-    for block, packed in blocks:
-        bitmap[block * len(packed) : (block + 1) * len(packed)] = packed
-    marked = texts.sparkSession.sparkContext.broadcast(bytes(bitmap))
+    marked = _marked(shared, "key")
     return texts.mapInArrow(_key_lister(marked), _KEYS).groupBy("key", "id").agg(F.max("own").alias("own"))
 
 
@@ -293,15 +318,9 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     details = distinct.select(F.col("line").alias("id"), "length", "letters", "neighbours")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        wanted = distinct.select("line", "owner").join(ends, "line").select("line", "owner.doc", "owner.place")
-        by_doc = texts.dropDuplicates(["doc"]).join(
-            wanted.groupBy("doc").agg(F.collect_list(F.struct("line", "place")).alias("wanted")), "doc"
-        )
-        cut = by_doc.select(F.split("text", "\n", -1).alias("lines"), "wanted")
-        found = settled(
-            cut.select("lines", F.explode("wanted").alias("w")).select("w.line", F.get("lines", F.col("w.place")).alias("text"))
-        )
+        ends = settled(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+        found = texts.mapInArrow(_line_reader(_marked(ends, "line")), "line long, text string")
+        found = settled(found.dropDuplicates(["line"]).join(ends, "line", "left_semi"))
         a = found.select(F.col("line").alias("a"), F.col("text").alias("text_a"))
         b = found.select(F.col("line").alias("b"), F.col("text").alias("text_b"))
         return pairs.join(a, "a").join(b, "b").mapInArrow(_verify, "a long, b long")
@@ -322,12 +341,11 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         .groupBy("doc")
         .agg(F.collect_set("place").alias("removed"))
     )
-    added = F.struct(
-        doc.alias("doc"), F.split(text_column, "\n", -1).alias("lines")
-    )
-    held = documents.select(F.struct("*").alias("row"), added.alias("added"))
-    marked = held.join(removed, F.col("added.doc") == removed["doc"], "left").select(
-        "row", "added.lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed")
+    held = documents.select(F.struct("*").alias("row"), doc.alias("key"))
+    marked = held.join(removed, F.col("key") == removed["doc"], "left").select(
+        "row",
+        F.split(F.col("row")[text_column], "\n", -1).alias("lines"),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")

@@ -221,3 +221,12 @@ def test_labels_at_line_starts_introduce_numbers_in_groups(spark):
     found = find_personal_data(table(spark, texts)).select("doc_id", span_text(F.col("learnt")).alias("learnt"))
     got = {r.doc_id: r.learnt for r in found.collect()}
     assert (got[6], got[7]) == ("phone:12:24", "phone:5:17")
+
+
+def test_lines_of_a_table_with_clashing_columns_and_of_an_empty_one(spark):
+    line = "a line of more than forty characters, which repeats"
+    rows = [(1, line, 7), (2, f"{line}\nand more", 8), (3, None, 9), (4, "", 10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, removed int")
+    left = {r.doc_id: (r.text, r.removed, r.n_removed) for r in remove_repeated_lines(table).collect()}
+    assert left == {1: (line, 7, 0), 2: ("and more", 8, 1), 3: (None, 9, 0), 4: ("", 10, 0)}
+    assert remove_repeated_lines(table.limit(0)).count() == 0
