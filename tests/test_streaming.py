@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
-from strata.plans.jobs import landing_lines, warehouse
+from strata.plans.jobs import landing_lines, stream_landing_sales, warehouse
+from strata.schemas import LANDING_LINES
 from strata.sources import landing
 from strata.streaming import landing_sales, latest_customers
 
@@ -92,3 +93,15 @@ def test_latest_customers_stream_restarts_from_saved_state(spark, scratch):
     want = warehouse(spark, folder).silver("crm_cust_info").drop("dwh_load_date")
     assert first < got.count()
     assert _counter(got) == _counter(want)
+
+
+def test_sales_stream_reads_a_table_stored_as_a_folder_of_files(spark, scratch):
+    # Order lines made up for the test.
+    name = "batch_0001/source_crm/sales_details.csv"
+    lines = [(name, 1, "header")] + [
+        (name, n, f"SO{n},BK-1,{11000 + n},20240105,20240106,20240107,20,2,10") for n in range(2, 8)
+    ]
+    table = spark.createDataFrame(lines, LANDING_LINES)
+    table.repartition(3).write.parquet(f"{scratch}/landing_lines.parquet")
+    got = stream_landing_sales(spark, scratch)
+    assert sorted(r.sls_ord_num for r in got.collect()) == [f"SO{n}" for n in range(2, 8)]
