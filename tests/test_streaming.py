@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, and survive restarts."""
 
+import datetime
 import os
 from collections import Counter
 
@@ -7,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
-from strata.plans.jobs import landing_lines, stream_landing_sales, warehouse
-from strata.schemas import LANDING_LINES
+from strata.plans.jobs import landing_lines, stream_landing_sales, stream_latest_customers, warehouse
+from strata.schemas import BRONZE, LANDING_LINES
 from strata.sources import landing
 from strata.streaming import landing_sales, latest_customers
 
@@ -105,3 +106,14 @@ def test_sales_stream_reads_a_table_stored_as_a_folder_of_files(spark, scratch):
     table.repartition(3).write.parquet(f"{scratch}/landing_lines.parquet")
     got = stream_landing_sales(spark, scratch)
     assert sorted(r.sls_ord_num for r in got.collect()) == [f"SO{n}" for n in range(2, 8)]
+
+
+def test_customer_stream_reads_a_table_stored_as_a_folder_of_files(spark, scratch):
+    # Customers made up for the test.
+    day = datetime.date(2024, 1, 1)
+    rows = [
+        (11000 + i % 4, f"AW0001100{i % 4}", f"Name{i}", "Lee", "S", "F", day + datetime.timedelta(i)) for i in range(8)
+    ]
+    spark.createDataFrame(rows, BRONZE["crm_cust_info"]).repartition(3).write.parquet(f"{scratch}/crm_cust_info.parquet")
+    got = stream_latest_customers(spark, scratch)
+    assert sorted((r.cst_id, r.cst_firstname) for r in got.collect()) == [(11000 + i, f"Name{i + 4}") for i in range(4)]
