@@ -51,7 +51,8 @@ def merge_customers(store: TableStore, delivered: DataFrame, batch: str) -> None
         F.col("cst_id").alias("new_id"), *[F.col(c).alias(f"new_{name}") for c, name in ATTRIBUTES.items()]
     )
     differs = reduce(Column.__or__, [~F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in ATTRIBUTES.values()])
-    compared = latest.join(cleaned, F.col("customer_id") == F.col("new_id"), "left").withColumn(
+    # Both sides grow with the number of customers, so neither may be gathered for a broadcast.
+    compared = latest.join(cleaned.hint("merge"), F.col("customer_id") == F.col("new_id"), "left").withColumn(
         "changed", F.col("new_id").isNotNull() & differs
     )
     columns = latest.columns
@@ -64,7 +65,7 @@ def merge_customers(store: TableStore, delivered: DataFrame, batch: str) -> None
         )
 
     known = latest.count()
-    unseen = cleaned.join(latest, F.col("customer_id") == F.col("new_id"), "left_anti")
+    unseen = cleaned.join(latest.hint("merge"), F.col("customer_id") == F.col("new_id"), "left_anti")
     numbered = with_surrogate_key(unseen, "place", [F.col("new_id")])
     changed = compared.where("changed")
     store.replace_parts(*TABLE, [], {

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from plans import plan_text
 from strata.plans.customer_history import TABLE, merge_customers
 from strata.schemas import BRONZE
 from strata.sources.store import TableStore
@@ -42,3 +43,19 @@ def test_versions_and_keys_last(spark, scratch):
         (3, 1, 5, "Single", DAY, "b2", None),
         (4, 1, 9, "Single", DAY, "b2", None),
     ]
+
+
+def test_merging_gathers_no_side_for_a_broadcast(spark, scratch, monkeypatch):
+    store = TableStore.open(spark, scratch)
+    merge(spark, store, "b1")
+    written, replace_parts = [], store.replace_parts
+
+    def noted(layer, table, dropped, parts):
+        written.extend(parts.values())
+        return replace_parts(layer, table, dropped, parts)
+
+    monkeypatch.setattr(store, "replace_parts", noted)
+    merge(spark, store, "b2")
+    assert written
+    for part in written:
+        assert "BroadcastHashJoin" not in plan_text(part)
