@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import is_padded
+from strata.operators.joins import lookup_join
+from strata.session import work_dir
+
+#: Row hashes that one task counts when repeated rows are searched.
+HASHES_PER_TASK = 500_000
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -37,10 +42,24 @@ def duplicate_keys(df: DataFrame, key: str, *, include_null: bool = False) -> Da
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Rows that occur more than once as exact copies, with ``row_count``.
 
-    Spark counts copies in every task before the shuffle, so even a row repeated a
-    huge number of times moves only one partial count per task.
+    Hashes of the rows are counted first, in tasks of a bounded size, and only rows whose
+    hash repeats are then compared whole. Their copies are counted in every task before the
+    shuffle, so even a row repeated a huge number of times moves only one partial count per task.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+    work_dir(df.sparkSession)
+    row_hash = F.xxhash64(*df.columns)
+    tasks = df.count() // HASHES_PER_TASK + 1
+    repeated = (
+        df.select(row_hash.alias("__repeated"))
+        .repartition(tasks, "__repeated")
+        .groupBy("__repeated")
+        .count()
+        .where("count > 1")
+        .select("__repeated")
+        .checkpoint()
+    )
+    candidates = lookup_join(df, repeated, row_hash, F.col("__repeated"), "left_semi")
+    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
 
 
 def conflicting_values(df: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:

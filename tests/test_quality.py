@@ -1,6 +1,7 @@
 """Quality operators find planted defects and pass clean input."""
 
-from strata.operators.quality import duplicate_keys, key_range, padded_values
+from plans import plan_text
+from strata.operators.quality import duplicate_keys, key_range, padded_values, repeated_rows
 from strata.plans.checks import unmatched_keys
 
 
@@ -39,3 +40,11 @@ def test_key_range(spark):
     assert not key_range(gap, "k", "d").first().ok
     e = key_range(empty, "k", "d").first()
     assert e.ok and e.min_key is None
+
+
+def test_only_rows_with_a_repeated_hash_are_compared_whole(spark):
+    # A NULL leaves a hash as it is, so (1, NULL) and (NULL, 1) share one without being copies.
+    rows = [(1, None), (None, 1), (2, 2), (2, 2), (2, 2), (None, None), (None, None), (3, 1)]
+    got = repeated_rows(spark.createDataFrame(rows, "a int, b int"))
+    assert set(map(tuple, got.collect())) == {(2, 2, 3), (None, None, 2)}
+    assert "LeftSemi" in plan_text(got)
