@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from plans import plan_text
 from strata.plans import checks, gold, silver
 from strata.plans.warehouse import Warehouse
 
@@ -84,3 +87,16 @@ def test_star_carries_each_rows_own_attributes(spark):
     again = gold.sales_star(w.fact_sales, w.dim_customers, w.dim_products)
     assert sorted((r.order_number, r.product_name, r.country) for r in again.collect()) == star
     assert silver.STANDARD_AS_OF == "2026-01-01 00:00:00"
+
+
+def test_lines_get_their_product_key_before_they_move_to_large_customers(spark):
+    lines = spark.createDataFrame([("SO1", "P1", 1)], "sls_ord_num string, sls_prd_key string, sls_cust_id bigint")
+    for column in ("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"):
+        lines = lines.withColumn(column, F.lit(None).cast("int"))
+    customers = spark.createDataFrame([(5, 1), (6, 2), (7, 3)], "customer_key bigint, customer_id bigint")
+    products = spark.createDataFrame([(8, "p1 ")], "product_key bigint, product_number string")
+    fact = gold.fact_sales(lines, customers, products, broadcast_rows=1)
+    assert [(r.customer_key, r.product_key) for r in fact.collect()] == [(5, 8)]
+    joins = [line for line in plan_text(fact, "simple").splitlines() if "Join" in line]
+    assert "__lookup_lsalt" in joins[0]
+    assert "__lookup_lsalt" not in joins[-1]
