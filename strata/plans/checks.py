@@ -26,6 +26,7 @@ from strata.operators.quality import (
 from strata.plans.silver import as_of_timestamp, product_versions
 from strata.plans.warehouse import Warehouse
 from strata.schemas import MAX_TEXT_LENGTH, SOURCE_ORDER
+from strata.session import work_dir
 
 SALES_COLUMNS = [
     "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
@@ -232,12 +233,19 @@ def check_source_precedence(w: Warehouse, key_value: int | None = None) -> DataF
 def check_star_integrity(w: Warehouse) -> DataFrame:
     """Fact rows whose customer or product key is NULL or names no dimension row."""
     fact = w.shared_fact
-    customers = w.dim_customers.select(F.col("customer_key").alias("__ck"), F.lit(True).alias("__c_ok"))
-    products = w.dim_products.select(F.col("product_key").alias("__pk"), F.lit(True).alias("__p_ok"))
-    j = lookup_join(fact, customers, F.col("customer_key"), F.col("__ck"), "left")
-    j = lookup_join(j, products, F.col("product_key"), F.col("__pk"), "left")
-    broken = ~F.coalesce(F.col("__c_ok"), F.lit(False)) | ~F.coalesce(F.col("__p_ok"), F.lit(False))
-    return j.where(broken).select(*fact.columns)
+    work_dir(fact.sparkSession)
+    rows = fact
+    broken = F.lit(False)
+    for key, dimension in (("customer_key", w.dim_customers), ("product_key", w.dim_products)):
+        # Only the distinct keys are matched with the dimension. Those it lacks are few as a
+        # rule, and then the fact itself need not move.
+        used = fact.select(F.col(key).alias("__used")).where("__used IS NOT NULL").distinct()
+        known = dimension.select(F.col(key).alias("__known"))
+        lost = lookup_join(used, known, F.col("__used"), F.col("__known"), "left_anti")
+        lost = lost.select(F.col("__used").alias(f"__lost_{key}")).checkpoint()
+        rows = lookup_join(rows, lost, F.col(key), F.col(f"__lost_{key}"), "left")
+        broken = broken | F.col(key).isNull() | F.col(f"__lost_{key}").isNotNull()
+    return rows.where(broken).select(*fact.columns)
 
 
 def check_join_fanout(w: Warehouse) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from plans import plan_text
+from strata.operators.joins import lookup_join
 from strata.plans import checks, gold, silver
 from strata.plans.warehouse import Warehouse
 
@@ -100,3 +101,18 @@ def test_lines_get_their_product_key_before_they_move_to_large_customers(spark):
     joins = [line for line in plan_text(fact, "simple").splitlines() if "Join" in line]
     assert "__lookup_lsalt" in joins[0]
     assert "__lookup_lsalt" not in joins[-1]
+
+
+def test_the_fact_stays_in_place_when_its_keys_are_matched_with_large_dimensions(spark, monkeypatch):
+    monkeypatch.setitem(lookup_join.__kwdefaults__, "broadcast_rows", 2)
+
+    class Star:
+        shared_fact = spark.createDataFrame(
+            [(1, 1), (2, 9), (None, 3), (3, None), (3, 2)], "customer_key bigint, product_key bigint"
+        )
+        dim_customers = spark.range(1, 5).withColumnRenamed("id", "customer_key")
+        dim_products = spark.range(1, 5).withColumnRenamed("id", "product_key")
+
+    broken = checks.check_star_integrity(Star)
+    assert {tuple(r) for r in broken.collect()} == {(2, 9), (None, 3), (3, None)}
+    assert "SortMergeJoin" not in plan_text(broken)
