@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions import category_id, norm, product_number
 from strata.operators.aggregate import distinct_count, line_count, sum_or_null, sum_or_zero, top_k
 from strata.operators.joins import lookup_join
+from strata.session import work_dir
 
 #: Relative standard deviation asked of approximate distinct counts (well inside 5%).
 APPROX_RSD = 0.01
@@ -73,8 +74,11 @@ def _attach(best: DataFrame, key: str, names: DataFrame, name_key: str) -> DataF
     """Left-join the ``k`` ranked rows to their dimension attributes.
 
     The dimension is first cut down to the ranked keys by a semi join against the
-    broadcast ranking (at most ``k`` rows), so it is never shuffled for ``k`` rows.
+    broadcast ranking (at most ``k`` rows), so it is never shuffled for ``k`` rows. Both
+    joins read the ranking, so it is computed once and kept in the shared folder.
     """
+    work_dir(best.sparkSession)
+    best = best.checkpoint()
     wanted = F.broadcast(best.select(F.col(key).alias("__wanted")))
     names = names.join(wanted, names[name_key] == wanted["__wanted"], "left_semi")
     return best.join(names, best[key] == names[name_key], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from plans import plan_text
 from strata.operators.joins import lookup_join
-from strata.plans import checks, gold, silver
+from strata.plans import checks, gold, reports, silver
 from strata.plans.warehouse import Warehouse
 
 CUSTOMER = (
@@ -116,3 +116,14 @@ def test_the_fact_stays_in_place_when_its_keys_are_matched_with_large_dimensions
     broken = checks.check_star_integrity(Star)
     assert {tuple(r) for r in broken.collect()} == {(2, 9), (None, 3), (3, None)}
     assert "SortMergeJoin" not in plan_text(broken)
+
+
+def test_best_products_are_ranked_once(spark):
+    fact = spark.createDataFrame([(1, 5, 1), (2, 9, 1), (2, 1, 1)], "product_key bigint, sales int, quantity int")
+    products = spark.createDataFrame(
+        [(1, "P1", "One", "A", "B"), (2, "P2", "Two", "A", "B")],
+        "product_key bigint, product_number string, product_name string, category string, subcategory string",
+    )
+    best = reports.top_products_by_revenue(fact, products, k=1)
+    assert [(r["rank"], r.product_number, r.total_sales) for r in best.collect()] == [(1, "P2", 10)]
+    assert "Aggregate" not in plan_text(best)
