@@ -174,7 +174,9 @@ def late_shipments(fact: DataFrame) -> DataFrame:
 
 
 def _unsold(dimension: DataFrame, fact: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    sold = fact.select(F.col(key).alias("sold_key")).where(F.col("sold_key").isNotNull()).distinct()
+    work_dir(fact.sparkSession)
+    # The lookup counts the sold keys before it joins them; kept, they are derived once.
+    sold = fact.select(F.col(key).alias("sold_key")).where(F.col("sold_key").isNotNull()).distinct().checkpoint()
     return lookup_join(dimension, sold, F.col(key), F.col("sold_key"), "left_anti").select(*columns)
 
 

@@ -127,3 +127,14 @@ def test_best_products_are_ranked_once(spark):
     best = reports.top_products_by_revenue(fact, products, k=1)
     assert [(r["rank"], r.product_number, r.total_sales) for r in best.collect()] == [(1, "P2", 10)]
     assert "Aggregate" not in plan_text(best)
+
+
+def test_sold_products_are_derived_once(spark):
+    fact = spark.createDataFrame([(1,), (1,), (None,)], "product_key bigint")
+    products = spark.createDataFrame(
+        [(1, "P1", "One", "A", None), (2, "P2", "Two", "A", None)],
+        "product_key bigint, product_number string, product_name string, category string, start_date date",
+    )
+    unsold = reports.products_without_sales(products, fact)
+    assert [r.product_key for r in unsold.collect()] == [2]
+    assert "Aggregate" not in plan_text(unsold)
