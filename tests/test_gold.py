@@ -103,6 +103,23 @@ def test_lines_get_their_product_key_before_they_move_to_large_customers(spark):
     assert "__lookup_lsalt" not in joins[-1]
 
 
+def test_lines_stay_in_place_when_no_column_of_a_large_customer_dimension_is_asked_for(spark):
+    lines = spark.createDataFrame(
+        [("P1", 1, 7), ("P1", 2, 5), ("P2", 9, 3), (None, None, 2)],
+        "sls_prd_key string, sls_cust_id bigint, sls_sales int",
+    )
+    for column in ("sls_order_dt", "sls_quantity"):
+        lines = lines.withColumn(column, F.lit(None).cast("int"))
+    # Customer 2 has three rows, so its line counts three times.
+    customers = spark.createDataFrame([(1,), (2,), (2,), (2,), (3,), (None,), (None,)], "customer_id bigint")
+    products = spark.createDataFrame([("p1 ", "A")], "product_number string, category string")
+    sales = gold.product_sales(lines, customers, products, ["category"], broadcast_rows=4)
+    assert sorted((r.sales, r.category) for r in sales.collect()) == [
+        (2, None), (3, None), (5, "A"), (5, "A"), (5, "A"), (7, "A"),
+    ]
+    assert "__lookup_lsalt" not in plan_text(sales)
+
+
 def test_the_fact_stays_in_place_when_its_keys_are_matched_with_large_dimensions(spark, monkeypatch):
     monkeypatch.setitem(lookup_join.__kwdefaults__, "broadcast_rows", 2)
 
