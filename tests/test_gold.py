@@ -120,6 +120,25 @@ def test_lines_stay_in_place_when_no_column_of_a_large_customer_dimension_is_ask
     assert "__lookup_lsalt" not in plan_text(sales)
 
 
+def test_customers_are_shuffled_once_for_both_of_their_lookups(spark):
+    customers = spark.createDataFrame([(1, "K1"), (2, "k2 "), (3, None), (4, "K4")], "cst_id bigint, cst_key string")
+    births = spark.createDataFrame([("k1", None, "F"), ("K2", None, "M")], "cid string, bdate date, gen string")
+    places = spark.createDataFrame([("K1", "X"), ("K1", "Y"), ("K4", "Z"), (None, "N")], "cid string, cntry string")
+    expected = [(1, "F", "X"), (1, "F", "Y"), (2, "M", None), (3, None, None), (4, None, "Z")]
+    for hot_rows in (1_000_000, 2, 1):
+        joined = gold.enriched_customers(customers, births, places, broadcast_rows=0, hot_rows=hot_rows)
+        rows = sorted(((r.cst_id, r.erp_gen, r.loc_cntry) for r in joined.collect()), key=str)
+        assert rows == expected, hot_rows
+        assert not [c for c in joined.columns if c.startswith("__")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_text(gold.enriched_customers(customers, births, places, broadcast_rows=0), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_the_fact_stays_in_place_when_its_keys_are_matched_with_large_dimensions(spark, monkeypatch):
     monkeypatch.setitem(lookup_join.__kwdefaults__, "broadcast_rows", 2)
 
