@@ -232,7 +232,10 @@ def check_source_precedence(w: Warehouse, key_value: int | None = None) -> DataF
 
 def check_star_integrity(w: Warehouse) -> DataFrame:
     """Fact rows whose customer or product key is NULL or names no dimension row."""
-    fact = w.shared_fact
+    return _broken_links(w, w.shared_fact)
+
+
+def _broken_links(w: Warehouse, fact: DataFrame) -> DataFrame:
     work_dir(fact.sparkSession)
     rows = fact
     broken = F.lit(False)
@@ -334,7 +337,8 @@ REPORTED_CHECKS = {
     "check_key_prefix": check_key_prefix,
     "check_future_date": check_future_date,
     "check_source_precedence": check_source_precedence,
-    "check_star_integrity": check_star_integrity,
+    # The report counts the rows, so the fact's other columns need not be moved and kept.
+    "check_star_integrity": lambda w: _broken_links(w, w.shared_fact_keys),
     "check_join_fanout": check_join_fanout,
     "check_current_version": check_current_version,
 }

@@ -154,6 +154,15 @@ def test_the_fact_stays_in_place_when_its_keys_are_matched_with_large_dimensions
     assert "SortMergeJoin" not in plan_text(broken)
 
 
+def test_the_quality_report_keeps_only_the_keys_of_a_fact_with_large_dimensions(spark):
+    w = _warehouse(spark)
+    w.join_options = {"broadcast_rows": 1}
+    violations = {r.check_name: r.violations for r in checks.quality_report(w).collect()}
+    assert violations["check_star_integrity"] == checks.check_star_integrity(_warehouse(spark)).count() == 1
+    assert w.shared_fact_keys.columns == ["customer_key", "product_key"]
+    assert "shared_fact" not in vars(w)
+
+
 def test_best_products_are_ranked_once(spark):
     fact = spark.createDataFrame([(1, 5, 1), (2, 9, 1), (2, 1, 1)], "product_key bigint, sales int, quantity int")
     products = spark.createDataFrame(
