@@ -45,6 +45,8 @@ UNITS = (
 _UNSPACED = (
     r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]\p{M}*+"
 )
+#: The blocks that hold those scripts, which is quicker to test than the scripts are.
+_PERHAPS_UNSPACED = r"[\u0E00-\u17FF\u3040-\x{3FFFF}]"
 #: Words are runs of letters, marks and digits; numbers may have inner points and commas.
 _WORD_RUN = r"[\p{L}\p{M}0-9]++"
 _WORD = rf"[0-9]+(?:[.,:/][0-9]+)*|{_WORD_RUN}"
@@ -62,7 +64,7 @@ def words(text: Column) -> Column:
     for a shorter one. A line break ends a name, as a heading may stand before it.
     """
     spaced = F.translate(text, f"{_NAME_MARK}{_UNIT_MARK}\r\t", "    ")
-    spaced = F.when(spaced.rlike(_UNSPACED), F.regexp_replace(spaced, _UNSPACED, " $0 ")).otherwise(spaced)
+    spaced = F.when(spaced.rlike(_PERHAPS_UNSPACED), F.regexp_replace(spaced, _UNSPACED, " $0 ")).otherwise(spaced)
     named = F.lower(F.regexp_replace(spaced, _NAME, _NAME_MARK))
     marked = F.when(named.rlike("[0-9]"), F.regexp_replace(named, _UNIT, _UNIT_MARK)).otherwise(named)
     return F.regexp_extract_all(marked, F.lit(f"{_NAME_MARK}{_WORD_RUN}(?: {_NAME_MARK}{_WORD_RUN})*+|{_UNIT_MARK}?(?:{_WORD})"), F.lit(0))
@@ -84,13 +86,15 @@ def plain_words(written: Column) -> Column:
     return F.split(F.translate(F.array_join(written, " "), f"{_NAME_MARK}{_UNIT_MARK}", ""), " ")
 
 
-def _windows(hashes: Column, length: int, kind: str) -> Column:
-    """Array of (place, key) of all windows over the hashes of a text's words."""
-    count = F.size(hashes)
-    places = F.when(count >= length, F.sequence(F.lit(0), count - length)).otherwise(F.array().cast("array<int>"))
-    return F.transform(
-        places, lambda p: F.struct(p.alias("place"), F.xxhash64(F.slice(hashes, p + 1, length), F.lit(kind)).alias("key"))
-    )
+def _window_key(hashes: Column, place: Column, length: int, kind: str) -> Column:
+    """Key of the window that starts at a place of a text's hashed words; NULL past the last one."""
+    key = F.xxhash64(F.slice(hashes, place + 1, length), F.lit(kind))
+    return F.when(place <= F.size(hashes) - length, key)
+
+
+def _places(hashes: Column) -> Column:
+    """Array of the places 0, 1, ... of a text's words."""
+    return F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1))
 
 
 def _searched(template_words: Column) -> Column:
@@ -160,9 +164,11 @@ def _matches(texts: DataFrame, items: DataFrame, searched: list[tuple[str, int]]
         hashes = F.transform("item_template", lambda w: F.xxhash64(w))
         found = (
             own.select("item", "form", "length", "item_template", hashes.alias("hashes"))
-            .select("item", "form", "length", "item_template", F.explode(_windows(F.col("hashes"), length, kind)).alias("w"))
-            .filter(F.lit(kind == "plain") | _searched(F.slice("item_template", F.col("w.place") + 1, length)))
-            .select("item", "form", "length", F.col("w.place").alias("item_place"), "w.key")
+            .select("item", "form", "length", "item_template", "hashes", F.explode(_places(F.col("hashes"))).alias("item_place"))
+            .withColumn("key", _window_key(F.col("hashes"), F.col("item_place"), length, kind))
+            .filter("key IS NOT NULL")
+            .filter(F.lit(kind == "plain") | _searched(F.slice("item_template", F.col("item_place") + 1, length)))
+            .select("item", "form", "length", "item_place", "key")
         )
         wanted = found if wanted is None else wanted.unionByName(found)
     wanted = settled(wanted)
@@ -175,8 +181,11 @@ def _matches(texts: DataFrame, items: DataFrame, searched: list[tuple[str, int]]
         F.transform(template(F.col("words")), lambda w: F.xxhash64(w)).alias("template"),
         F.transform(plain_words(F.col("words")), lambda w: F.xxhash64(w)).alias("plain"),
     )
-    windows = F.concat(*[_windows(F.col(kind), length, kind) for kind, length in searched])
-    seen = hashed.select("id", F.explode(windows).alias("w")).select("id", "w.place", "w.key")
+    # Keys are made row by row after the places are spread, which Spark compiles; within a
+    # lambda over the places it would not. A text has at least as many plain words as template words.
+    spread = hashed.select("id", "template", "plain", F.explode(_places(F.col("plain"))).alias("place"))
+    windows = F.array(*[_window_key(F.col(kind), F.col("place"), length, kind) for kind, length in searched])
+    seen = spread.select("id", "place", F.explode(windows).alias("key")).filter("key IS NOT NULL")
     # The few windows of the benchmark are found first, and their items looked up then.
     met = seen.join(keys, "key", "left_semi").join(wanted, "key")
     shift = (F.col("place") - F.col("item_place")).alias("shift")

@@ -8,11 +8,12 @@ import re
 
 import pytest
 import tiktoken
+from plans import plan_text
 from pyspark.sql import functions as F
 
 from strata.llm.backoff_scores import score_documents
 from strata.llm.byte_bpe import PATTERN, encode_documents
-from strata.llm.decontamination import leaked_items
+from strata.llm.decontamination import _matches, leaked_items
 from strata.llm.language_id import identify_languages
 from strata.llm.line_dedup import remove_repeated_lines, within_edits
 from strata.llm.minmax_dedup import near_duplicates
@@ -160,6 +161,14 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert leaked_items(table(spark, texts), items.limit(0)).count() == 0
 
 
+def test_window_keys_of_documents_are_compiled(spark):
+    """Within a lambda each window would be cut and hashed by interpreted code."""
+    items = spark.createDataFrame([(1, "start", "template", ["a", "b"], 2)], "item long, form string, kind string, item_template array<string>, length int")
+    plan = plan_text(_matches(table(spark, ["a b c"]).select(F.col("doc_id").alias("id"), "text"), items, [("template", 2)]))
+    assert "xxhash64(slice(" in plan
+    assert not re.search(r"lambdafunction\(\w*struct\(place", plan)
+
+
 def test_benchmark_items_are_found_word_for_word_in_any_case_and_length(spark):
     german = "Wenn Anna im Laden Birnen und Boris im Garten Kirschen holt wer hat dann mehr Obst im Korb"
     short, unspaced = "What is 12 * 7 + 30?", "小明有五个苹果和三个梨"
