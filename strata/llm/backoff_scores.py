@@ -5,9 +5,9 @@ predecessor. If no other document has the pair, it is 0.4 times the word's share
 corpus.
 
 Documents fall into blocks by a hash. Each block sends its distinct word pairs and words
-with their counts to the partitions of one count table, by the hash of what is
-counted, and gets the corpus-wide totals back, pairs of a single document left out. With
-these its documents are scored. So what moves are distinct pairs of blocks, and a task holds
+with their counts to the partitions of one count table, by ranges of their hashes, and gets
+the corpus-wide totals back in the order of what it sent, so no hash travels twice. With
+these its documents are scored. What moves are distinct pairs of blocks, and a task holds
 one block.
 
 Words are those of ``strata.llm.shingles``, known by a 64-bit hash, and so are pairs.
@@ -16,11 +16,11 @@ Documents with the same id are scored as one text; one without words has a NULL
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -34,90 +34,90 @@ BLOCK_WORDS = 1 << 21
 PARTITIONS_PER_BLOCK = 4
 MOST_PARTITIONS = 10_000
 
-#: Words whose counts a task adds up before it sends them.
-GATHERED_WORDS = 1 << 20
 
-# Words are counted apart from pairs.
-_AS_WORD = np.uint64(0xA0761D6478BD642F)
-
-
-def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's pair with its predecessor, the word, and the texts' bounds.
+def _words(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's pair with its predecessor, the word, and the number of words of each text.
 
     The first word of a text follows 0.
     """
-    words, ends = word_hashes(data, bounds)
-    before = np.roll(words, 1)
-    before[ends[:-1][np.diff(ends) > 0]] = 0
-    return mix(mix(before) + words), words, ends
+    pairs, words, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for batch in texts.to_batches():
+        for _, data, bounds in text_blocks(batch.column("text")):
+            found, ends = word_hashes(data, bounds)
+            before = np.roll(found, 1)
+            before[ends[:-1][np.diff(ends) > 0]] = 0
+            pairs.append(mix(mix(before) + found))
+            words.append(found)
+            lengths.append(np.diff(ends))
+    return np.concatenate(pairs), np.concatenate(words), np.concatenate(lengths)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their lowest bytes, all their second ones and so on.
+
+    The upper bytes of small numbers are then long runs of zeros, which compress to nothing.
+    """
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _summed(held: list[tuple], blocks: np.ndarray, partitions: int) -> pa.RecordBatch:
-    """Counts of the gathered keys, in lists by block and partition of the count table.
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
-    A pair has its occurrences and its texts; a word has its occurrences below zero, and how
-    often it ends a text. Pairs found once come last in a list and have no counts.
-    """
-    keys, text, is_pair, is_last = (np.concatenate(column) for column in zip(*held, strict=True))
-    cell = blocks[text] * partitions + (keys % np.uint64(partitions)).astype(np.int64)
-    # The order is stable, so equal keys stay in the order of texts.
-    order = np.lexsort((keys, cell))
-    keys, cell, text, is_pair, is_last = (column[order] for column in (keys, cell, text, is_pair, is_last))
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(cell) != 0)]))
-    other_text = np.concatenate([[True], np.diff(text) != 0])
-    other_text[new] = True
-    texts = np.add.reduceat(np.where(is_pair, other_text, is_last).astype(np.int64), new)
-    times = np.diff(new, append=len(keys)) * np.where(is_pair[new], 1, -1)
-    keys, cell = keys[new], cell[new]
-    once = (times == 1) & (texts == 1)
-    order = np.lexsort((once, cell))
-    keys, cell, counted = keys[order], cell[order], order[~once[order]]
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(cell) != 0]))
-    offsets = np.append(starts, len(cell))
-    count_offsets = np.concatenate([[0], np.cumsum(~once[order])])[offsets]
-
-    def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
-
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(cell[starts] % partitions),
-            pa.array(cell[starts] // partitions),
-            lists(keys.view(np.int64), offsets),
-            lists(times[counted].astype(np.int32), count_offsets),
-            lists(texts[counted].astype(np.int32), count_offsets),
-        ],
-        ["part", "block", "key", "n", "texts"],
-    )
 
+def _counter(partitions: int) -> Callable[[pa.Table], pa.Table]:
+    """The distinct pairs and words of a block, one row per partition of the count table.
 
-def _counter(partitions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            held, size = [], 0
-            for first, data, bounds in text_blocks(batch.column("text")):
-                pairs, words, ends = _words(data, bounds)
-                if not len(pairs):
-                    continue
-                text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(ends))
-                is_last = np.zeros(2 * len(pairs), bool)
-                is_last[len(pairs) + ends[1:][np.diff(ends) > 0] - 1] = True
-                is_pair = np.arange(2 * len(pairs)) < len(pairs)
-                held.append((np.concatenate([pairs, words ^ _AS_WORD]), np.tile(text, 2), is_pair, is_last))
-                size += len(pairs)
-                if size >= GATHERED_WORDS:
-                    yield _summed(held, blocks, partitions)
-                    held, size = [], 0
-            if held:
-                yield _summed(held, blocks, partitions)
+    A pair has its occurrences and its texts; a word has its occurrences and those that
+    another word follows. Hashes ascend, and each is given by its distance to the one before.
+    """
+
+    def count(texts: pa.Table) -> pa.Table:
+        pairs, words, lengths = _words(texts)
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        rows = []
+        for is_word, keys in ((False, pairs), (True, words)):
+            # The order is stable, so equal keys stay in the order of texts.
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            first = np.append(True, np.diff(keys) != 0)[: len(keys)]
+            if is_word:
+                marked = np.append(np.diff(text) == 0, False)[order]
+            else:
+                marked = first | np.append(True, np.diff(text[order]) != 0)[: len(keys)]
+            new = np.flatnonzero(first)
+            times = np.diff(new, append=len(keys))
+            held = np.add.reduceat(marked.astype(np.int64), new) if len(new) else times
+            keys = keys[new]
+            part = ((keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.append(True, np.diff(part) != 0)[: len(part)])
+            for start, end in zip(starts, np.append(starts[1:], len(part)), strict=True):
+                steps = np.diff(keys[start:end], prepend=np.uint64(0)).view(np.int64)
+                rows.append((part[start], is_word, _packed(steps), _packed(times[start:end]), _packed(held[start:end])))
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        kinds = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
+        block = pa.array([texts.column("block")[0].as_py()] * len(rows), pa.int64())
+        return pa.table(
+            [block, *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
+            ["block", "part", "is_word", "keys", "times", "held"],
+        )
 
     return count
 
 
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    """All values of a list column."""
-    return np.concatenate([np.zeros(0, np.int64), *[chunk.flatten().to_numpy() for chunk in table.column(column).chunks]])
+def _total(counts: pa.Table) -> pa.Table:
+    """Each block's counts replaced by those of all blocks; pairs of a single text have none."""
+    steps = [_unpacked(row).view(np.uint64) for row in counts.column("keys").to_pylist()]
+    _, place = np.unique(np.concatenate([np.cumsum(s) for s in steps]), return_inverse=True)
+    times, held = (
+        np.bincount(place, np.concatenate([_unpacked(row) for row in counts.column(c).to_pylist()])).astype(np.int64)
+        for c in ("times", "held")
+    )
+    if not counts.column("is_word")[0].as_py():
+        times, held = np.where(held > 1, times, 0), np.zeros_like(held)
+    rows = np.split(place, np.cumsum([len(s) for s in steps])[:-1])
+    return counts.select(["block", "part", "is_word"]).append_column(
+        "times", pa.array([_packed(times[row]) for row in rows], pa.binary())
+    ).append_column("held", pa.array([_packed(held[row]) for row in rows], pa.binary()))
 
 
 def _scorer(size: int, filled: int, kind: pa.DataType) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -127,40 +127,24 @@ def _scorer(size: int, filled: int, kind: pa.DataType) -> Callable[[pa.Table, pa
     """
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        keys, totals = _flat(counts, "keys").view(np.uint64), _flat(counts, "totals")
-        is_word = totals < 0
-        words_seen, seen_totals = keys[is_word], -totals[is_word]
-        order = np.argsort(words_seen)
-        words_seen, seen_totals, last_totals = words_seen[order], seen_totals[order], _flat(counts, "lasts")[order]
-        keys, totals = keys[~is_word], totals[~is_word]
-        order = np.argsort(keys)
-        # The sentinel answers for pairs above all shared ones.
-        keys, totals = np.append(keys[order], np.uint64(0)), np.append(totals[order], 0)
-
-        ids, lengths, sums = [], [], []
-        for batch in texts.to_batches():
-            for first, data, bounds in text_blocks(batch.column("text")):
-                pairs, words, ends = _words(data, bounds)
-                n = np.diff(ends)
-                summed = np.zeros(len(n))
-                if len(pairs):
-                    place = np.searchsorted(keys[:-1], pairs)
-                    shared = np.where(keys[place] == pairs, totals[place], 0)
-                    place = np.searchsorted(words_seen, words ^ _AS_WORD)
-                    seen = seen_totals[place]
-                    # All but the last word of a text are followed by one.
-                    follow = np.roll(seen - last_totals[place], 1)
-                    follow[ends[:-1][n > 0]] = filled
-                    share = np.where(shared > 0, shared / np.maximum(follow, 1), BACKOFF * seen / size)
-                    summed = np.bincount(np.repeat(np.arange(len(n)), n), np.log10(share), len(n))
-                ids.append(batch.column("id").slice(first, len(n)))
-                lengths.append(n)
-                sums.append(summed)
-        return pa.table({
-            "id": pa.chunked_array(ids, kind),
-            "n_words": np.concatenate([np.zeros(0, np.int64), *lengths]),
-            "sum": np.concatenate([np.zeros(0), *sums]),
-        })
+        pairs, words, lengths = _words(texts)
+        sums = np.zeros(len(lengths))
+        if len(pairs):
+            counts = counts.sort_by([("is_word", "ascending"), ("part", "ascending")])
+            of_words = counts.column("is_word").to_numpy()
+
+            def totals(column: str, is_word: bool) -> np.ndarray:
+                rows = counts.column(column).filter(pa.array(of_words == is_word)).to_pylist()
+                return np.concatenate([_unpacked(row) for row in rows])
+
+            shared = totals("times", False)[np.unique(pairs, return_inverse=True)[1]]
+            place = np.unique(words, return_inverse=True)[1]
+            seen = totals("times", True)[place]
+            follow = np.roll(totals("held", True)[place], 1)
+            follow[(np.cumsum(lengths) - lengths)[lengths > 0]] = filled
+            share = np.where(shared > 0, shared / np.maximum(follow, 1), BACKOFF * seen / size)
+            sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), np.log10(share), len(lengths))
+        return pa.table({"id": texts.column("id").cast(kind), "n_words": lengths, "sum": sums})
 
     return score
 
@@ -175,24 +159,13 @@ def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     partitions = min(PARTITIONS_PER_BLOCK * blocks, MOST_PARTITIONS)
     placed = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     placed = placed.repartition(min(blocks, MOST_PARTITIONS), "block")
-    # Everything up to the totals happens in the partition that holds the keys.
-    counts = (
-        placed.mapInArrow(
-            _counter(partitions), "part long, block long, key array<long>, n array<int>, texts array<int>"
-        )
-        .repartition(partitions, "part")
-        .select("part", "block", F.inline(F.arrays_zip("key", "n", "texts")))
-        .groupBy("part", "key", "block")
-        .agg(*[F.sum(F.coalesce(c, F.lit(1))).alias(c) for c in ("n", "texts")])
+    counts = placed.groupBy("block").applyInArrow(
+        _counter(partitions), "block long, part long, is_word boolean, keys binary, times binary, held binary"
     )
-    everywhere = Window.partitionBy("part", "key")
     found = (
-        counts.select(
-            "part", "block", "key", F.sum("n").over(everywhere).alias("total"), F.sum("texts").over(everywhere).alias("texts")
-        )
-        .filter("texts > 1 OR total < 0")
-        .groupBy("part", "block")
-        .agg(F.collect_list("key").alias("keys"), F.collect_list("total").alias("totals"), F.collect_list(F.when(F.col("total") < 0, F.col("texts"))).alias("lasts"))
+        counts.repartition(partitions, "part")
+        .groupBy("part", "is_word")
+        .applyInArrow(_total, "block long, part long, is_word boolean, times binary, held binary")
     )
     scored = placed.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         _scorer(size, filled, to_arrow_type(kind)), f"id {kind.simpleString()}, n_words long, sum double"

@@ -6,12 +6,14 @@ import os
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from plans import plan_text
 from pyspark.sql import functions as F
 
-from strata.llm.backoff_scores import score_documents
+from strata.llm.backoff_scores import _counter, _total, score_documents
 from strata.llm.byte_bpe import PATTERN, encode_documents
 from strata.llm.decontamination import _matches, leaked_items
 from strata.llm.language_id import identify_languages
@@ -112,6 +114,22 @@ def test_scores_are_those_of_counted_word_pairs(spark):
         assert r.score == (pytest.approx(sum(logs) / len(logs)) if logs else None)
 
 
+def test_word_pair_counts_travel_in_few_bytes():
+    """A distinct pair takes less than its 64-bit hash on the way to the totals, and hardly a byte back."""
+    texts = pa.table({"block": [3] * 50, "text": [" ".join(words(i, 400)) for i in range(50)]})
+    sent = _counter(1)(texts)
+    pairs = sent.filter(pc.invert(sent.column("is_word")))
+    n = len(pairs.column("keys")[0].as_py()) // 8
+
+    def size(table):
+        columns = [table.column(c)[0].as_py() for c in ("keys", "times", "held") if c in table.column_names]
+        return sum(len(pa.compress(c, "lz4", asbytes=True)) for c in columns)
+
+    assert n > 15_000
+    assert size(pairs) < 7.5 * n
+    assert size(_total(pairs)) < n
+
+
 def test_ids_equal_those_of_the_tokenizer_library_in_every_chunk_size(spark):
     texts = [*ODD, "we'll  see\n\n 12 " * 40, "x" * 900]
     ranks = {piece: i for i, piece in enumerate(read_pieces(VOCABULARY))}
