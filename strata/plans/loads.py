@@ -382,7 +382,7 @@ def publish_gold(store: TableStore, **join_options) -> DataFrame:
         dp = stage("dim_products", w.dim_products)
         fact = gold.fact_sales(
             snapshot["crm_sales_details"], store.read_staged(dc), store.read_staged(dp),
-            customer_rows=dc.rows, product_rows=dp.rows, **join_options,
+            customer_rows=dc.rows, product_rows=dp.rows, numbered=True, **join_options,
         )
         fs = stage("fact_sales", fact)
         store.commit(dc, dp, fs)

@@ -103,6 +103,28 @@ def test_lines_get_their_product_key_before_they_move_to_large_customers(spark):
     assert "__lookup_lsalt" not in joins[-1]
 
 
+def test_lines_stay_in_place_when_a_large_customer_dimension_gives_only_its_keys(spark):
+    ids = [-70, -1, 5, 5, 5, 6, 63, 64, 200]
+    customers = spark.createDataFrame(list(enumerate(ids, 1)), "customer_key bigint, customer_id bigint")
+    products = spark.createDataFrame([(8, "p1 "), (9, "P2"), (10, "p2")], "product_key bigint, product_number string")
+    lines = spark.createDataFrame(
+        [(f"SO{i}", "P2" if i == 6 else "P1", i) for i in [-70, -1, 5, 6, 7, 63, 64, 65, 200, 9000, None]],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint",
+    )
+    for column in ("sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"):
+        lines = lines.withColumn(column, F.lit(None).cast("int"))
+    options = {"customer_rows": 9, "product_rows": 3}
+    moved = gold.fact_sales(lines, customers, products, broadcast_rows=5, **options)
+    placed = gold.fact_sales(lines, customers, products, broadcast_rows=5, numbered=True, **options)
+    assert placed.schema == moved.schema
+    assert sorted(map(str, placed.collect())) == sorted(map(str, moved.collect()))
+    assert placed.where("order_number = 'SO5'").count() == 3
+    assert "__lookup_lsalt" in plan_text(moved)
+    assert "__lookup_lsalt" not in plan_text(placed)
+    shuffled = gold.fact_sales(lines, customers, products, broadcast_rows=0, hot_rows=2, numbered=True, **options)
+    assert sorted(map(str, shuffled.collect())) == sorted(map(str, moved.collect()))
+
+
 def test_lines_stay_in_place_when_no_column_of_a_large_customer_dimension_is_asked_for(spark):
     lines = spark.createDataFrame(
         [("P1", 1, 7), ("P1", 2, 5), ("P2", 9, 3), (None, None, 2)],
