@@ -125,6 +125,16 @@ def test_lines_stay_in_place_when_a_large_customer_dimension_gives_only_its_keys
     assert sorted(map(str, shuffled.collect())) == sorted(map(str, moved.collect()))
 
 
+def test_the_fact_of_a_warehouse_with_many_customers_leaves_lines_in_place(spark):
+    expected = sorted(map(str, _warehouse(spark).fact_sales.collect()))
+    w = _warehouse(spark)
+    w.join_options = {"broadcast_rows": 2}
+    assert sorted(map(str, w.fact_sales.collect())) == expected
+    best = reports.top_customers_by_revenue(w.fact_sales, w.dim_customers)
+    assert [(r.customer_number, r.total_sales, r.orders) for r in best.collect()] == [("aw1 ", 20, 1)]
+    assert "__lookup_lsalt" not in plan_text(w.fact_sales)
+
+
 def test_lines_stay_in_place_when_no_column_of_a_large_customer_dimension_is_asked_for(spark):
     lines = spark.createDataFrame(
         [("P1", 1, 7), ("P1", 2, 5), ("P2", 9, 3), (None, None, 2)],
