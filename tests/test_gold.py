@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from plans import plan_text
 from strata.operators.joins import lookup_join
-from strata.plans import checks, gold, reports, silver
+from strata.plans import checks, corrections, gold, loads, reports, silver
 from strata.plans.warehouse import Warehouse
+from strata.schemas import SOURCE_ORDER
+from strata.sources.store import TableStore
 
 CUSTOMER = (
     "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
@@ -135,6 +137,30 @@ def test_the_fact_of_a_warehouse_with_many_customers_leaves_lines_in_place(spark
     assert "__lookup_lsalt" not in plan_text(w.fact_sales)
 
 
+def test_a_changed_rule_publishes_gold_again_with_lines_in_place(spark, scratch, monkeypatch):
+    monkeypatch.setattr(gold, "DEFAULT_BROADCAST_ROWS", 2)
+    monkeypatch.setitem(lookup_join.__kwdefaults__, "broadcast_rows", 2)
+    plans, stage = [], TableStore.stage
+
+    def noted(store, layer, table, df, **options):
+        if table == "fact_sales":
+            plans.append(plan_text(df))
+        return stage(store, layer, table, df, **options)
+
+    monkeypatch.setattr(TableStore, "stage", noted)
+    w, store = _warehouse(spark), TableStore(spark, scratch)
+    for table in SOURCE_ORDER:
+        store.replace("bronze", table, w.bronze(table))
+    loads.load_silver(store, silver.STANDARD_AS_OF)
+    loads.publish_gold(store)
+    moved = corrections.relabel_countries(store, {"FRANCE": "Gaul"}, silver.STANDARD_AS_OF)
+    assert {tuple(r) for r in moved.collect()} == {
+        ("Germany", 1, 1, 20, 20), ("United States", 1, 1, 0, 0), ("France", 1, 0, 0, 0), ("Gaul", 0, 1, 0, 0),
+        (None, 1, 1, 0, 0),
+    }
+    assert len(plans) == 2 and not [plan for plan in plans if "__lookup_lsalt" in plan]
+
+
 def test_lines_stay_in_place_when_no_column_of_a_large_customer_dimension_is_asked_for(spark):
     lines = spark.createDataFrame(
         [("P1", 1, 7), ("P1", 2, 5), ("P2", 9, 3), (None, None, 2)],
